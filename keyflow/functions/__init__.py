@@ -1 +1,12 @@
-"""Column expressions shared by the jobs."""
+"""Column expressions shared by the jobs.
+
+Some expressions are pandas UDFs whose code lives in this package.  The
+package is registered for pickling by value, so Python workers receive that
+code with each task and do not need the package installed.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
