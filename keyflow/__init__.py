@@ -16,3 +16,11 @@ Sub-packages:
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions handed to Spark (pandas UDFs, stateful stream functions) are
+# pickled by value, so executors run them without the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -24,7 +25,7 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-@pandas_udf("binary")
+@pandas_udf(T.BinaryType())
 def _double_to_bytes(values: pd.Series) -> pd.Series:
     mask = values.isna().to_numpy()
     arr = values.fillna(0.0).to_numpy(dtype=">f8")
@@ -33,7 +34,7 @@ def _double_to_bytes(values: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-@pandas_udf("double")
+@pandas_udf(T.DoubleType())
 def _bytes_to_double(values: pd.Series) -> pd.Series:
     out = np.full(len(values), np.nan)
     valid = np.zeros(len(values), dtype=bool)

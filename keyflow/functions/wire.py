@@ -107,7 +107,7 @@ def encoder(schema_id: int, writer_text: str):
     """Build a UDF ``struct -> binary`` writing the wire form with one schema (null stays null)."""
     fields = avro.parse_record_schema(writer_text)
 
-    @pandas_udf("binary")
+    @pandas_udf(T.BinaryType())
     def encode(values: pd.DataFrame) -> pd.Series:
         out = [avro.frame(schema_id, avro.encode_record(fields, rec))
                for rec in values.to_dict("records")]

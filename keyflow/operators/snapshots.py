@@ -39,12 +39,17 @@ def tick_bound(raw: DataFrame, ts: str = "ts", clock_by: str = "partition",
     return int((row["g1"] - row["g0"] + 1) * intervals)
 
 
+# Order value given to saved state rows so they sort before every record (offsets are >= 0).
+SEED_ORDER = -1
+
+
 def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts: str = "ts",
                        clock_by: str = "partition", order: str = "offset",
                        interval_seconds: float = 30.0, max_ticks: int | None = None,
                        chunking: scans.Chunking | None = None,
                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK,
-                       salt_buckets: int = 64) -> DataFrame:
+                       salt_buckets: int = 64, seed_totals: DataFrame | None = None,
+                       seed_clocks: DataFrame | None = None) -> DataFrame:
     """Rows ``(clock_by, tick_ts, key, total)``: every stored key's total at every tick.
 
     ``max_ticks`` is a proven upper bound on the tick count (see
@@ -52,15 +57,34 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     tick table is broadcast, otherwise ticks are replicated over
     ``salt_buckets`` salts and keys spread over them, so one log partition's
     keys x ticks never meet in a single task.
+
+    ``seed_totals`` (``clock_by, key, total``) and ``seed_clocks``
+    (``clock_by, clock``) carry state saved after earlier records, so a
+    stream can process its log one micro-batch at a time: seeded keys are
+    reported at every tick and the saved clock decides which records tick.
     """
-    r = records.select(F.col(clock_by), F.col(order), F.col(key), F.col(ts), price.alias("_price"))
-    r = scans.running_max_before(r, [clock_by], [order], ts, "_before", chunking, rows_per_chunk)
+    spark = records.sparkSession
+    r = records.select(F.col(clock_by), F.col(order).cast("long").alias(order), F.col(key), F.col(ts),
+                       price.cast("double").alias("_price"), F.lit(False).alias("_seed"))
+    seeds = spark.createDataFrame([], r.schema)
+    if seed_clocks is not None:
+        seeds = seeds.unionByName(seed_clocks.select(
+            F.col(clock_by), F.lit(SEED_ORDER).cast("long").alias(order), F.lit(None).cast("string").alias(key),
+            F.col("clock").alias(ts), F.lit(0.0).alias("_price"), F.lit(True).alias("_seed")))
+    if seed_totals is not None:
+        seeds = seeds.unionByName(seed_totals.select(
+            F.col(clock_by), F.lit(SEED_ORDER).cast("long").alias(order), F.col(key),
+            F.lit(None).cast("timestamp").alias(ts), F.col("total").cast("double").alias("_price"),
+            F.lit(True).alias("_seed")))
+    stamped = r.unionByName(seeds) if (seed_clocks is not None or seed_totals is not None) else r
+    stamped = scans.running_max_before(stamped, [clock_by], [order], ts, "_before", chunking, rows_per_chunk)
     step = int(interval_seconds * 1000)
     after = F.greatest(F.col("_before"), F.col(ts))
-    fires = F.col("_before").isNull() | (
-        F.floor(F.unix_millis(after) / F.lit(step)) > F.floor(F.unix_millis(F.col("_before")) / F.lit(step)))
-    ticks = r.where(fires).select(F.col(clock_by), F.col(order).alias("_tick_at"), after.alias("tick_ts"))
-    firsts = r.groupBy(clock_by, key).agg(F.min(order).alias("_first"))
+    fires = ~F.col("_seed") & (F.col("_before").isNull() | (
+        F.floor(F.unix_millis(after) / F.lit(step)) > F.floor(F.unix_millis(F.col("_before")) / F.lit(step))))
+    ticks = stamped.where(fires).select(F.col(clock_by), F.col(order).alias("_tick_at"), after.alias("tick_ts"))
+    valued = stamped.where(F.col(key).isNotNull())
+    firsts = valued.groupBy(clock_by, key).agg(F.min(order).alias("_first"))
     if max_ticks is not None and max_ticks <= MAX_BROADCAST_TICKS:
         skeleton = firsts.join(F.broadcast(ticks), clock_by)
     else:
@@ -70,9 +94,8 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     skeleton = skeleton.where(F.col("_tick_at") >= F.col("_first"))
     tick_rows = skeleton.select(F.col(clock_by), F.col(key), F.col("_tick_at").alias(order),
                                 F.lit(1).alias("_kind"), F.lit(0.0).alias("_price"), F.col("tick_ts"))
-    record_rows = r.select(F.col(clock_by), F.col(key), F.col(order), F.lit(0).alias("_kind"),
-                           F.col("_price").cast("double").alias("_price"),
-                           F.lit(None).cast("timestamp").alias("tick_ts"))
+    record_rows = valued.select(F.col(clock_by), F.col(key), F.col(order), F.lit(0).alias("_kind"),
+                                F.col("_price"), F.lit(None).cast("timestamp").alias("tick_ts"))
     both = record_rows.unionByName(tick_rows)
     summed = scans.running_sum(both, [clock_by, key], [order, "_kind"], "_price", "total",
                                chunking, rows_per_chunk)

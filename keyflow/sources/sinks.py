@@ -43,14 +43,16 @@ class VersionedTable:
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v={int(version)}"
 
-    def latest_version(self) -> int | None:
-        """Newest committed version, or None for a new table."""
+    def latest_version(self, before: int | None = None) -> int | None:
+        """Newest committed version (below ``before`` if given), or None for a new table."""
         try:
             commits = self.spark.read.schema("version bigint").parquet(f"{self.path}/{COMMITS}")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
             raise
+        if before is not None:
+            commits = commits.where(F.col("version") < F.lit(int(before)))
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
