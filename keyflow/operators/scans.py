@@ -102,8 +102,9 @@ def running_sum(df: DataFrame, group: list[str], order: list[str], value: str, o
     d = d.withColumn("_within", F.sum(value).over(inside))
     d = _join_back(d, carry, keys)
     zero = F.lit(0).cast(d.schema["_within"].dataType)
-    return d.withColumn(out, F.coalesce(F.col("_carry"), zero) + F.col("_within")) \
-            .drop("_carry", "_within", CHUNK)
+    total = F.when(F.col("_carry").isNull(), F.col("_within")).otherwise(
+        F.col("_carry") + F.coalesce(F.col("_within"), zero))
+    return d.withColumn(out, total).drop("_carry", "_within", CHUNK)
 
 
 def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, out: str,

@@ -36,7 +36,8 @@ LOG_SINK_ROUNDTRIP_SQL = distinct_sql("electronic_order_log")
 
 def totals_log_codec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product totals encoded as UTF-8 keys and 8-byte big-endian doubles, and decoded back."""
-    totals = aggregates.keyed_total(Log(spark, data_dir, "electronic_order_log").keyed)
+    rows = Log(spark, data_dir, "electronic_order_log").keyed_rows("key", F.col("value.price").alias("price"))
+    totals = aggregates.keyed_total(rows, price=F.col("price"))
     encoded = totals.select("key", codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                             codecs.double_be_bytes(F.col("total")).alias("value_bytes"))
     return encoded.select("key", "key_bytes", "value_bytes",

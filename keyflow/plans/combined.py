@@ -34,15 +34,16 @@ def _time_chunking(spark: SparkSession, logs: list[Log],
 def interval_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Log]]:
     appliance = Log(spark, data_dir, "appliance_order_log")
     electronic = Log(spark, data_dir, "electronic_order_log")
-    left = appliance.keyed.select(
-        F.col("key"), F.col("partition").alias("appliance_partition"),
-        F.col("offset").alias("appliance_offset"), F.col("ts").alias("appliance_ts"),
-        F.col("value.order_id").alias("appliance_order_id"),
-        F.col("value.appliance_id").alias("appliance_id"))
-    right = electronic.records.where(F.col("value").isNotNull()).select(
-        F.col("value.user_id").alias("_user"), F.col("partition").alias("electronic_partition"),
-        F.col("offset").alias("electronic_offset"), F.col("ts").alias("electronic_ts"),
-        F.col("value.order_id").alias("electronic_order_id"))
+    left = appliance.keyed_rows(
+        "key", "ts", F.col("value.order_id").alias("appliance_order_id"),
+        F.col("value.appliance_id").alias("appliance_id")).select(
+        "key", F.col("partition").alias("appliance_partition"), F.col("offset").alias("appliance_offset"),
+        F.col("ts").alias("appliance_ts"), "appliance_order_id", "appliance_id")
+    right = electronic.rows(
+        F.col("value.user_id").alias("_user"), "ts", F.col("value.order_id").alias("electronic_order_id"),
+        where=F.col("value").isNotNull()).select(
+        "_user", F.col("partition").alias("electronic_partition"), F.col("offset").alias("electronic_offset"),
+        F.col("ts").alias("electronic_ts"), "electronic_order_id")
     pairs = joins.interval_join(left, right, "key", "_user", "appliance_ts", "electronic_ts",
                                 JOIN_WINDOW_SECONDS)
     pairs = pairs.withColumn("pair_ts", F.greatest("appliance_ts", "electronic_ts")).drop("_user")
@@ -85,9 +86,9 @@ def appliance_user_asof(spark: SparkSession, data_dir: str,
     """Each appliance order with its user's record as it stood at the order's record time."""
     appliance = Log(spark, data_dir, "appliance_order_log")
     users = Log(spark, data_dir, "user_log")
-    probes = appliance.keyed.select("partition", "offset", "key", "ts",
-                                    F.col("value.order_id").alias("order_id"))
-    looked = tables.as_of_lookup(probes, users.records, "key", "ts", out="_user",
+    probes = appliance.keyed_rows("key", "ts", F.col("value.order_id").alias("order_id"))
+    versions = users.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    looked = tables.as_of_lookup(probes, versions, "key", "ts", out="_user",
                                  chunking=_time_chunking(spark, [appliance, users], rows_per_chunk))
     found = F.col("_user.value").isNotNull()
     return looked.select("partition", "offset", "key", "ts", "order_id", found.alias("found"),
@@ -109,7 +110,8 @@ def enriched_pairs(spark: SparkSession, data_dir: str,
     """Order pairs with the user version in force at the pair's time (column ``_user``)."""
     pairs, logs = interval_pairs(spark, data_dir)
     users = Log(spark, data_dir, "user_log")
-    return tables.as_of_lookup(pairs, users.records, "key", "pair_ts", out="_user",
+    versions = users.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    return tables.as_of_lookup(pairs, versions, "key", "pair_ts", out="_user",
                                chunking=_time_chunking(spark, [*logs, users], rows_per_chunk))
 
 

@@ -40,8 +40,27 @@ class Log:
 
     @property
     def records(self) -> DataFrame:
+        """Whole records, one per position (values kept bit for bit)."""
         return once_per_position(self.raw)
 
+    def rows(self, *columns: Column | str, where: Column | None = None) -> DataFrame:
+        """Distinct records reduced to ``partition``, ``offset`` and the given columns.
+
+        Replayed copies of a position are identical, so filtering and
+        projecting before de-duplication gives the same rows as after.  Doing
+        it first lets the Parquet scan prune columns and skip rows, and the
+        de-duplication becomes a hash aggregate on a few flat columns that
+        combines copies map-side before the shuffle.
+        """
+        df = self.raw if where is None else self.raw.where(where)
+        names = [c if isinstance(c, str) else None for c in columns]
+        cols = [c for c in ("partition", "offset") if c not in names]
+        return df.select(*cols, *columns).distinct()
+
+    def keyed_rows(self, *columns: Column | str) -> DataFrame:
+        """Distinct records with a key and a value (what a keyed aggregation sees), projected."""
+        return self.rows(*columns, where=F.col("key").isNotNull() & F.col("value").isNotNull())
+
     @property
     def keyed(self) -> DataFrame:
         r = self.records

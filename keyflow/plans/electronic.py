@@ -51,9 +51,10 @@ FROM ({distinct_sql(TOPIC)})
 
 def product_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose key is null or differs (exactly) from the product id in the value."""
-    r = Log(spark, data_dir, TOPIC).records
-    bad = quality.key_mismatches(r, F.col("value.electronic_id"))
-    return bad.select("partition", "offset", "key", F.col("value.electronic_id").alias("electronic_id"), "ts")
+    mismatch = F.col("value").isNotNull() & (F.col("key").isNull() | (F.col("key") != F.col("value.electronic_id")))
+    bad = Log(spark, data_dir, TOPIC).rows("key", F.col("value.electronic_id").alias("electronic_id"), "ts",
+                                          where=mismatch)
+    return bad.select("partition", "offset", "key", "electronic_id", "ts")
 
 
 PRODUCT_KEY_MISMATCHES_SQL = f"""
@@ -84,7 +85,8 @@ GROUP BY 1 HAVING count(*) >= 2
 
 def product_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final total price per product key (the keyed aggregation's table)."""
-    return aggregates.keyed_total(Log(spark, data_dir, TOPIC).keyed, "key", _price())
+    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", _price().alias("price"))
+    return aggregates.keyed_total(rows, "key", F.col("price"))
 
 
 PRODUCT_PRICE_TOTALS_SQL = f"""
@@ -97,7 +99,8 @@ def product_running_totals(spark: SparkSession, data_dir: str,
                            rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The product's new total after each order, in log order (the update stream)."""
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    rt = aggregates.running_totals(log.keyed, "key", _price(), chunking=log.chunking)
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    rt = aggregates.running_totals(rows, "key", F.col("price"), chunking=log.chunking)
     return rt.select("key", "partition", "offset", "ts", "running_total")
 
 
@@ -132,7 +135,8 @@ SELECT "key", {sql_ts('start_us')} AS interval_start, "offset", running_total FR
 
 def product_total_cents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact integer cents per product and its order count."""
-    return aggregates.total_cents(Log(spark, data_dir, TOPIC).keyed, "key", _price())
+    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", _price().alias("price"))
+    return aggregates.total_cents(rows, "key", F.col("price"))
 
 
 PRODUCT_TOTAL_CENTS_SQL = f"""
@@ -145,8 +149,10 @@ FROM ({_KEYED}) GROUP BY "key"
 def product_totals_as_of(spark: SparkSession, data_dir: str,
                          as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """Product totals and order counts counting only records with ts <= as_of."""
-    k = Log(spark, data_dir, TOPIC).keyed.where(F.col("ts") <= as_of_column(as_of))
-    return k.groupBy("key").agg(F.sum(_price()).alias("total"), F.count(F.lit(1)).alias("orders"))
+    log = Log(spark, data_dir, TOPIC)
+    k = log.rows("key", _price().alias("price"), where=F.col("key").isNotNull() & F.col("value").isNotNull()
+                 & (F.col("ts") <= as_of_column(as_of)))
+    return k.groupBy("key").agg(F.sum("price").alias("total"), F.count(F.lit(1)).alias("orders"))
 
 
 PRODUCT_TOTALS_AS_OF_SQL = f"""
@@ -157,9 +163,9 @@ FROM ({_KEYED}) WHERE ts <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00' GROUP BY "key"
 
 def top_products_per_day(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """The five products with the largest total price per UTC day (ties by key)."""
-    k = Log(spark, data_dir, TOPIC).keyed
+    k = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("int"))
-    daily = k.groupBy(day.alias("day"), "key").agg(F.sum(_price()).alias("total"))
+    daily = k.groupBy(day.alias("day"), "key").agg(F.sum("price").alias("total"))
     rank = F.row_number().over(Window.partitionBy("day").orderBy(F.col("total").desc(), F.col("key").asc()))
     return (daily.withColumn("rank", rank).where(F.col("rank") <= top)
                  .select("day", F.col("rank").cast("int").alias("rank"), "key", "total"))
@@ -175,7 +181,8 @@ SELECT day, CAST(rank AS INTEGER) AS rank, "key", total FROM r WHERE rank <= 5
 
 def hourly_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals and counts per product for every window, late records included."""
-    return windows.window_totals(Log(spark, data_dir, TOPIC).keyed, "ts", _price(), "key", WINDOW_SECONDS)
+    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
+    return windows.window_totals(rows, "ts", F.col("price"), "key", WINDOW_SECONDS)
 
 
 HOURLY_WINDOW_TOTALS_SQL = f"""
@@ -186,17 +193,21 @@ FROM w GROUP BY "key", ws
 """
 
 
-def _order_time(df: DataFrame) -> DataFrame:
-    """Records with a usable order time, event time taken from the payload."""
-    return (df.where(F.col("value.time") >= 0)
-              .withColumn("event_time", F.timestamp_millis(F.col("value.time"))))
+def _usable_time():
+    return F.col("value").isNotNull() & (F.col("value.time") >= 0)
+
+
+def _event_time():
+    """Event time taken from the payload's order time (epoch milliseconds)."""
+    return F.timestamp_millis(F.col("value.time"))
 
 
 def hourly_final_totals(spark: SparkSession, data_dir: str,
                         rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Final hourly totals per product by record time: closed windows only, late records dropped."""
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    return windows.final_window_totals(log.keyed, "ts", _price(), "key", WINDOW_SECONDS, GRACE_SECONDS,
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    return windows.final_window_totals(rows, "ts", F.col("price"), "key", WINDOW_SECONDS, GRACE_SECONDS,
                                        chunking=log.chunking)
 
 
@@ -204,7 +215,9 @@ def hourly_final_totals_by_order_time(spark: SparkSession, data_dir: str,
                                       rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Final hourly totals per product using the payload's order time as event time."""
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    return windows.final_window_totals(_order_time(log.keyed), "event_time", _price(), "key",
+    rows = log.rows("key", _event_time().alias("event_time"), _price().alias("price"),
+                    where=F.col("key").isNotNull() & _usable_time())
+    return windows.final_window_totals(rows, "event_time", F.col("price"), "key",
                                        WINDOW_SECONDS, GRACE_SECONDS, chunking=log.chunking)
 
 
@@ -238,7 +251,8 @@ WINDOW_REKEY_SQL = f"SELECT \"key\", total FROM ({HOURLY_FINAL_TOTALS_SQL})"
 
 def _late(spark: SparkSession, data_dir: str, rows_per_chunk: int) -> DataFrame:
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    marked = windows.with_lateness(log.keyed, "ts", WINDOW_SECONDS, GRACE_SECONDS,
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    marked = windows.with_lateness(rows, "ts", WINDOW_SECONDS, GRACE_SECONDS,
                                    chunking=log.chunking)
     return marked.where(F.col("late"))
 
@@ -268,7 +282,7 @@ def late_record_counts(spark: SparkSession, data_dir: str,
     """Late records per partition and window: how many and their total price."""
     late = _late(spark, data_dir, rows_per_chunk)
     return late.groupBy("partition", "window_start").agg(F.count(F.lit(1)).alias("late_records"),
-                                                         F.sum(_price()).alias("late_price"))
+                                                         F.sum("price").alias("late_price"))
 
 
 LATE_RECORD_COUNTS_SQL = f"""
@@ -280,11 +294,10 @@ FROM ({_LATE_SQL}) GROUP BY "partition", ws
 
 def order_time_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time from the payload's order time; records without a usable time are dropped."""
-    r = Log(spark, data_dir, TOPIC).records.where(F.col("value").isNotNull())
-    t = _order_time(r)
-    return t.select("partition", "offset", "key", F.col("event_time").alias("event_ts"),
-                    F.col("ts").alias("record_ts"),
-                    (F.unix_millis(F.col("ts")) - F.col("value.time")).alias("delay_ms"))
+    rows = Log(spark, data_dir, TOPIC).rows(
+        "key", _event_time().alias("event_ts"), F.col("ts").alias("record_ts"),
+        (F.unix_millis(F.col("ts")) - F.col("value.time")).alias("delay_ms"), where=_usable_time())
+    return rows.select("partition", "offset", "key", "event_ts", "record_ts", "delay_ms")
 
 
 ORDER_TIME_ASSIGNMENT_SQL = f"""
@@ -296,9 +309,9 @@ FROM ({distinct_sql(TOPIC, "value IS NOT NULL AND struct_extract(value, 'time')
 
 def processor_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition and product: total price, record count, last offset and last ts."""
-    k = Log(spark, data_dir, TOPIC).keyed
+    k = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
     return k.groupBy("partition", "key").agg(
-        F.coalesce(F.sum(_price()), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("records"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("records"),
         F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts"))
 
 
@@ -315,7 +328,8 @@ def periodic_price_snapshots(spark: SparkSession, data_dir: str,
     """Every product's running total at each 30-second tick of each partition's stream time."""
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
     bound = snapshots.tick_bound(log.raw, "ts", "partition", interval_seconds)
-    return snapshots.periodic_snapshots(log.keyed, _price(), "key", "ts", "partition", "offset",
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    return snapshots.periodic_snapshots(rows, F.col("price"), "key", "ts", "partition", "offset",
                                         interval_seconds, max_ticks=bound, chunking=log.chunking)
 
 

@@ -62,7 +62,7 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
         "consumer_group", F.col("topic").alias("_topic"), F.col("partition").alias("_partition"),
         "committed_offset"), MAX_BROADCAST_OFFSETS)
     logs = reduce(DataFrame.unionByName, [
-        Log(spark, data_dir, t).records.select(F.lit(t).alias("topic"), "partition", "offset", "ts")
+        Log(spark, data_dir, t).rows("ts").select(F.lit(t).alias("topic"), "partition", "offset", "ts")
         for t in LOGS])
     cond = ((logs["topic"] == co["_topic"]) & (logs["partition"] == co["_partition"])
             & (co["committed_offset"].isNull() | (logs["offset"] >= co["committed_offset"])))
@@ -96,12 +96,12 @@ def product_totals_upsert(spark: SparkSession, data_dir: str, group: str = "orde
         (F.col("consumer_group") == group) & (F.col("topic") == log.topic)).select(
         F.col("partition").alias("_partition"), "committed_offset")
     co = _small(co, MAX_BROADCAST_OFFSETS)
-    keyed = log.keyed
+    keyed = log.keyed_rows("key", F.col("value.price").alias("price"))
     tagged = keyed.join(co, keyed["partition"] == co["_partition"], "left").withColumn(
         "_committed", F.coalesce(F.col("offset") < F.col("committed_offset"), F.lit(False)))
     table = VersionedTable(spark, path or new_work_dir(spark, "product_totals"), TOTALS)
-    table.commit(aggregates.keyed_total(tagged.where(F.col("_committed"))), 0)
-    changes = aggregates.keyed_total(tagged.where(~F.col("_committed")))
+    table.commit(aggregates.keyed_total(tagged.where(F.col("_committed")), price=F.col("price")), 0)
+    changes = aggregates.keyed_total(tagged.where(~F.col("_committed")), price=F.col("price"))
     table.commit(upsert_totals(table.read(0), changes), 1)
     return table.read(1)
 

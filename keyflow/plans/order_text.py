@@ -26,9 +26,9 @@ def _suffix():
 
 def order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose text is the order prefix and a number above the cut-off; the number as text."""
-    r = Log(spark, data_dir, TOPIC).records
-    kept = r.where(orders.passes_order_test(F.col("value")))
-    return kept.select("partition", "offset", "ts", "key", _suffix().alias("order_number"))
+    kept = Log(spark, data_dir, TOPIC).rows("ts", "key", _suffix().alias("order_number"),
+                                            where=orders.passes_order_test(F.col("value")))
+    return kept.select("partition", "offset", "ts", "key", "order_number")
 
 
 _NUMBER_SQL = ("CASE WHEN regexp_full_match(suffix, '[+-]?\\p{Nd}+') THEN TRY_CAST("
@@ -49,7 +49,7 @@ SELECT "partition", "offset", ts, "key", suffix AS order_number FROM ({_CLASSIFI
 
 def order_text_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its order-test status, suffix and parsed number."""
-    r = Log(spark, data_dir, TOPIC).records
+    r = Log(spark, data_dir, TOPIC).rows("key", "value")
     status = orders.order_status(F.col("value"))
     number = orders.order_number(F.col("value"))
     return (r.withColumn("status", status)
@@ -74,7 +74,8 @@ def latest_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     The latest record is chosen first and filtered afterwards, so an older
     passing value never stands in for a failing or deleted latest one.
     """
-    latest = tables.latest_per_key(Log(spark, data_dir, TOPIC).records)
+    rows = Log(spark, data_dir, TOPIC).rows("ts", "key", "value", where=F.col("key").isNotNull())
+    latest = tables.latest_per_key(rows)
     return (latest.where(orders.passes_order_test(F.col("value")))
                   .select("key", _suffix().alias("order_number"), "partition", "offset", "ts"))
 
@@ -90,7 +91,8 @@ def latest_order_changelog(spark: SparkSession, data_dir: str,
                            rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Change stream of the filtered order table: upserts, and deletes when a key leaves it."""
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    changes = tables.filtered_changelog(log.records, orders.passes_order_test(F.col("value")),
+    rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    changes = tables.filtered_changelog(rows, orders.passes_order_test(F.col("value")),
                                         chunking=log.chunking)
     return changes.select("key", "partition", "offset", "ts",
                           F.when(F.col("_upsert"), _suffix()).alias("order_number"))
@@ -149,7 +151,8 @@ def order_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4
     """The latest raw order text per key, kept as a versioned table built batch by batch."""
     log = Log(spark, data_dir, TOPIC)
     table = VersionedTable(spark, path or new_work_dir(spark, "order_table"), LATEST_STATE)
-    state = materialize_latest(spark, log.records, table, offset_batches(log, batches), batches)
+    rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
     return state.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "ts")
 
 

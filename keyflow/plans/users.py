@@ -26,13 +26,18 @@ FROM ({distinct_sql(TOPIC, '"key" IS NOT NULL')})
 """
 
 
+def _user_rows(spark: SparkSession, data_dir: str, rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK):
+    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
+    return log, log.rows("ts", "key", "value", where=F.col("key").isNotNull())
+
+
 def _user_fields():
     return [F.col(f"value.{c}").alias(c) for c in USER_COLUMNS]
 
 
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table: latest record per key, deleted users left out."""
-    cur = tables.current_table(Log(spark, data_dir, TOPIC).records)
+    cur = tables.current_table(_user_rows(spark, data_dir)[1])
     return cur.select("key", *_user_fields(), "ts", "offset")
 
 
@@ -46,8 +51,8 @@ FROM ({_LATEST_SQL}) WHERE rn = 1 AND value IS NOT NULL
 def user_changelog(spark: SparkSession, data_dir: str,
                    rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """The user table as a change stream: an upsert per value, a delete when a present user is removed."""
-    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    changes = tables.filtered_changelog(log.records, F.col("value").isNotNull(), chunking=log.chunking)
+    log, rows = _user_rows(spark, data_dir, rows_per_chunk)
+    changes = tables.filtered_changelog(rows, F.col("value").isNotNull(), chunking=log.chunking)
     return changes.select("key", "partition", "offset", "ts",
                           F.when(F.col("_upsert"), F.lit("upsert")).otherwise(F.lit("delete")).alias("op"),
                           F.col("value.name").alias("name"), F.col("value.address").alias("address"))
@@ -65,8 +70,8 @@ FROM c WHERE value IS NOT NULL OR coalesce(prev_present, FALSE)
 def user_versions(spark: SparkSession, data_dir: str,
                   rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Each user version with the time it took effect and the time the next record replaced it."""
-    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    ranged = tables.validity_ranges(log.records, chunking=log.chunking)
+    log, rows = _user_rows(spark, data_dir, rows_per_chunk)
+    ranged = tables.validity_ranges(rows, chunking=log.chunking)
     return (ranged.where(F.col("value").isNotNull())
                   .select("key", "offset", *_user_fields(), F.col("ts").alias("valid_from"), "valid_to"))
 
@@ -82,7 +87,7 @@ FROM c WHERE value IS NOT NULL
 
 def users_as_of(spark: SparkSession, data_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """The user table as it stood at ``as_of``."""
-    t = tables.table_as_of(Log(spark, data_dir, TOPIC).records, as_of_column(as_of))
+    t = tables.table_as_of(_user_rows(spark, data_dir)[1], as_of_column(as_of))
     return t.select("key", *_user_fields(), "ts")
 
 
@@ -97,8 +102,10 @@ FROM l WHERE rn = 1 AND value IS NOT NULL
 
 def user_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """User records whose key is null or differs (exactly) from the user id in the value."""
-    bad = quality.key_mismatches(Log(spark, data_dir, TOPIC).records, F.col("value.user_id"))
-    return bad.select("partition", "offset", "key", F.col("value.user_id").alias("value_user_id"), "ts")
+    mismatch = F.col("value").isNotNull() & (F.col("key").isNull() | (F.col("key") != F.col("value.user_id")))
+    bad = Log(spark, data_dir, TOPIC).rows("key", F.col("value.user_id").alias("value_user_id"), "ts",
+                                          where=mismatch)
+    return bad.select("partition", "offset", "key", "value_user_id", "ts")
 
 
 USER_KEY_MISMATCHES_SQL = f"""
@@ -110,10 +117,11 @@ WHERE value IS NOT NULL AND ("key" IS NULL OR "key" <> struct_extract(value, 'us
 
 def user_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Electronic spending per user id, with the user's current name (null if absent or deleted)."""
-    orders = Log(spark, data_dir, "electronic_order_log").records.where(F.col("value").isNotNull())
-    spend = orders.groupBy(F.col("value.user_id").alias("user_id")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("value.price").alias("spend"))
-    names = tables.current_table(Log(spark, data_dir, TOPIC).records).select(
+    orders = Log(spark, data_dir, "electronic_order_log").rows(
+        F.col("value.user_id").alias("user_id"), F.col("value.price").alias("price"),
+        where=F.col("value").isNotNull())
+    spend = orders.groupBy("user_id").agg(F.count(F.lit(1)).alias("orders"), F.sum("price").alias("spend"))
+    names = tables.current_table(_user_rows(spark, data_dir)[1]).select(
         F.col("key").alias("_user_key"), F.col("value.name").alias("current_name"))
     joined = spend.join(names, spend["user_id"] == names["_user_key"], "left")
     return joined.select("user_id", "orders", "spend", "current_name")
@@ -131,12 +139,14 @@ SELECT s.user_id, s.orders, s.spend, u.current_name FROM s LEFT JOIN u ON s.user
 
 def user_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user id across both order logs: counts, electronic spend, first and last order time."""
-    e = Log(spark, data_dir, "electronic_order_log").records.where(F.col("value").isNotNull()).select(
-        F.col("value.user_id").alias("user_id"), F.lit(1).alias("_e"), F.lit(0).alias("_a"),
-        F.col("value.price").alias("_price"), "ts")
-    a = Log(spark, data_dir, "appliance_order_log").records.where(F.col("value").isNotNull()).select(
-        F.col("value.user_id").alias("user_id"), F.lit(0).alias("_e"), F.lit(1).alias("_a"),
-        F.lit(None).cast("double").alias("_price"), "ts")
+    present = F.col("value").isNotNull()
+    e = Log(spark, data_dir, "electronic_order_log").rows(
+        F.col("value.user_id").alias("user_id"), F.col("value.price").alias("_price"), "ts", where=present)
+    e = e.select("user_id", F.lit(1).alias("_e"), F.lit(0).alias("_a"), "_price", "ts")
+    a = Log(spark, data_dir, "appliance_order_log").rows(
+        F.col("value.user_id").alias("user_id"), "ts", where=present)
+    a = a.select("user_id", F.lit(0).alias("_e"), F.lit(1).alias("_a"),
+                 F.lit(None).cast("double").alias("_price"), "ts")
     return (e.unionByName(a).groupBy("user_id")
              .agg(F.sum("_e").cast("bigint").alias("electronic_orders"),
                   F.sum("_a").cast("bigint").alias("appliance_orders"),
@@ -168,7 +178,8 @@ def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("ts", T.TimestampType())])
     table = VersionedTable(spark, path or new_work_dir(spark, "user_table"), state_schema)
-    state = materialize_latest(spark, log.records, table, offset_batches(log, batches), batches)
+    rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
     return state.where(F.col("value").isNotNull()).select("key", *_user_fields(), "ts", "offset")
 
 
