@@ -12,7 +12,7 @@ def jobs_with_sql() -> list[tuple[str, str]]:
     for m in MODULES:
         mod = importlib.import_module(f"keyflow.plans.{m}")
         for name in dir(mod):
-            if callable(getattr(mod, name)) and hasattr(mod, name.upper() + "_SQL"):
+            if not name.startswith("_") and callable(getattr(mod, name)) and hasattr(mod, name.upper() + "_SQL"):
                 out.append((m, name))
     return sorted(out)
 

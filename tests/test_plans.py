@@ -23,9 +23,11 @@ def test_totals_scan_reads_only_needed_fields(spark, small_dir):
 
 
 def test_order_test_runs_in_the_jvm(spark, small_dir):
-    plan = _plan(order_text.order_separation(spark, small_dir))
+    df = order_text.order_separation(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "WholeStageCodegen" in plan
+    assert "codegen id" in plan
 
 
 def test_windows_and_clock_use_no_python(spark, small_dir):
