@@ -380,3 +380,68 @@ SELECT count(*) AS records, count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
        min(struct_extract(value, 'price')) AS min_price, max(struct_extract(value, 'price')) AS max_price
 FROM ({distinct_sql(TOPIC)})
 """
+
+
+def partition_clock_lag(spark: SparkSession, data_dir: str,
+                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per log partition and hour of record time: how far records trail the partition's stream clock.
+
+    The clock at a record is the greatest ts among the partition's earlier
+    records (by offset).  A record is behind when its ts is before that clock;
+    producers that stamp records late show up here before their records are
+    dropped by windowing.  ``behind`` counts such records, ``max_lag_ms`` and
+    ``mean_lag_ms`` measure how far behind they are.
+    """
+    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
+    rows = log.keyed_rows("key", "ts")
+    clocked = windows.with_stream_clock(rows, "ts", chunking=log.chunking)
+    lag = F.when(F.col("clock") > F.col("ts"), F.unix_millis("clock") - F.unix_millis("ts"))
+    hour = windows.window_start(F.col("ts"), WINDOW_SECONDS)
+    return (clocked.withColumn("_lag", lag)
+                   .groupBy("partition", hour.alias("hour"))
+                   .agg(F.count(F.lit(1)).alias("records"), F.count("_lag").alias("behind"),
+                        F.max("_lag").alias("max_lag_ms"), F.avg("_lag").alias("mean_lag_ms")))
+
+
+PARTITION_CLOCK_LAG_SQL = f"""
+WITH c AS (SELECT "partition", epoch_us(ts) AS t,
+                  max(epoch_us(ts)) OVER (PARTITION BY "partition" ORDER BY "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+           FROM ({_KEYED})),
+l AS (SELECT *, CASE WHEN clock > t THEN clock // 1000 - t // 1000 END AS lag FROM c)
+SELECT "partition", {sql_ts('t - t % 3600000000')} AS hour, count(*) AS records, count(lag) AS behind,
+       max(lag) AS max_lag_ms, avg(lag) AS mean_lag_ms
+FROM l GROUP BY "partition", t - t % 3600000000
+"""
+
+
+def product_order_gaps(spark: SparkSession, data_dir: str,
+                       rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per product: orders, and the longest quiet spell between consecutive orders in log order.
+
+    ``longest_gap_ms`` is the largest ts difference between an order and the
+    product's previous order (null for a single order); ``gap_start`` is the
+    ts of the order that opened it (the earliest such gap on ties).
+    """
+    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
+    rows = log.keyed_rows("key", "ts")
+    with_prev = scans.previous_row(rows, ["key"], ["offset", "partition"], {"ts": F.col("ts")}, "_prev",
+                                   log.chunking)
+    gaps = with_prev.withColumn("_gap", F.unix_millis("ts") - F.unix_millis("_prev.ts"))
+    best = F.max_by(F.struct(F.col("_gap").alias("gap"), F.col("_prev.ts").alias("start")),
+                    F.when(F.col("_gap").isNotNull(), F.struct(F.col("_gap"), -F.col("offset"), -F.col("partition"))))
+    return (gaps.groupBy("key")
+                .agg(F.count(F.lit(1)).alias("orders"), best.alias("_best"))
+                .select("key", "orders", F.col("_best.gap").alias("longest_gap_ms"),
+                        F.col("_best.start").alias("gap_start")))
+
+
+PRODUCT_ORDER_GAPS_SQL = f"""
+WITH g AS (SELECT "key", "offset", "partition", ts,
+                  lag(ts) OVER (PARTITION BY "key" ORDER BY "offset", "partition") AS prev_ts
+           FROM ({_KEYED})),
+d AS (SELECT *, epoch_us(ts) // 1000 - epoch_us(prev_ts) // 1000 AS gap FROM g),
+r AS (SELECT *, row_number() OVER (PARTITION BY "key" ORDER BY gap DESC NULLS LAST, "offset", "partition") AS rn,
+             count(*) OVER (PARTITION BY "key") AS orders FROM d)
+SELECT "key", orders, gap AS longest_gap_ms, prev_ts AS gap_start FROM r WHERE rn = 1
+"""

@@ -1,0 +1,106 @@
+"""Jobs that write their results as output logs or tables, as a deployed pipeline would.
+
+Each takes the data folder and an output folder, writes, and returns what it
+wrote as a DataFrame (or a small summary).  Output logs are folders of
+``batch=<id>`` parts written with overwrite, so re-running a job with the
+same batch id replaces its output.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyflow.functions import codecs, orders
+
+from keyflow.plans import electronic
+from keyflow.plans.common import Log
+from keyflow.plans.operations import TOTALS
+from keyflow.sources import sinks
+from keyflow.sources.sinks import VersionedTable
+
+
+def _doubles_log(df: DataFrame, partition: str | None = None, ts: str | None = None) -> DataFrame:
+    """Records with UTF-8 key bytes and the total as 8 big-endian bytes."""
+    cols = [F.col(partition).alias("partition")] if partition else []
+    cols += [F.col(ts).alias("ts")] if ts else []
+    return df.select(*cols, codecs.utf8_bytes(F.col("key")).alias("key"),
+                     codecs.double_be_bytes(F.col("total")).alias("value"))
+
+
+def publish_order_separation(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> dict:
+    """Append kept order numbers (key, value, timestamp) to ``out/orders`` and set aside records
+    that carry the prefix but no valid number in ``out/rejected``; returns the counts."""
+    log = Log(spark, data_dir, "order_text_log")
+    status = orders.order_status(F.col("value"))
+    rows = log.rows("ts", "key", "value", status.alias("status"),
+                    where=F.col("value").startswith(F.lit(orders.ORDER_PREFIX)))
+    rows = rows.cache()
+    try:
+        kept = rows.where(F.col("status") == orders.PASSED).select(
+            "partition", "offset", "key", orders.order_suffix(F.col("value")).alias("value"), "ts")
+        rejected = rows.where(F.col("status") == orders.INVALID_NUMBER)
+        sinks.append_log(kept, f"{out}/orders", batch_id)
+        sinks.append_log(rejected, f"{out}/rejected", batch_id)
+        counts = {r["status"]: r["n"] for r in rows.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        rows.unpersist()
+    return {"kept": counts.get(orders.PASSED, 0), "rejected": counts.get(orders.INVALID_NUMBER, 0),
+            "below_cutoff": counts.get(orders.BELOW_CUTOFF, 0)}
+
+
+def publish_final_totals(spark: SparkSession, data_dir: str, out: str, by_order_time: bool = False,
+                         batch_id: int = 0) -> DataFrame:
+    """Write final hourly totals keyed by product, without window bounds, as an output log of
+    UTF-8 keys and 8-byte doubles stamped with the window end."""
+    finals = (electronic.hourly_final_totals_by_order_time(spark, data_dir) if by_order_time
+              else electronic.hourly_final_totals(spark, data_dir))
+    sinks.append_log(_doubles_log(finals, ts="window_end"), out, batch_id)
+    return sinks.read_output_log(spark, out)
+
+
+def publish_late_records(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> DataFrame:
+    """Write the records dropped as late, with their clock, to a side folder."""
+    sinks.append_log(electronic.late_order_records(spark, data_dir), out, batch_id)
+    return sinks.read_output_log(spark, out)
+
+
+def publish_product_totals(spark: SparkSession, data_dir: str, table: str, out: str,
+                           version: int = 0) -> DataFrame:
+    """Keep product totals as a named versioned table and write each key's total to an output log
+    of 8-byte doubles."""
+    totals = electronic.product_price_totals(spark, data_dir)
+    t = VersionedTable(spark, table, TOTALS)
+    t.commit(totals, version)
+    sinks.append_log(_doubles_log(t.read(version)), out, version)
+    return t.read(version)
+
+
+def publish_snapshots(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> DataFrame:
+    """Write periodic snapshot rows as an output log of UTF-8 keys and 8-byte doubles."""
+    snaps = electronic.periodic_price_snapshots(spark, data_dir)
+    sinks.append_log(_doubles_log(snaps, partition="partition", ts="tick_ts"), out, batch_id)
+    return sinks.read_output_log(spark, out)
+
+
+def publish_wire_export(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> DataFrame:
+    """Write the electronic order log in wire form as a log folder of key, value and timestamp."""
+    from keyflow.plans.codecs import wire_order_export
+
+    encoded = wire_order_export(spark, data_dir).select(
+        "partition", "offset", "ts", F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))
+    sinks.append_log(encoded, out, batch_id)
+    return sinks.read_output_log(spark, out)
+
+
+def publish_store_totals(spark: SparkSession, data_dir: str, table: str, version: int = 0) -> DataFrame:
+    """Keep the per-partition product store (total, count, last offset and ts) as a versioned table;
+    a later run continues from the newest version."""
+    store = electronic.processor_store_totals(spark, data_dir)
+    t = VersionedTable(spark, table, store.schema)
+    t.commit(store, version)
+    return t.read(version)
+
+
+__all__ = [n for n in dir() if n.startswith("publish_")]
+

@@ -221,3 +221,19 @@ def test_replayed_positions_count_once(spark):
     report = {r["topic"]: r for r in operations.log_quality_report(spark, logs).collect()}
     r = report["electronic_order_log"]
     assert (r["rows"], r["records"], r["replayed"], r["retry_copies"]) == (3, 2, 1, 1)
+
+
+def test_scan_fails_on_schema_mismatch(spark):
+    import os
+    import tempfile
+
+    from keyflow.sources.logs import SchemaMismatchError
+
+    folder = tempfile.mkdtemp(prefix="keyflow-logs-")
+    bad = spark.createDataFrame(
+        [(0, 1, at(0), "tv", ("o", "tv", "u", "12.50", 1))],
+        "partition int, offset bigint, ts timestamp, key string, "
+        "value struct<order_id:string,electronic_id:string,user_id:string,price:string,time:bigint>")
+    bad.write.parquet(os.path.join(folder, "electronic_order_log.parquet"))
+    with pytest.raises(SchemaMismatchError, match="price"):
+        electronic.electronic_log_scan(spark, folder)

@@ -1,0 +1,36 @@
+"""Publishing jobs write output logs that read back to the job results, idempotently."""
+
+from __future__ import annotations
+
+import struct
+import tempfile
+
+from keyflow.plans import electronic, order_text, publish
+
+
+def test_order_separation_output_and_rejects(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="keyflow-pub-")
+    counts = publish.publish_order_separation(spark, small_dir, out)
+    again = publish.publish_order_separation(spark, small_dir, out)
+    assert counts == again and counts["kept"] > 0
+    kept = spark.read.parquet(f"{out}/orders")
+    assert kept.count() == counts["kept"] == order_text.order_separation(spark, small_dir).count()
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rejected.count() == counts["rejected"]
+    assert {r["status"] for r in rejected.select("status").distinct().collect()} <= {"invalid_number"}
+
+
+def test_final_totals_log_carries_doubles(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="keyflow-pub-")
+    written = publish.publish_final_totals(spark, small_dir, out).collect()
+    finals = electronic.hourly_final_totals(spark, small_dir).collect()
+    got = sorted((r["key"].decode(), struct.unpack(">d", r["value"])[0]) for r in written)
+    assert got == sorted((r["key"], r["total"]) for r in finals)
+
+
+def test_store_and_totals_tables(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="keyflow-pub-")
+    totals = publish.publish_product_totals(spark, small_dir, f"{base}/totals", f"{base}/out")
+    assert totals.count() == electronic.product_price_totals(spark, small_dir).count()
+    store = publish.publish_store_totals(spark, small_dir, f"{base}/store")
+    assert store.count() == electronic.processor_store_totals(spark, small_dir).count()
