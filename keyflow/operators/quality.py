@@ -15,9 +15,8 @@ def partition_quality(raw: DataFrame, topic: str) -> DataFrame:
     grouped by their content; each content group of ``n`` records holds
     ``n - 1`` retry copies.
     """
-    positions = (raw.groupBy("partition", "offset")
-                    .agg(F.count(F.lit(1)).alias("_copies"), F.first("key").alias("key"),
-                         F.first("value").alias("value"), F.first("ts").alias("ts")))
+    positions = (raw.groupBy("partition", "offset", "key", "value", "ts")
+                    .agg(F.count(F.lit(1)).alias("_copies")))
     contents = (positions.groupBy("partition", "key", "value", "ts")
                          .agg(F.count(F.lit(1)).alias("_n"), F.sum("_copies").alias("_rows"),
                               F.min("offset").alias("_lo"), F.max("offset").alias("_hi")))
@@ -33,14 +32,21 @@ def partition_quality(raw: DataFrame, topic: str) -> DataFrame:
 
 
 def retry_groups(records: DataFrame, group: Column) -> DataFrame:
-    """Groups of records sharing an id: copies, offset range, partitions and whether all are identical."""
-    content = F.struct("key", "value", "ts")
-    return (records.withColumn("_id", group)
-                   .groupBy("_id")
-                   .agg(F.count(F.lit(1)).alias("copies"), F.min("offset").alias("first_offset"),
-                        F.max("offset").alias("last_offset"),
-                        F.countDistinct("partition").alias("partitions"),
-                        F.min(content).eqNullSafe(F.max(content)).alias("identical")))
+    """Groups of records sharing an id: copies, offset range, partitions and whether all are identical.
+
+    Records are first counted per (id, partition, content), which collapses
+    retries of equal content map-side; the id-level step then counts distinct
+    partitions and distinct contents with hash aggregates.
+    """
+    per_content = (records.withColumn("_id", group)
+                          .groupBy("_id", "partition", "key", "value", "ts")
+                          .agg(F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_lo"),
+                               F.max("offset").alias("_hi")))
+    return (per_content.groupBy("_id")
+                       .agg(F.sum("_n").alias("copies"), F.min("_lo").alias("first_offset"),
+                            F.max("_hi").alias("last_offset"),
+                            F.countDistinct("partition").alias("partitions"),
+                            (F.countDistinct(F.struct("key", "value", "ts")) == 1).alias("identical")))
 
 
 def key_mismatches(records: DataFrame, value_key: Column) -> DataFrame:

@@ -66,7 +66,7 @@ WHERE value IS NOT NULL AND ("key" IS NULL OR "key" <> struct_extract(value, 'el
 
 def order_retry_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders delivered more than once at different positions (producer retries)."""
-    r = Log(spark, data_dir, TOPIC).records.where(F.col("value").isNotNull())
+    r = Log(spark, data_dir, TOPIC).rows("key", "value", "ts", where=F.col("value").isNotNull())
     groups = quality.retry_groups(r, F.col("value.order_id"))
     return (groups.where(F.col("copies") >= 2)
                   .select(F.col("_id").alias("order_id"), "copies", "first_offset", "last_offset",
