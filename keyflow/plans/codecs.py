@@ -69,7 +69,7 @@ def wire_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = registry(spark, data_dir)
     writers = {int(r["schema_id"]): r["schema_text"] for r in rows}
     _, reader = newest_schema(rows, WIRE_SUBJECT)
-    r = Log(spark, data_dir, "order_wire_log").records
+    r = Log(spark, data_dir, "order_wire_log").rows("ts", "key", "value")
     return decode_wire_records(r, writers, reader)
 
 
