@@ -161,6 +161,7 @@ def _user(name, address, uid):
 
 
 def test_combined_orders_join_and_enrich(spark):
+    # Made-up users, addresses and orders for the test.
     user_rows = log_rows([("10261998", _user("Elizabeth Jones", "5405 6th Avenue", "10261998"), at(0)),
                           ("10261999", _user("Art Vandelay", "407 64th Street", "10261999"), at(0))])
     electronic_rows = log_rows([
