@@ -15,7 +15,7 @@ from keyflow.functions import orders
 from keyflow.operators import scans, tables
 from keyflow.plans.common import Log, distinct_sql
 from keyflow.session import new_work_dir
-from keyflow.sources.sinks import VersionedTable
+from keyflow.sources.sinks import MergeTable
 
 TOPIC = "order_text_log"
 
@@ -122,19 +122,27 @@ def apply_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
     return tables.latest_per_key(state.select(*cols).unionByName(batch.select(*cols)), columns=cols)
 
 
-def materialize_latest(spark: SparkSession, records: DataFrame, table: VersionedTable,
+def latest_store(spark: SparkSession, path: str, schema: T.StructType = LATEST_STATE,
+                 compact_every: int = 16) -> MergeTable:
+    """A latest-record-per-key table stored as per-batch deltas (tombstones kept)."""
+    cols = schema.fieldNames()
+    return MergeTable(spark, path, schema, lambda df: tables.latest_per_key(df, columns=cols), compact_every)
+
+
+def materialize_latest(spark: SparkSession, records: DataFrame, table: MergeTable,
                        batch_of: F.Column, batches: int) -> DataFrame:
     """Fold batches ``0..batches-1`` of the records into a versioned latest-value table.
 
-    Version ``b`` holds the state after batch ``b``.  A restart resumes after
-    the newest committed version, so no batch is applied twice.
+    Version ``b`` is the table after batch ``b``; each batch writes only its
+    own keys' latest records.  A restart resumes after the newest committed
+    version, so no batch is applied twice.
     """
     done = table.latest_version()
     start = 0 if done is None else done + 1
+    cols = table.schema.fieldNames()
     tagged = records.where(F.col("key").isNotNull()).withColumn("_batch", batch_of)
     for b in range(start, batches):
-        state = table.read(b - 1) if b > 0 else table.read()
-        table.commit(apply_latest(state, tagged.where(F.col("_batch") == b)), b)
+        table.commit(tables.latest_per_key(tagged.where(F.col("_batch") == b).select(*cols), columns=cols), b)
     return table.read()
 
 
@@ -150,7 +158,7 @@ def order_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4
                             path: str | None = None) -> DataFrame:
     """The latest raw order text per key, kept as a versioned table built batch by batch."""
     log = Log(spark, data_dir, TOPIC)
-    table = VersionedTable(spark, path or new_work_dir(spark, "order_table"), LATEST_STATE)
+    table = latest_store(spark, path or new_work_dir(spark, "order_table"))
     rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
     state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
     return state.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "ts")

@@ -12,11 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import quality, scans, tables
+from keyflow.operators import scans, tables
 from keyflow.plans.common import DEFAULT_AS_OF, Log, as_of_column, distinct_sql
 from keyflow.session import new_work_dir
 from keyflow.sources.schemas import LOG_SCHEMAS
-from keyflow.sources.sinks import VersionedTable
 
 TOPIC = "user_log"
 USER_COLUMNS = ("name", "address", "user_id")
@@ -169,7 +168,7 @@ FROM u GROUP BY user_id
 def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
                            path: str | None = None) -> DataFrame:
     """The current user table kept as a versioned table, built batch by batch and resumable."""
-    from keyflow.plans.order_text import materialize_latest, offset_batches
+    from keyflow.plans.order_text import latest_store, materialize_latest, offset_batches
     from pyspark.sql import types as T
 
     log = Log(spark, data_dir, TOPIC)
@@ -177,7 +176,7 @@ def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
         T.StructField("key", T.StringType()), LOG_SCHEMAS[TOPIC]["value"],
         T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
         T.StructField("ts", T.TimestampType())])
-    table = VersionedTable(spark, path or new_work_dir(spark, "user_table"), state_schema)
+    table = latest_store(spark, path or new_work_dir(spark, "user_table"), state_schema)
     rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
     state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
     return state.where(F.col("value").isNotNull()).select("key", *_user_fields(), "ts", "offset")

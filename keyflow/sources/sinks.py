@@ -6,12 +6,15 @@ folder, so a retried or replayed batch never duplicates records.
 
 A versioned table keeps one complete snapshot per version in
 ``v=<version>`` sub-folders and a commit log listing finished versions.  A
-restarted job resumes from the newest committed version; a version is only
-listed after its data is fully written.
+merge table keeps only each batch's rows per version and merges on read,
+with periodic compaction.  A restarted job resumes from the newest committed
+version; a version is only listed after its data is fully written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,3 +72,78 @@ class VersionedTable:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version))
         marker = self.spark.createDataFrame([(int(version),)], "version bigint")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{COMMITS}/c={int(version)}")
+
+
+class MergeTable:
+    """A keyed table kept as per-batch deltas plus periodic compacted bases.
+
+    Each batch writes only its own rows (a delta) as version ``v``; the table
+    at version ``v`` is ``merge`` applied to the newest base at or below
+    ``v`` together with the deltas after it.  ``merge`` must be an exact,
+    order-independent combination of rows per key - the latest record by
+    offset (tombstones kept), a sum or a maximum - so deltas can be merged in
+    any grouping.  Writing a batch costs the batch, not the table; every
+    ``compact_every`` versions the merged table is written as a new base so
+    reads stay short.  A replayed batch overwrites its own delta.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 merge: Callable[[DataFrame], DataFrame], compact_every: int = 16):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.merge, self.compact_every = merge, compact_every
+
+    def _commits(self) -> list[tuple[int, str]]:
+        try:
+            df = self.spark.read.schema("version bigint, kind string").parquet(f"{self.path}/{COMMITS}")
+            return sorted({(int(r["version"]), r["kind"]) for r in df.collect()})
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        versions = [v for v, _ in self._commits() if before is None or v < before]
+        return max(versions) if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The merged table at ``version`` (newest by default); empty before the first commit."""
+        return self._read(version, base_below=None)
+
+    def _read(self, version: int | None, base_below: int | None) -> DataFrame:
+        commits = self._commits()
+        if version is None:
+            version = max((v for v, _ in commits), default=None)
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        bases = [v for v, k in commits if k == "base" and v <= version
+                 and (base_below is None or v < base_below)]
+        base = max(bases) if bases else None
+        deltas = sorted({v for v, k in commits if k == "delta" and v <= version and (base is None or v > base)})
+        paths = ([f"{self.path}/base/v={base}"] if base is not None else []) + \
+                [f"{self.path}/delta/v={v}" for v in deltas]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))
+
+    def _mark(self, version: int, kind: str) -> None:
+        marker = self.spark.createDataFrame([(int(version), kind)], "version bigint, kind string")
+        marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{COMMITS}/c={int(version)}-{kind}")
+
+    def commit(self, delta: DataFrame, version: int) -> None:
+        """Write one batch's rows as ``version``; compact every ``compact_every`` versions."""
+        delta.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/delta/v={int(version)}")
+        self._mark(version, "delta")
+        if self.compact_every and (int(version) + 1) % self.compact_every == 0:
+            self.compact(version)
+
+    def compact(self, version: int) -> None:
+        """Write the merged table at ``version`` as a base, so later reads skip older deltas.
+
+        The base is built from older bases and deltas only, never from a base
+        of the same version, so a replayed compaction does not read the
+        folder it overwrites.
+        """
+        merged = self._read(version, base_below=int(version))
+        merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/base/v={int(version)}")
+        self._mark(version, "base")

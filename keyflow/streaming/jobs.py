@@ -27,13 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import codecs, orders, wire
-from keyflow.operators import aggregates, scans, snapshots, tables, windows
+from keyflow.operators import aggregates, snapshots, tables, windows
 from keyflow.plans.codecs import write_ingest_batch
 from keyflow.plans.operations import TOTALS, upsert_totals
-from keyflow.plans.order_text import LATEST_STATE, apply_latest
+from keyflow.plans.order_text import LATEST_STATE, latest_store
 from keyflow.sources import sinks
 from keyflow.sources.schemas import LOG_SCHEMAS
-from keyflow.sources.sinks import VersionedTable
+from keyflow.sources.sinks import MergeTable
 from keyflow.streaming.sources import read_log_stream
 
 POSITION = ["partition", "offset"]
@@ -53,10 +53,24 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def _previous_state(table: VersionedTable, batch_id: int) -> DataFrame:
+def _previous_state(table: MergeTable, batch_id: int) -> DataFrame:
+    """The table as committed by the batches before ``batch_id`` (a replayed batch ignores its own delta)."""
     return table.read(table.latest_version(before=batch_id))
 
 
+def totals_store(spark: SparkSession, path: str, keys: tuple[str, ...] = ("key",),
+                 schema: T.StructType = TOTALS) -> MergeTable:
+    """Totals per key stored as per-batch partial sums."""
+    return MergeTable(spark, path, schema,
+                      lambda df: df.groupBy(*keys).agg(F.sum("total").alias("total")))
+
+
+def clocks_store(spark: SparkSession, path: str) -> MergeTable:
+    """Each log partition's stream clock stored as per-batch maxima."""
+    return MergeTable(spark, path, CLOCKS,
+                      lambda df: df.groupBy("partition").agg(F.max("clock").alias("clock")))
+
+
 def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """Run ``fn`` on a cached copy of the micro-batch, which it reads several times."""
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -77,6 +91,14 @@ def order_separation(spark: SparkSession, source: str, out: str, checkpoint: str
     return _start(kept.writeStream.format("parquet").option("path", out), checkpoint, **trigger)
 
 
+def latest_schema(value_type: T.DataType | None = None) -> T.StructType:
+    """Schema of a latest-record table for a value type (order text by default)."""
+    if value_type is None:
+        return LATEST_STATE
+    return T.StructType([T.StructField("key", T.StringType()), T.StructField("value", value_type),
+                         *LATEST_STATE.fields[2:]])
+
+
 def latest_table(spark: SparkSession, source: str, topic: str, state: str, checkpoint: str,
                  changes: str | None = None, passes: Callable[[], F.Column] | None = None,
                  value_type: T.DataType | None = None, **trigger) -> StreamingQuery:
@@ -85,23 +107,20 @@ def latest_table(spark: SparkSession, source: str, topic: str, state: str, check
     With ``passes`` and ``changes``, the filtered table's upserts and deletes
     caused by each batch are appended to the ``changes`` log folder.
     """
-    schema = LATEST_STATE if value_type is None else T.StructType(
-        [T.StructField("key", T.StringType()), T.StructField("value", value_type),
-         *LATEST_STATE.fields[2:]])
-    table = VersionedTable(spark, state, schema)
+    table = latest_store(spark, state, latest_schema(value_type))
     cols = ["key", "value", "partition", "offset", "ts"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(table, batch_id)
         rows = batch.where(F.col("key").isNotNull()).select(*cols)
         if passes is not None and changes is not None:
+            prev = _previous_state(table, batch_id)
             seeds = prev.join(rows.select("key").distinct(), "key", "left_semi")
             both = seeds.withColumn("_seed", F.lit(True)).unionByName(rows.withColumn("_seed", F.lit(False)))
             log = tables.filtered_changelog(both, passes()).where(~F.col("_seed"))
             sinks.append_log(log.select("key", "partition", "offset", "ts",
                                         F.when(F.col("_upsert"), orders.order_suffix(F.col("value")))
                                          .alias("order_number")), changes, batch_id)
-        table.commit(apply_latest(prev, rows), batch_id)
+        table.commit(tables.latest_per_key(rows, columns=cols), batch_id)
 
     s = read_log_stream(spark, source, topic)
     return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
@@ -120,18 +139,18 @@ def product_totals(spark: SparkSession, source: str, state: str, out: str, check
     state but before the batch commits, as a crash during a write would; the
     restarted job replays the batch and overwrites what it wrote.
     """
-    table = VersionedTable(spark, state, TOTALS)
+    table = totals_store(spark, state)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _previous_state(table, batch_id)
-        totals = aggregates.keyed_total(_keyed(batch))
-        merged = upsert_totals(prev, totals)
-        table.commit(merged, batch_id)
-        changed = merged.join(totals.select("key"), "key", "left_semi")
+        totals = aggregates.keyed_total(_keyed(batch)).persist()
+        prev = _previous_state(table, batch_id).join(totals.select("key"), "key", "left_semi")
+        changed = upsert_totals(prev, totals)
+        table.commit(totals, batch_id)
         sinks.append_log(changed.select("key", "total",
                                         codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                         codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
                          out, batch_id)
+        totals.unpersist()
         if stop_in_batch is not None and batch_id == stop_in_batch:
             raise StopRequested(f"stopped in batch {batch_id}")
 
@@ -181,8 +200,8 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
     every batch and seed the next one.  Snapshot rows are appended to an
     output log with UTF-8 keys and 8-byte big-endian totals.
     """
-    totals = VersionedTable(spark, f"{state}/totals", SNAPSHOT_TOTALS)
-    clocks = VersionedTable(spark, f"{state}/clocks", CLOCKS)
+    totals = totals_store(spark, f"{state}/totals", ("partition", "key"), SNAPSHOT_TOTALS)
+    clocks = clocks_store(spark, f"{state}/clocks")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         version = clocks.latest_version(before=batch_id)
@@ -195,12 +214,8 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
                                       codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                       codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
                          out, batch_id)
-        new_totals = (seed_totals.unionByName(k.select("partition", "key", F.col("value.price").alias("total")))
-                      .groupBy("partition", "key").agg(F.sum("total").alias("total")))
-        new_clocks = (seed_clocks.unionByName(k.select("partition", F.col("ts").alias("clock")))
-                      .groupBy("partition").agg(F.max("clock").alias("clock")))
-        totals.commit(new_totals, batch_id)
-        clocks.commit(new_clocks, batch_id)
+        totals.commit(k.groupBy("partition", "key").agg(F.sum("value.price").alias("total")), batch_id)
+        clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
     s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
     return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
@@ -247,10 +262,10 @@ def late_records(spark: SparkSession, source: str, state: str, out: str, late_ou
     Each partition's clock (greatest record time so far) is saved per batch,
     so lateness is decided record by record as in the batch job.
     """
-    clocks = VersionedTable(spark, state, CLOCKS)
+    clocks = clocks_store(spark, state)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seed = clocks.read(clocks.latest_version(before=batch_id))
+        seed = _previous_state(clocks, batch_id)
         k = _keyed(batch).select("partition", "offset", "key", "ts", F.col("value.price").alias("price"),
                                  F.lit(False).alias("_seed"))
         seeds = seed.select("partition", F.lit(snapshots.SEED_ORDER).cast("long").alias("offset"),
@@ -263,8 +278,7 @@ def late_records(spark: SparkSession, source: str, state: str, out: str, late_ou
                          late_out, batch_id)
         sinks.append_log(marked.where(~F.col("late")).select("partition", "offset", "key", "ts",
                                                              "window_start", "price"), out, batch_id)
-        clocks.commit(seed.unionByName(k.select("partition", F.col("ts").alias("clock")))
-                      .groupBy("partition").agg(F.max("clock").alias("clock")), batch_id)
+        clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
     s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
     return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)

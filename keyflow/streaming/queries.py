@@ -15,17 +15,14 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflow.functions import codecs, orders
 from keyflow.operators import quality
 from keyflow.plans.codecs import WIRE_SUBJECT, newest_schema, registry
-from keyflow.plans.operations import TOTALS
-from keyflow.plans.order_text import LATEST_STATE
 from keyflow.session import new_work_dir
 from keyflow.sources.logs import read_log
 from keyflow.sources.schemas import LOG_SCHEMAS
-from keyflow.sources.sinks import VersionedTable, read_output_log
+from keyflow.sources.sinks import read_output_log
 from keyflow.streaming import jobs
 from keyflow.streaming.sources import write_segments
 
@@ -60,7 +57,7 @@ def streaming_latest_order_numbers(spark: SparkSession, data_dir: str) -> DataFr
                  lambda s: jobs.latest_table(spark, s["order_text_log"], "order_text_log", f"{w}/state",
                                              f"{w}/checkpoint", changes=f"{w}/changes",
                                              passes=lambda: orders.passes_order_test(F.col("value"))))
-    state = VersionedTable(spark, f"{w}/state", LATEST_STATE).read()
+    state = jobs.latest_store(spark, f"{w}/state").read()
     return (state.where(orders.passes_order_test(F.col("value")))
                  .select("key", orders.order_suffix(F.col("value")).alias("order_number"),
                          "partition", "offset", "ts"))
@@ -73,9 +70,7 @@ def streaming_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _in_two_runs(spark, data_dir, ["user_log"], w,
                  lambda s: jobs.latest_table(spark, s["user_log"], "user_log", f"{w}/state",
                                              f"{w}/checkpoint", value_type=user_type))
-    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", user_type),
-                           *LATEST_STATE.fields[2:]])
-    state = VersionedTable(spark, f"{w}/state", schema).read()
+    state = jobs.latest_store(spark, f"{w}/state", jobs.latest_schema(user_type)).read()
     return state.where(F.col("value").isNotNull()).select(
         "key", *[F.col(f"value.{c}").alias(c) for c in ("name", "address", "user_id")], "ts", "offset")
 
@@ -101,7 +96,7 @@ def _totals(spark: SparkSession, data_dir: str, name: str, stop_in_batch: int |
         return start(s)
 
     _in_two_runs(spark, data_dir, ["electronic_order_log"], w, resilient)
-    return VersionedTable(spark, f"{w}/state", TOTALS).read()
+    return jobs.totals_store(spark, f"{w}/state").read()
 
 
 def streaming_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
