@@ -47,7 +47,7 @@ def create_session(master: str | None = None, app_name: str = "keyflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
-    When the session names none, a ``keyflow-work`` folder beside the
+    When the session names none, a ``_keyflow_work`` folder inside the
     session's warehouse directory is registered as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -56,7 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current:
             return current.rstrip("/")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "-keyflow-work"
+        root = warehouse.rstrip("/") + "/_keyflow_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
