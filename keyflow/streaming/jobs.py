@@ -187,7 +187,16 @@ def running_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 
 SNAPSHOT_TOTALS = T.StructType([T.StructField("partition", T.IntegerType()),
-                                T.StructField("key", T.StringType()), T.StructField("total", T.DoubleType())])
+                                T.StructField("key", T.StringType()), T.StructField("total", T.DoubleType()),
+                                T.StructField("records", T.LongType()), T.StructField("last_offset", T.LongType()),
+                                T.StructField("last_ts", T.TimestampType())])
+
+
+def product_store(spark: SparkSession, path: str) -> MergeTable:
+    """The per-partition product store: total price, record count, last offset and last ts."""
+    return MergeTable(spark, path, SNAPSHOT_TOTALS, lambda df: df.groupBy("partition", "key").agg(
+        F.sum("total").alias("total"), F.sum("records").alias("records"),
+        F.max("last_offset").alias("last_offset"), F.max("last_ts").alias("last_ts")))
 CLOCKS = T.StructType([T.StructField("partition", T.IntegerType()),
                        T.StructField("clock", T.TimestampType())])
 
@@ -196,11 +205,12 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
                        interval_seconds: float = 30.0, **trigger) -> StreamingQuery:
     """Snapshots of every product's total at each tick of stream time.
 
-    Totals per partition and key and each partition's clock are saved after
-    every batch and seed the next one.  Snapshot rows are appended to an
+    The product store (total, count, last offset and ts per partition and
+    key, see :func:`product_store`) and each partition's clock are saved
+    after every batch and seed the next one, so a restart continues them.  Snapshot rows are appended to an
     output log with UTF-8 keys and 8-byte big-endian totals.
     """
-    totals = totals_store(spark, f"{state}/totals", ("partition", "key"), SNAPSHOT_TOTALS)
+    totals = product_store(spark, f"{state}/totals")
     clocks = clocks_store(spark, f"{state}/clocks")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -214,7 +224,9 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
                                       codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                       codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
                          out, batch_id)
-        totals.commit(k.groupBy("partition", "key").agg(F.sum("value.price").alias("total")), batch_id)
+        totals.commit(k.groupBy("partition", "key").agg(
+            F.sum("value.price").alias("total"), F.count(F.lit(1)).alias("records"),
+            F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts")), batch_id)
         clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
     s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)

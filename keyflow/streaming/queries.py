@@ -136,15 +136,26 @@ def streaming_order_time_windows(spark: SparkSession, data_dir: str) -> DataFram
     return _windows(spark, data_dir, "streaming_order_time_windows", payload_time=True)
 
 
-def streaming_periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows of the continuous periodic report, read back from its output log."""
-    w = new_work_dir(spark, "streaming_periodic_snapshots")
+def _snapshot_run(spark: SparkSession, data_dir: str, name: str) -> str:
+    w = new_work_dir(spark, name)
     _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.periodic_snapshots(spark, s["electronic_order_log"], f"{w}/state",
                                                    f"{w}/out", f"{w}/checkpoint"))
+    return w
+
+
+def streaming_periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot rows of the continuous periodic report, read back from its output log."""
+    w = _snapshot_run(spark, data_dir, "streaming_periodic_snapshots")
     return read_output_log(spark, f"{w}/out").select("partition", "tick_ts", "key", "total")
 
 
+def streaming_processor_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The persistent product store left by the continuous periodic report after a stop and restart."""
+    w = _snapshot_run(spark, data_dir, "streaming_processor_store")
+    return jobs.product_store(spark, f"{w}/state/totals").read()
+
+
 def streaming_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wire record with its decode status, from the typed table and the quarantine folder."""
     w = new_work_dir(spark, "streaming_wire_ingest")

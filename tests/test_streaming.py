@@ -16,6 +16,7 @@ EXACT = [
     ("streaming_running_totals", electronic.PRODUCT_RUNNING_TOTALS_SQL),
     ("streaming_periodic_snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
     ("streaming_user_table", users.CURRENT_USERS_SQL),
+    ("streaming_processor_store", electronic.PROCESSOR_STORE_TOTALS_SQL),
 ]
 
 
