@@ -91,15 +91,19 @@ class MergeTable:
                  merge: Callable[[DataFrame], DataFrame], compact_every: int = 16):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.merge, self.compact_every = merge, compact_every
+        self._known: set[tuple[int, str]] | None = None
 
     def _commits(self) -> list[tuple[int, str]]:
-        try:
-            df = self.spark.read.schema("version bigint, kind string").parquet(f"{self.path}/{COMMITS}")
-            return sorted({(int(r["version"]), r["kind"]) for r in df.collect()})
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        """Committed (version, kind) pairs: listed from storage once, then kept up to date by commits."""
+        if self._known is None:
+            try:
+                df = self.spark.read.schema("version bigint, kind string").parquet(f"{self.path}/{COMMITS}")
+                self._known = {(int(r["version"]), r["kind"]) for r in df.collect()}
+            except Exception as exc:
+                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                    raise
+                self._known = set()
+        return sorted(self._known)
 
     def latest_version(self, before: int | None = None) -> int | None:
         versions = [v for v, _ in self._commits() if before is None or v < before]
@@ -128,6 +132,8 @@ class MergeTable:
     def _mark(self, version: int, kind: str) -> None:
         marker = self.spark.createDataFrame([(int(version), kind)], "version bigint, kind string")
         marker.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{COMMITS}/c={int(version)}-{kind}")
+        self._commits()
+        self._known.add((int(version), kind))
 
     def commit(self, delta: DataFrame, version: int) -> None:
         """Write one batch's rows as ``version``; compact every ``compact_every`` versions."""

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import codecs, orders, wire
-from keyflow.operators import aggregates, snapshots, tables, windows
+from keyflow.operators import aggregates, scans, snapshots, tables, windows
 from keyflow.plans.codecs import write_ingest_batch
 from keyflow.plans.operations import TOTALS, upsert_totals
 from keyflow.plans.order_text import LATEST_STATE, latest_store
@@ -217,9 +217,10 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
         version = clocks.latest_version(before=batch_id)
         seed_totals, seed_clocks = totals.read(version), clocks.read(version)
         k = _keyed(batch)
+        chunking = scans.chunking_for(k, "offset")
         snaps = snapshots.periodic_snapshots(k, F.col("value.price"), interval_seconds=interval_seconds,
-                                             max_ticks=k.count(), seed_totals=seed_totals,
-                                             seed_clocks=seed_clocks)
+                                             max_ticks=k.count(), chunking=chunking,
+                                             seed_totals=seed_totals, seed_clocks=seed_clocks)
         sinks.append_log(snaps.select("partition", "tick_ts", "key", "total",
                                       codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                       codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
