@@ -20,8 +20,9 @@ def create_session(master: str | None = None, app_name: str = "keyflow",
     """Build (or reuse) a session with the settings the jobs rely on.
 
     Timestamps are handled in UTC, adaptive execution is on so that shuffle
-    partitions coalesce and skewed join partitions split at run time, and the
-    web UI is off.
+    partitions coalesce and skewed join partitions split at run time, Parquet
+    footers answer the minimum/maximum/count statistics the ordered scans use
+    for chunking, and the web UI is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -32,6 +33,7 @@ def create_session(master: str | None = None, app_name: str = "keyflow",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.parquet.aggregatePushdown": "true",
         "spark.ui.enabled": "false",
     }
     if shuffle_partitions:
