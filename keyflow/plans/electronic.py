@@ -354,15 +354,14 @@ FROM sk ASOF JOIN rt ON sk."partition" = rt."partition" AND sk."key" = rt."key"
 def tap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and range metrics observed on the order stream as it passes, as one row.
 
-    The records flow through a named observation to an output log folder;
-    the observation's values, published when that write ends, are returned.
+    The records flow through a named observation into a sink; here the
+    ``noop`` sink, which consumes every row without storing it (a pipeline
+    passes the observed rows to its own output instead).  The observation's
+    values, published when the write ends, are returned.
     """
-    from keyflow.session import new_work_dir
-    from keyflow.sources import sinks
-
-    records = Log(spark, data_dir, TOPIC).records
+    records = Log(spark, data_dir, TOPIC).rows("ts", "key", "value")
     observed, obs = quality.tap(records, "electronic_orders", quality.order_metrics())
-    sinks.append_log(observed, new_work_dir(spark, "tap_metrics"), batch_id=0)
+    observed.write.format("noop").mode("overwrite").save()
     return metrics_frame(spark, obs.get)
 
 

@@ -115,3 +115,29 @@ def test_invalid_utf8_keys_are_replaced(spark):
     df = spark.createDataFrame([(b"\xff\xfea\x00",), ("tv".encode(),), (b"ab\xc3",), (None,)], "k binary")
     got = [r["s"] for r in df.select(codecs.utf8_text(F.col("k")).alias("s")).collect()]
     assert got == [b"\xff\xfea\x00".decode("utf-8", "replace"), "tv", "ab�", None]
+
+
+def test_wire_round_trip(spark, small_dir):
+    """Export the typed log to the wire form, ingest it back, and get the typed records again."""
+    import os
+    import tempfile
+
+    from keyflow.plans import electronic
+
+    folder = tempfile.mkdtemp(prefix="keyflow-wire-")
+    exported = codec_jobs.wire_order_export(spark, small_dir).select(
+        "partition", "offset", "ts", F.col("key_bytes").alias("key"), F.col("value_bytes").alias("value"))
+    exported.write.parquet(os.path.join(folder, "order_wire_log.parquet"))
+    spark.read.parquet(os.path.join(small_dir, "schema_registry.parquet")).write.parquet(
+        os.path.join(folder, "schema_registry.parquet"))
+    back = {(r["partition"], r["offset"]): r for r in codec_jobs.wire_order_ingest(spark, folder).collect()}
+    scan = electronic.electronic_log_scan(spark, small_dir).collect()
+    assert len(back) == len(scan)
+    fields = ("order_id", "electronic_id", "user_id", "price", "time")
+    for s in scan:
+        r = back[(s["partition"], s["offset"])]
+        assert r["key"] == s["key"] and r["ts"] == s["ts"]
+        if s["is_tombstone"]:
+            assert r["status"] == "tombstone"
+        else:
+            assert r["status"] == "ok" and all(r[f] == s[f] for f in fields)
