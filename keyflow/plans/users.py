@@ -183,3 +183,44 @@ def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
 
 
 USER_TABLE_MATERIALIZE_SQL = CURRENT_USERS_SQL
+
+
+def user_churn_daily(spark: SparkSession, data_dir: str,
+                     rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per UTC day of record time: users created, changed, deleted and re-created.
+
+    Each key's records are walked in offset order.  A value is a creation
+    when the key has no earlier record, a re-creation when the previous
+    record was a delete, and a change otherwise; a tombstone is a deletion
+    when the previous record had a value (deleting an absent user is not
+    counted).
+    """
+    log, rows = _user_rows(spark, data_dir, rows_per_chunk)
+    with_prev = scans.previous_row(rows, ["key"], ["offset", "partition"],
+                                   {"present": F.col("value").isNotNull()}, "_prev", log.chunking)
+    present, had_prev = F.col("value").isNotNull(), F.col("_prev").isNotNull()
+    prev_present = F.coalesce(F.col("_prev.present"), F.lit(False))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("ts")) / 86400).cast("int"))
+    counted = with_prev.select(
+        day.alias("day"),
+        (present & ~had_prev).cast("int").alias("_created"),
+        (present & prev_present).cast("int").alias("_changed"),
+        (~present & prev_present).cast("int").alias("_deleted"),
+        (present & had_prev & ~prev_present).cast("int").alias("_recreated"))
+    sums = counted.groupBy("day").agg(*[F.sum(f"_{c}").cast("bigint").alias(c)
+                                        for c in ("created", "changed", "deleted", "recreated")])
+    return sums.where((F.col("created") + F.col("changed") + F.col("deleted") + F.col("recreated")) > 0)
+
+
+USER_CHURN_DAILY_SQL = f"""
+WITH c AS (SELECT ts, value IS NOT NULL AS present,
+                  lag(value IS NOT NULL) OVER (PARTITION BY "key" ORDER BY "offset", "partition") AS prev_present
+           FROM ({distinct_sql(TOPIC, '"key" IS NOT NULL')})),
+d AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
+             CAST(sum(CASE WHEN present AND prev_present IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS created,
+             CAST(sum(CASE WHEN present AND prev_present THEN 1 ELSE 0 END) AS BIGINT) AS changed,
+             CAST(sum(CASE WHEN NOT present AND prev_present THEN 1 ELSE 0 END) AS BIGINT) AS deleted,
+             CAST(sum(CASE WHEN present AND prev_present = FALSE THEN 1 ELSE 0 END) AS BIGINT) AS recreated
+      FROM c GROUP BY 1)
+SELECT * FROM d WHERE created + changed + deleted + recreated > 0
+"""
