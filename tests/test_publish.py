@@ -6,6 +6,7 @@ import struct
 import tempfile
 
 from keyflow.plans import electronic, order_text, publish
+from keyflow.sources.sinks import read_output_log
 
 
 def test_order_separation_output_and_rejects(spark, small_dir):
@@ -13,9 +14,9 @@ def test_order_separation_output_and_rejects(spark, small_dir):
     counts = publish.publish_order_separation(spark, small_dir, out)
     again = publish.publish_order_separation(spark, small_dir, out)
     assert counts == again and counts["kept"] > 0
-    kept = spark.read.parquet(f"{out}/orders")
+    kept = read_output_log(spark, f"{out}/orders")
     assert kept.count() == counts["kept"] == order_text.order_separation(spark, small_dir).count()
-    rejected = spark.read.parquet(f"{out}/rejected")
+    rejected = read_output_log(spark, f"{out}/rejected")
     assert rejected.count() == counts["rejected"]
     assert {r["status"] for r in rejected.select("status").distinct().collect()} <= {"invalid_number"}
 
