@@ -75,8 +75,8 @@ class _CommitLog:
         committed_us = time.time_ns() // 1000
         record = self.spark.createDataFrame([(int(unit), kind, attempt, committed_us)], _COMMIT_SCHEMA)
         record.coalesce(1).write.parquet(f"{self.path}/{COMMITS}/{kind}-{int(unit)}-{attempt}")
-        self._load()
-        self._note(int(unit), kind, attempt, committed_us)
+        if self._known is not None:
+            self._note(int(unit), kind, attempt, committed_us)
 
 
 def append_log(df: DataFrame, path: str, batch_id: int) -> None:
