@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = create_session()
     df = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

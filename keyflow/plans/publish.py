@@ -2,8 +2,8 @@
 
 Each takes the data folder and an output folder, writes, and returns what it
 wrote as a DataFrame (or a small summary).  Output logs are folders of
-``batch=<id>`` parts written with overwrite, so re-running a job with the
-same batch id replaces its output.
+``batch=<id>`` parts written as committed attempts, so re-running a job with
+the same batch id supersedes its earlier output without deleting it.
 """
 
 from __future__ import annotations

@@ -10,8 +10,8 @@ Exactly-once output comes from two mechanisms:
 * file sinks and stateful operators (de-duplication, aggregation,
   ``applyInPandasWithState``) keep their progress in the checkpoint;
 * ``foreachBatch`` jobs read the state version written by an earlier batch
-  and write the state and outputs of the current batch id with overwrite, so
-  a replayed batch replaces rather than adds.
+  and write the state and outputs of the current batch id as new committed
+  attempts, so a replayed batch supersedes rather than adds.
 """
 
 from __future__ import annotations
@@ -137,7 +137,8 @@ def product_totals(spark: SparkSession, source: str, state: str, out: str, check
     The output log carries UTF-8 keys and totals as 8-byte big-endian doubles.
     ``stop_in_batch`` makes the job fail in that batch after writing its
     state but before the batch commits, as a crash during a write would; the
-    restarted job replays the batch and overwrites what it wrote.
+    restarted job replays the batch, and its new attempt supersedes what the
+    failed attempt wrote.
     """
     table = totals_store(spark, state)
 

@@ -34,7 +34,7 @@ def write_segments(raw: DataFrame, folder: str, segments: int, first: int = 0,
     last = segments - 1 if last is None else last
     for s in range(first, last + 1):
         part = tagged.where(F.col("_segment") == s).drop("_segment")
-        part.coalesce(1).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/segment={s:06d}")
+        part.coalesce(1).write.parquet(f"{folder.rstrip('/')}/segment={s:06d}")
         time.sleep(0.01)
 
 
