@@ -7,9 +7,8 @@ later epoch-aligned interval; skipped intervals are not replayed.  A tick
 reports every key seen so far in the group with its total (totals never
 reset), stamped with the clock.  Records after the last tick go unreported.
 
-The output is ticks x keys rows.  It is built as a skeleton of (tick, key)
-pairs - only keys whose first record precedes the tick - and each pair's total
-is a running sum over the key's records and ticks interleaved by offset.
+The output is ticks x keys rows; it is generated by expanding each key's
+running total over the range of ticks it holds for, without sorting it.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.operators import scans
+from keyflow.session import checkpoint_root
 
-# Largest tick table broadcast to the executors; above it the tick join is salted.
+# Largest tick table broadcast to the executors; above it the tick join is a shuffle join.
 MAX_BROADCAST_TICKS = 2_000_000
 
 
@@ -48,15 +48,23 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
                        interval_seconds: float = 30.0, max_ticks: int | None = None,
                        chunking: scans.Chunking | None = None,
                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK,
-                       salt_buckets: int = 64, seed_totals: DataFrame | None = None,
+                       seed_totals: DataFrame | None = None,
                        seed_clocks: DataFrame | None = None) -> DataFrame:
     """Rows ``(clock_by, tick_ts, key, total)``: every stored key's total at every tick.
 
+    Each record gets a tick index: the number of ticks of its group before
+    it, so it first counts in the tick with that index.  Prices are summed
+    per (group, key, tick index) - at most one row per record - and turned
+    into running totals over the tick index.  A total holds from its tick
+    index until the key's next change (or the group's last tick), so each
+    such row is expanded over that range of tick indexes and joined to the
+    tick table for the tick times.  The ticks x keys output is generated
+    directly, never sorted.
+
     ``max_ticks`` is a proven upper bound on the tick count (see
     :func:`tick_bound`); when it is at most :data:`MAX_BROADCAST_TICKS` the
-    tick table is broadcast, otherwise ticks are replicated over
-    ``salt_buckets`` salts and keys spread over them, so one log partition's
-    keys x ticks never meet in a single task.
+    tick table is broadcast, otherwise the tick-time join is a shuffle join
+    on (group, tick index), which spreads evenly.
 
     ``seed_totals`` (``clock_by, key, total``) and ``seed_clocks``
     (``clock_by, clock``) carry state saved after earlier records, so a
@@ -66,37 +74,47 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     spark = records.sparkSession
     r = records.select(F.col(clock_by), F.col(order).cast("long").alias(order), F.col(key), F.col(ts),
                        price.cast("double").alias("_price"), F.lit(False).alias("_seed"))
-    seeds = spark.createDataFrame([], r.schema)
     if seed_clocks is not None:
-        seeds = seeds.unionByName(seed_clocks.select(
+        r = r.unionByName(seed_clocks.select(
             F.col(clock_by), F.lit(SEED_ORDER).cast("long").alias(order), F.lit(None).cast("string").alias(key),
             F.col("clock").alias(ts), F.lit(0.0).alias("_price"), F.lit(True).alias("_seed")))
-    if seed_totals is not None:
-        seeds = seeds.unionByName(seed_totals.select(
-            F.col(clock_by), F.lit(SEED_ORDER).cast("long").alias(order), F.col(key),
-            F.lit(None).cast("timestamp").alias(ts), F.col("total").cast("double").alias("_price"),
-            F.lit(True).alias("_seed")))
-    stamped = r.unionByName(seeds) if (seed_clocks is not None or seed_totals is not None) else r
-    stamped = scans.running_max_before(stamped, [clock_by], [order], ts, "_before", chunking, rows_per_chunk)
+    stamped = scans.running_max_before(r, [clock_by], [order], ts, "_before", chunking, rows_per_chunk)
+    stamped = stamped.where(~F.col("_seed"))
     step = int(interval_seconds * 1000)
     after = F.greatest(F.col("_before"), F.col(ts))
-    fires = ~F.col("_seed") & (F.col("_before").isNull() | (
-        F.floor(F.unix_millis(after) / F.lit(step)) > F.floor(F.unix_millis(F.col("_before")) / F.lit(step))))
-    ticks = stamped.where(fires).select(F.col(clock_by), F.col(order).alias("_tick_at"), after.alias("tick_ts"))
-    valued = stamped.where(F.col(key).isNotNull())
-    firsts = valued.groupBy(clock_by, key).agg(F.min(order).alias("_first"))
-    if max_ticks is not None and max_ticks <= MAX_BROADCAST_TICKS:
-        skeleton = firsts.join(F.broadcast(ticks), clock_by)
-    else:
-        salted_ticks = ticks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        salted_keys = firsts.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(salt_buckets)).cast("int"))
-        skeleton = salted_keys.join(salted_ticks, [clock_by, "_salt"]).drop("_salt")
-    skeleton = skeleton.where(F.col("_tick_at") >= F.col("_first"))
-    tick_rows = skeleton.select(F.col(clock_by), F.col(key), F.col("_tick_at").alias(order),
-                                F.lit(1).alias("_kind"), F.lit(0.0).alias("_price"), F.col("tick_ts"))
-    record_rows = valued.select(F.col(clock_by), F.col(key), F.col(order), F.lit(0).alias("_kind"),
-                                F.col("_price"), F.lit(None).cast("timestamp").alias("tick_ts"))
-    both = record_rows.unionByName(tick_rows)
-    summed = scans.running_sum(both, [clock_by, key], [order, "_kind"], "_price", "total",
-                               chunking, rows_per_chunk)
-    return summed.where(F.col("_kind") == 1).select(clock_by, "tick_ts", key, "total")
+    fires = F.col("_before").isNull() | (
+        F.floor(F.unix_millis(after) / F.lit(step)) > F.floor(F.unix_millis(F.col("_before")) / F.lit(step)))
+    stamped = stamped.withColumn("_fire", fires.cast("long")).withColumn("_after", after)
+    stamped = scans.running_sum(stamped, [clock_by], [order], "_fire", "_fired", chunking, rows_per_chunk)
+    stamped = stamped.withColumn("_idx", F.col("_fired") - F.col("_fire"))
+    # The per-record clock and tick index feed three branches below; a
+    # reliable checkpoint (in the shared checkpoint folder) computes them once
+    # and cuts the lineage, so a lost executor does not replay the scans.
+    checkpoint_root(spark)
+    stamped = stamped.select(clock_by, order, key, "_price", "_fire", "_fired", "_idx", "_after").checkpoint()
+    ticks = stamped.where(F.col("_fire") == 1).select(
+        F.col(clock_by), F.col("_idx").alias("_tick"), F.col("_after").alias("tick_ts"))
+    counts = stamped.groupBy(clock_by).agg(F.max("_fired").alias("_ticks"))
+
+    amounts = stamped.groupBy(clock_by, key, "_idx").agg(F.sum("_price").alias("_amount"))
+    if seed_totals is not None:
+        seeded = seed_totals.select(F.col(clock_by), F.col(key), F.lit(0).cast("long").alias("_idx"),
+                                    F.col("total").cast("double").alias("_amount"))
+        amounts = (amounts.unionByName(seeded).groupBy(clock_by, key, "_idx")
+                          .agg(F.sum("_amount").alias("_amount")))
+    # A key has at most one row per tick interval, so a fixed width in tick
+    # indexes bounds each (key, chunk) window partition.
+    per_tick = scans.Chunking(0, TICK_CHUNK)
+    totals = scans.running_sum(amounts, [clock_by, key], ["_idx"], "_amount", "total", per_tick)
+    totals = scans.next_row(totals, [clock_by, key], ["_idx"], {"idx": F.col("_idx")}, "_next", per_tick)
+    totals = totals.join(F.broadcast(counts), clock_by)
+    end = F.least(F.coalesce(F.col("_next.idx"), F.col("_ticks")), F.col("_ticks"))
+    spans = totals.where(F.col("_idx") < end).select(
+        F.col(clock_by), F.col(key), F.col("total"),
+        F.explode(F.sequence(F.col("_idx"), end - 1)).alias("_tick"))
+    tick_table = F.broadcast(ticks) if max_ticks is not None and max_ticks <= MAX_BROADCAST_TICKS else ticks
+    return spans.join(tick_table, [clock_by, "_tick"]).select(clock_by, "tick_ts", key, "total")
+
+
+# Width, in tick indexes, of the chunks of the per-key running totals.
+TICK_CHUNK = 4096

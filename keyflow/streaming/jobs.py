@@ -221,7 +221,8 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
         chunking = scans.chunking_for(k, "offset")
         snaps = snapshots.periodic_snapshots(k, F.col("value.price"), interval_seconds=interval_seconds,
                                              max_ticks=k.count(), chunking=chunking,
-                                             seed_totals=seed_totals, seed_clocks=seed_clocks)
+                                             seed_totals=seed_totals.select("partition", "key", "total"),
+                                             seed_clocks=seed_clocks)
         sinks.append_log(snaps.select("partition", "tick_ts", "key", "total",
                                       codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                       codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
