@@ -81,9 +81,13 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
 
 def encode_record(fields: list[Field], values: dict[str, Any]) -> bytes:
     """Avro binary body of one record."""
+    return encode_row(fields, [values[f.name] for f in fields])
+
+
+def encode_row(fields: list[Field], row) -> bytes:
+    """Avro binary body of one record given its field values in schema order."""
     out = bytearray()
-    for f in fields:
-        v = values[f.name]
+    for f, v in zip(fields, row):
         if f.type == "string":
             data = v.encode("utf-8")
             out += _zigzag_varint(len(data)) + data

@@ -107,10 +107,12 @@ def encoder(schema_id: int, writer_text: str):
     """Build a UDF ``struct -> binary`` writing the wire form with one schema (null stays null)."""
     fields = avro.parse_record_schema(writer_text)
 
+    header = avro.frame(schema_id, b"")
+
     @pandas_udf(T.BinaryType())
     def encode(values: pd.DataFrame) -> pd.Series:
-        out = [avro.frame(schema_id, avro.encode_record(fields, rec))
-               for rec in values.to_dict("records")]
+        columns = [values[f.name].tolist() for f in fields]
+        out = [header + avro.encode_row(fields, row) for row in zip(*columns)]
         return pd.Series(out, dtype=object)
 
     return encode, fields
