@@ -65,24 +65,37 @@ def decoder(writers: dict[int, str], reader_text: str):
     reader = avro.parse_record_schema(reader_text)
     out_type = T.StructType([T.StructField("_decoded", T.BooleanType()), *reader_struct(reader).fields])
 
+    names = [f.name for f in reader]
+
     @pandas_udf(out_type)
     def decode(schema_ids: pd.Series, values: pd.Series) -> pd.DataFrame:
-        rows = []
-        for sid, val in zip(schema_ids, values):
-            row = {"_decoded": None, **{f.name: None for f in reader}}
-            if val is not None and not pd.isna(sid) and int(sid) in writer_fields:
-                try:
-                    got, end = avro.decode_record(writer_fields[int(sid)], val, avro.FRAME_LENGTH)
-                    if end != len(val):
-                        raise avro.AvroDecodeError("bytes left over")
-                    row.update(avro.resolve(got, reader))
-                    row["_decoded"] = True
-                except avro.AvroDecodeError:
-                    row["_decoded"] = False
-            rows.append(row)
-        cols = {"_decoded": pd.array([r["_decoded"] for r in rows], dtype="boolean")}
-        for f in reader:
-            cols[f.name] = pd.array([r[f.name] for r in rows], dtype=_PANDAS_DTYPES[f.type])
+        decoded: list = []
+        columns: list[list] = [[] for _ in names]
+        for sid, val in zip(schema_ids.tolist(), values.tolist()):
+            fields = None
+            if val is not None and sid is not None and not pd.isna(sid):
+                fields = writer_fields.get(int(sid))
+            if fields is None:
+                decoded.append(None)
+                for c in columns:
+                    c.append(None)
+                continue
+            try:
+                got, end = avro.decode_record(fields, val, avro.FRAME_LENGTH)
+                if end != len(val):
+                    raise avro.AvroDecodeError("bytes left over")
+                resolved = avro.resolve(got, reader)
+            except avro.AvroDecodeError:
+                decoded.append(False)
+                for c in columns:
+                    c.append(None)
+                continue
+            decoded.append(True)
+            for c, n in zip(columns, names):
+                c.append(resolved[n])
+        cols = {"_decoded": pd.array(decoded, dtype="boolean")}
+        for f, c in zip(reader, columns):
+            cols[f.name] = pd.array(c, dtype=_PANDAS_DTYPES[f.type])
         return pd.DataFrame(cols)
 
     return decode, reader
