@@ -47,8 +47,10 @@ def reader_struct(reader: list[avro.Field]) -> T.StructType:
 
 
 def frame_schema_id(value: Column) -> Column:
-    """The schema id of a well-framed value, else null."""
-    return F.when(well_framed(value), F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint").cast("int"))
+    """The schema id (bytes 1-4, big-endian signed 32-bit) of a well-framed value, else null."""
+    unsigned = F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("bigint")
+    signed = F.when(unsigned >= F.lit(1 << 31), unsigned - F.lit(1 << 32)).otherwise(unsigned)
+    return F.when(well_framed(value), signed.cast("int"))
 
 
 def well_framed(value: Column) -> Column:

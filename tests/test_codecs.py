@@ -69,16 +69,19 @@ def test_wire_statuses(spark):
         "truncated": b"\x00" + struct.pack(">i", 2) + body2[:-3],
         "extra": b"\x00" + struct.pack(">i", 1) + body1 + b"\x00",
         "empty": b"",
+        "high_id": b"\x00\xff\xff\xff\xfe" + body2,
     }
     df = spark.createDataFrame([(k, v) for k, v in values.items()], "name string, value binary")
     out = df.select("name", wire.decode_wire(F.col("value"), {1: ORDER_V1, 2: ORDER_V2}, ORDER_V2).alias("d"))
     got = {r["name"]: r["d"] for r in out.collect()}
     assert {k: v["status"] for k, v in got.items()} == {
         "ok2": "ok", "ok1": "ok", "tomb": "tombstone", "short": "bad_frame", "magic": "bad_frame",
-        "unknown": "unknown_schema", "truncated": "corrupt", "extra": "corrupt", "empty": "bad_frame"}
+        "unknown": "unknown_schema", "truncated": "corrupt", "extra": "corrupt", "empty": "bad_frame",
+        "high_id": "unknown_schema"}
     assert (got["ok2"]["order_id"], got["ok2"]["price"], got["ok2"]["time"]) == ("o1", 12.5, 1772410203317)
     assert (got["ok1"]["price"], got["ok1"]["time"], got["ok1"]["schema_id"]) == (0.0, -3, 1)
     assert got["unknown"]["schema_id"] == 99 and got["short"]["schema_id"] is None
+    assert got["high_id"]["schema_id"] == -2
     assert got["truncated"]["order_id"] is None
 
 
