@@ -33,10 +33,14 @@ CHUNK = "_chunk"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Cut points of an ordering column: chunk = floor((x - lo) / width)."""
+    """Cut points of an ordering column: chunk = floor((x - lo) / width).
+
+    ``rows`` is the row count the cut points were sized from, when known.
+    """
 
     lo: int
     width: int
+    rows: int | None = None
 
     def column(self, ordinal: Column) -> Column:
         return F.floor((ordinal - F.lit(self.lo)) / F.lit(self.width)).cast("long")
@@ -65,10 +69,10 @@ def chunking_for(df: DataFrame, name: str, rows_per_chunk: int = DEFAULT_ROWS_PE
         lo_c, hi_c = F.min(name).cast("long"), F.max(name).cast("long")
     row = df.agg(lo_c.alias("lo"), hi_c.alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if row is None or row["n"] == 0 or row["lo"] is None:
-        return Chunking(0, 1)
+        return Chunking(0, 1, 0)
     chunks = max(1, -(-int(row["n"]) // max(1, rows_per_chunk)))
     width = max(1, (int(row["hi"]) - int(row["lo"])) // chunks + 1)
-    return Chunking(int(row["lo"]), width)
+    return Chunking(int(row["lo"]), width, int(row["n"]))
 
 
 def _with_chunk(df: DataFrame, order: list[str], chunking: Chunking | None,

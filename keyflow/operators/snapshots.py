@@ -49,7 +49,8 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
                        chunking: scans.Chunking | None = None,
                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK,
                        seed_totals: DataFrame | None = None,
-                       seed_clocks: DataFrame | None = None) -> DataFrame:
+                       seed_clocks: DataFrame | None = None,
+                       checkpoint_records: bool = True) -> DataFrame:
     """Rows ``(clock_by, tick_ts, key, total)``: every stored key's total at every tick.
 
     Each record gets a tick index: the number of ticks of its group before
@@ -70,6 +71,8 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     (``clock_by, clock``) carry state saved after earlier records, so a
     stream can process its log one micro-batch at a time: seeded keys are
     reported at every tick and the saved clock decides which records tick.
+    ``checkpoint_records`` writes the per-record stage to the checkpoint
+    folder (see below).
     """
     spark = records.sparkSession
     r = records.select(F.col(clock_by), F.col(order).cast("long").alias(order), F.col(key), F.col(ts),
@@ -87,11 +90,14 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     stamped = stamped.withColumn("_fire", fires.cast("long")).withColumn("_after", after)
     stamped = scans.running_sum(stamped, [clock_by], [order], "_fire", "_fired", chunking, rows_per_chunk)
     stamped = stamped.withColumn("_idx", F.col("_fired") - F.col("_fire"))
-    # The per-record clock and tick index feed three branches below; a
-    # reliable checkpoint (in the shared checkpoint folder) computes them once
-    # and cuts the lineage, so a lost executor does not replay the scans.
-    checkpoint_root(spark)
-    stamped = stamped.select(clock_by, order, key, "_price", "_fire", "_fired", "_idx", "_after").checkpoint()
+    stamped = stamped.select(clock_by, order, key, "_price", "_fire", "_fired", "_idx", "_after")
+    if checkpoint_records:
+        # The per-record clock and tick index feed three branches below; a
+        # reliable checkpoint (in the shared checkpoint folder) computes them
+        # once and cuts the lineage, so a lost executor does not replay the
+        # scans.  Measured on micro-batches too, it beats recomputing.
+        checkpoint_root(spark)
+        stamped = stamped.checkpoint()
     ticks = stamped.where(F.col("_fire") == 1).select(
         F.col(clock_by), F.col("_idx").alias("_tick"), F.col("_after").alias("tick_ts"))
     counts = stamped.groupBy(clock_by).agg(F.max("_fired").alias("_ticks"))

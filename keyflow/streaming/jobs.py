@@ -219,8 +219,9 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
         seed_totals, seed_clocks = totals.read(version), clocks.read(version)
         k = _keyed(batch)
         chunking = scans.chunking_for(k, "offset")
+        # Each record ticks at most once, so the batch's row count bounds the ticks.
         snaps = snapshots.periodic_snapshots(k, F.col("value.price"), interval_seconds=interval_seconds,
-                                             max_ticks=k.count(), chunking=chunking,
+                                             max_ticks=chunking.rows, chunking=chunking,
                                              seed_totals=seed_totals.select("partition", "key", "total"),
                                              seed_clocks=seed_clocks)
         sinks.append_log(snaps.select("partition", "tick_ts", "key", "total",
