@@ -109,11 +109,12 @@ def streaming_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(spark, data_dir, "streaming_restart_recovery", stop_in_batch=1)
 
 
-def streaming_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_running_totals(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Per-record running totals from streaming state, read back from the output folder."""
     w = new_work_dir(spark, "streaming_running_totals")
     _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
-                 lambda s: jobs.running_totals(spark, s["electronic_order_log"], f"{w}/out", f"{w}/checkpoint"))
+                 lambda s: jobs.running_totals(spark, s["electronic_order_log"], f"{w}/out", f"{w}/checkpoint"),
+                 segments)
     return spark.read.schema(jobs.RUNNING_OUT).parquet(f"{w}/out")
 
 
@@ -136,17 +137,17 @@ def streaming_order_time_windows(spark: SparkSession, data_dir: str) -> DataFram
     return _windows(spark, data_dir, "streaming_order_time_windows", payload_time=True)
 
 
-def _snapshot_run(spark: SparkSession, data_dir: str, name: str) -> str:
+def _snapshot_run(spark: SparkSession, data_dir: str, name: str, segments: int = SEGMENTS) -> str:
     w = new_work_dir(spark, name)
     _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.periodic_snapshots(spark, s["electronic_order_log"], f"{w}/state",
-                                                   f"{w}/out", f"{w}/checkpoint"))
+                                                   f"{w}/out", f"{w}/checkpoint"), segments)
     return w
 
 
-def streaming_periodic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_periodic_snapshots(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
     """Snapshot rows of the continuous periodic report, read back from its output log."""
-    w = _snapshot_run(spark, data_dir, "streaming_periodic_snapshots")
+    w = _snapshot_run(spark, data_dir, "streaming_periodic_snapshots", segments)
     return read_output_log(spark, f"{w}/out").select("partition", "tick_ts", "key", "total")
 
 

@@ -70,3 +70,12 @@ def test_stream_combined_orders_pairs_are_real(spark, small_dir):
     key = ["appliance_partition", "appliance_offset", "electronic_partition", "electronic_offset"]
     assert set(map(tuple, out[key].values)) <= set(map(tuple, pairs[key].values))
     assert len(out) > 0
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("streaming_running_totals", electronic.PRODUCT_RUNNING_TOTALS_SQL),
+    ("streaming_periodic_snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
+])
+def test_stream_result_ignores_batch_boundaries(spark, small_dir, name, sql):
+    """Cutting the log into other micro-batches (five segments, not eight) changes nothing."""
+    compare_with_sql(getattr(streaming, name)(spark, small_dir, segments=5), sql, small_dir, rel=1e-6)
