@@ -34,3 +34,19 @@ def test_windows_and_clock_use_no_python(spark, small_dir):
     plan = _plan(electronic.hourly_final_totals(spark, small_dir))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "_chunk" in plan
+
+
+def test_interval_join_is_an_equi_join_on_time_buckets(spark, small_dir):
+    from keyflow.plans import combined
+
+    plan = _plan(combined.order_interval_pairs(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    left_keys = [line for line in plan.splitlines() if line.startswith("Left keys")]
+    assert any("_lbucket" in line and "key" in line for line in left_keys)
+
+
+def test_snapshots_do_not_sort_the_report(spark, small_dir):
+    """The ticks x keys rows come from an explode over tick ranges, not from a window over them."""
+    plan = _plan(electronic.periodic_price_snapshots(spark, small_dir))
+    assert "Generate" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
