@@ -33,7 +33,7 @@ from keyflow.plans.operations import TOTALS, upsert_totals
 from keyflow.plans.order_text import LATEST_STATE, latest_store
 from keyflow.sources import sinks
 from keyflow.sources.schemas import LOG_SCHEMAS
-from keyflow.sources.sinks import MergeTable
+from keyflow.sources.sinks import MergeTable, VersionedTable
 from keyflow.streaming.sources import read_log_stream
 
 POSITION = ["partition", "offset"]
@@ -365,3 +365,61 @@ def combined_orders(spark: SparkSession, appliance_source: str, electronic_sourc
                                        value.alias("value")), out, batch_id)
 
     return _start(pairs.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+
+
+OPEN_WINDOWS = T.StructType([
+    T.StructField("partition", T.IntegerType()), T.StructField("key", T.StringType()),
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("total", T.DoubleType())])
+
+
+def exact_final_totals(spark: SparkSession, source: str, state: str, out: str, checkpoint: str,
+                       payload_time: bool = False, size_seconds: float = windows.HOUR,
+                       grace_seconds: float = windows.GRACE, **trigger) -> StreamingQuery:
+    """Final windowed totals with the per-partition, per-record lateness rule of the batch job.
+
+    Each partition's clock and the totals of its open windows are saved per
+    micro-batch.  Records are checked against the clock as of their arrival
+    (seeded from the saved clock); a window is appended to the output once
+    its partition's clock reaches its end plus the grace period, and leaves
+    the open-window state.  Open windows are few per key (those near the
+    clock), so the state is rewritten whole each batch.
+    """
+    clocks = clocks_store(spark, f"{state}/clocks")
+    open_windows = VersionedTable(spark, f"{state}/open", OPEN_WINDOWS)
+    grace = F.expr(f"INTERVAL {int(round(grace_seconds * 1_000_000))} MICROSECONDS")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        seed_clock = _previous_state(clocks, batch_id)
+        still = open_windows.read(open_windows.latest_version(before=batch_id))
+        k = _keyed(batch)
+        if payload_time:
+            k = k.where(F.col("value.time") >= 0).withColumn("_event", F.timestamp_millis("value.time"))
+        else:
+            k = k.withColumn("_event", F.col("ts"))
+        rows = k.select("partition", "offset", "key", F.col("_event").alias("ts"),
+                        F.col("value.price").alias("price"), F.lit(False).alias("_seed"))
+        seeds = seed_clock.select("partition", F.lit(snapshots.SEED_ORDER).cast("long").alias("offset"),
+                                  F.lit(None).cast("string").alias("key"), F.col("clock").alias("ts"),
+                                  F.lit(None).cast("double").alias("price"), F.lit(True).alias("_seed"))
+        marked = windows.with_lateness(rows.unionByName(seeds), "ts", size_seconds, grace_seconds)
+        sums = (marked.where(~F.col("_seed") & ~F.col("late"))
+                      .groupBy("partition", "key", "window_start", "window_end")
+                      .agg(F.sum("price").alias("total")))
+        merged = (still.unionByName(sums).groupBy("partition", "key", "window_start", "window_end")
+                       .agg(F.sum("total").alias("total")))
+        batch_clock = rows.groupBy("partition").agg(F.max("ts").alias("clock"))
+        clock_now = (seed_clock.unionByName(batch_clock).groupBy("partition")
+                               .agg(F.max("clock").alias("_clock")))
+        judged = merged.join(F.broadcast(clock_now), "partition", "left").withColumn(
+            "_closed", F.coalesce(F.col("_clock") >= F.col("window_end") + grace, F.lit(False))).persist()
+        try:
+            sinks.append_log(judged.where(F.col("_closed")).select(
+                "partition", "key", "window_start", "window_end", "total"), out, batch_id)
+            open_windows.commit(judged.where(~F.col("_closed")), batch_id)
+        finally:
+            judged.unpersist()
+        clocks.commit(batch_clock, batch_id)
+
+    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
+    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)

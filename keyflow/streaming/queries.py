@@ -246,5 +246,26 @@ def streaming_combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                         ("electronic_order_id", "appliance_order_id", "appliance_id", "user_name", "time")])
 
 
-__all__ = [n for n in dir() if n.startswith("streaming_")]
 
+
+
+def _exact_windows(spark: SparkSession, data_dir: str, name: str, payload_time: bool) -> DataFrame:
+    w = new_work_dir(spark, name)
+    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
+                 lambda s: jobs.exact_final_totals(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out",
+                                                   f"{w}/checkpoint", payload_time=payload_time))
+    emitted = read_output_log(spark, f"{w}/out", jobs.OPEN_WINDOWS)
+    return emitted.groupBy("key", "window_start", "window_end").agg(F.sum("total").alias("total"))
+
+
+def streaming_exact_final_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly totals by record time from the stream, with the batch job's per-record lateness."""
+    return _exact_windows(spark, data_dir, "streaming_exact_final_totals", payload_time=False)
+
+
+def streaming_exact_order_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly totals by payload order time from the stream, with per-record lateness."""
+    return _exact_windows(spark, data_dir, "streaming_exact_order_time_totals", payload_time=True)
+
+
+__all__ = [n for n in dir() if n.startswith("streaming_")]

@@ -17,6 +17,8 @@ EXACT = [
     ("streaming_periodic_snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
     ("streaming_user_table", users.CURRENT_USERS_SQL),
     ("streaming_processor_store", electronic.PROCESSOR_STORE_TOTALS_SQL),
+    ("streaming_exact_final_totals", electronic.HOURLY_FINAL_TOTALS_SQL),
+    ("streaming_exact_order_time_totals", electronic.HOURLY_FINAL_TOTALS_BY_ORDER_TIME_SQL),
 ]
 
 
