@@ -37,8 +37,8 @@ CLASSES = ((re.compile(r"[0-9a-f]+|[0-9A-F]+"), 2.9), (re.compile(r"[A-Za-z0-9]+
 ALLOWED = (
     re.compile(r"[0-9_=+/-]+"),                                # numbers, dates, rules
     re.compile(r"[A-Za-z]?[a-z]*|[A-Z]+"),                     # a word in one case
-    re.compile(r"[/_=+-]*(?:(?:[A-Za-z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[/_=+-]+|$))+"),  # paths and joined words
-    re.compile(r"(?:[A-Z]?[a-z]+){1,6}[0-9]{0,4}"),            # identifiers in camel case
+    re.compile(r"[/_=+-]*(?:(?:[A-Za-z][a-z]*+|[A-Z]++|[0-9]{1,4})(?:[/_=+-]++|$))++"),  # paths and joined words
+    re.compile(r"[a-z]*+(?:[A-Z][a-z]++)*+[0-9]{0,4}"),        # identifiers in camel case
     re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
 )
 

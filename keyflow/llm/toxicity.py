@@ -90,7 +90,7 @@ class BlockMaxIndex:
         self.at = [np.array([k for k, _ in p], dtype=np.int32) for p in postings]
         self.weight = [np.array([w for _, w in p]) for p in postings]
         edges = np.arange(n_blocks + 1) * block
-        self.offset = np.array([np.searchsorted(a, edges) for a in self.at], dtype=np.int32).reshape(n_terms, -1)
+        self.offset = np.array([np.searchsorted(a, edges) for a in self.at], dtype=np.int32).reshape(n_terms, n_blocks + 1)
         self.most = np.zeros((n_terms, n_blocks))
         for t, (a, w) in enumerate(zip(self.at, self.weight, strict=True)):
             np.maximum.at(self.most[t], a // block, w)
