@@ -23,7 +23,8 @@ _JOB_NAMES = {
     order_text: ["order_separation", "order_text_classify", "latest_order_numbers", "latest_order_changelog",
                  "order_table_materialize"],
     users: ["current_users", "user_changelog", "user_versions", "users_as_of", "user_key_mismatches",
-            "user_spend_totals", "user_order_activity", "user_table_materialize", "user_churn_daily"],
+            "user_spend_totals", "user_order_activity", "user_table_materialize", "user_churn_daily",
+            "user_order_sessions"],
     combined: ["order_interval_pairs", "appliance_user_asof", "combined_orders", "combined_order_miss_rate"],
     operations: ["log_quality_report", "resume_positions", "product_totals_upsert"],
     codecs: ["log_sink_roundtrip", "totals_log_codec", "wire_order_export", "wire_order_ingest"],

@@ -76,6 +76,8 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise AvroDecodeError("varint too long")
+    if acc >> 64:
+        raise AvroDecodeError("number beyond 64 bits")
     return (acc >> 1) ^ -(acc & 1), pos
 
 

@@ -112,16 +112,6 @@ LATEST_STATE = T.StructType([
 ])
 
 
-def apply_latest(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of records into a latest-record-per-key state (tombstones kept).
-
-    Keeping tombstones makes the merge a maximum by offset, so the state does
-    not depend on how the log was cut into batches.
-    """
-    cols = ["key", "value", "partition", "offset", "ts"]
-    return tables.latest_per_key(state.select(*cols).unionByName(batch.select(*cols)), columns=cols)
-
-
 def latest_store(spark: SparkSession, path: str, schema: T.StructType = LATEST_STATE,
                  compact_every: int = 16) -> MergeTable:
     """A latest-record-per-key table stored as per-batch deltas (tombstones kept)."""
@@ -129,38 +119,41 @@ def latest_store(spark: SparkSession, path: str, schema: T.StructType = LATEST_S
     return MergeTable(spark, path, schema, lambda df: tables.latest_per_key(df, columns=cols), compact_every)
 
 
-def materialize_latest(spark: SparkSession, records: DataFrame, table: MergeTable,
-                       batch_of: F.Column, batches: int) -> DataFrame:
-    """Fold batches ``0..batches-1`` of the records into a versioned latest-value table.
+def materialize_latest(records: DataFrame, table: MergeTable, batches: int) -> DataFrame:
+    """Fold the records that the table has not taken in yet into new versions of it.
 
-    Version ``b`` is the table after batch ``b``; each batch writes only its
-    own keys' latest records.  A restart resumes after the newest committed
-    version, so no batch is applied twice.
+    The newest record of a log partition is also the newest of its key, so the
+    table itself tells how far each partition has been read.  What lies beyond
+    is cut into ``batches`` offset ranges, each written as one version with its
+    own keys' latest records only.  A run that stops in between, or that meets
+    a longer log, goes on from there; taking a record in twice changes nothing.
     """
-    done = table.latest_version()
-    start = 0 if done is None else done + 1
-    cols = table.schema.fieldNames()
-    tagged = records.where(F.col("key").isNotNull()).withColumn("_batch", batch_of)
-    for b in range(start, batches):
-        table.commit(tables.latest_per_key(tagged.where(F.col("_batch") == b).select(*cols), columns=cols), b)
+    keyed = records.where(F.col("key").isNotNull())
+    read_to = table.read().groupBy("partition").agg(F.max("offset").alias("_read_to"))
+    fresh = keyed.join(read_to, "partition", "left").where("_read_to IS NULL OR offset > _read_to")
+    ends = fresh.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
+    if ends["lo"] is not None:
+        done = table.latest_version()
+        first = 0 if done is None else done + 1
+        width = (ends["hi"] - ends["lo"]) // batches + 1
+        cols = table.schema.fieldNames()
+        for b in range(batches):
+            lo = ends["lo"] + b * width
+            part = fresh.where((F.col("offset") >= lo) & (F.col("offset") < lo + width))
+            table.commit(tables.latest_per_key(part.select(*cols), columns=cols), first + b)
     return table.read()
 
 
-def offset_batches(log: Log, batches: int) -> F.Column:
-    """Cut a log into ``batches`` contiguous offset ranges, numbered in log order."""
-    stats = log.raw.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    lo, hi = int(stats["lo"] or 0), int(stats["hi"] or 0)
-    width = max(1, (hi - lo) // batches + 1)
-    return F.floor((F.col("offset") - F.lit(lo)) / F.lit(width)).cast("int")
-
-
 def order_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
                             path: str | None = None) -> DataFrame:
-    """The latest raw order text per key, kept as a versioned table built batch by batch."""
+    """The latest raw order text per key, kept as a versioned table built batch by batch.
+
+    A later run with the same ``path`` takes in what the log has gained since.
+    """
     log = Log(spark, data_dir, TOPIC)
     table = latest_store(spark, path or new_work_dir(spark, "order_table"))
     rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
-    state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
+    state = materialize_latest(rows, table, batches)
     return state.where(F.col("value").isNotNull()).select("key", "value", "partition", "offset", "ts")
 
 

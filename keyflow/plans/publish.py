@@ -95,7 +95,7 @@ def publish_wire_export(spark: SparkSession, data_dir: str, out: str, batch_id:
 
 def publish_store_totals(spark: SparkSession, data_dir: str, table: str, version: int = 0) -> DataFrame:
     """Keep the per-partition product store (total, count, last offset and ts) as a versioned table;
-    a later run continues from the newest version."""
+    each run writes the store over the whole log as the given version."""
     store = electronic.processor_store_totals(spark, data_dir)
     t = VersionedTable(spark, table, store.schema)
     t.commit(store, version)

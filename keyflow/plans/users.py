@@ -168,7 +168,7 @@ FROM u GROUP BY user_id
 def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
                            path: str | None = None) -> DataFrame:
     """The current user table kept as a versioned table, built batch by batch and resumable."""
-    from keyflow.plans.order_text import latest_store, materialize_latest, offset_batches
+    from keyflow.plans.order_text import latest_store, materialize_latest
     from pyspark.sql import types as T
 
     log = Log(spark, data_dir, TOPIC)
@@ -178,7 +178,7 @@ def user_table_materialize(spark: SparkSession, data_dir: str, batches: int = 4,
         T.StructField("ts", T.TimestampType())])
     table = latest_store(spark, path or new_work_dir(spark, "user_table"), state_schema)
     rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
-    state = materialize_latest(spark, rows, table, offset_batches(log, batches), batches)
+    state = materialize_latest(rows, table, batches)
     return state.where(F.col("value").isNotNull()).select("key", *_user_fields(), "ts", "offset")
 
 
@@ -224,3 +224,35 @@ d AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day,
       FROM c GROUP BY 1)
 SELECT * FROM d WHERE created + changed + deleted + recreated > 0
 """
+
+
+SESSION_GAP_SECONDS = 1800
+
+
+def user_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's shopping sessions over both order logs, parted by more than 30 minutes without an order.
+
+    The user is the one in the payload.  Producer retries count again, replayed positions once.
+    """
+    electronic = Log(spark, data_dir, "electronic_order_log").rows("ts", "value", where=F.col("value").isNotNull())
+    appliance = Log(spark, data_dir, "appliance_order_log").rows("ts", "value", where=F.col("value").isNotNull())
+    orders = electronic.select("value.user_id", "ts", F.col("value.price").alias("price"), F.lit(1).alias("electronic")).unionByName(
+        appliance.select("value.user_id", "ts", F.lit(0.0).alias("price"), F.lit(0).alias("electronic")))
+    # An order at exactly the gap still belongs to the session, which ends one microsecond later.
+    session = F.session_window("ts", f"{SESSION_GAP_SECONDS} seconds 1 microsecond")
+    return orders.groupBy("user_id", session.alias("session")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
+        F.sum("electronic").cast("bigint").alias("electronic_orders"),
+        F.sum(1 - F.col("electronic")).cast("bigint").alias("appliance_orders"),
+        F.sum("price").alias("electronic_spend")).drop("session")
+
+
+USER_ORDER_SESSIONS_SQL = f"""
+WITH o AS (SELECT value.user_id AS user_id, ts, value.price AS price, 1 AS e FROM ({distinct_sql("electronic_order_log", "value IS NOT NULL")})
+           UNION ALL SELECT value.user_id, ts, 0.0, 0 FROM ({distinct_sql("appliance_order_log", "value IS NOT NULL")})),
+g AS (SELECT *, CASE WHEN ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL {SESSION_GAP_SECONDS} SECOND THEN 1 ELSE 0 END AS fresh FROM o),
+s AS (SELECT *, sum(fresh) OVER (PARTITION BY user_id ORDER BY ts) AS n FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, CAST(sum(e) AS BIGINT) AS electronic_orders,
+       CAST(sum(1 - e) AS BIGINT) AS appliance_orders, sum(price) AS electronic_spend
+FROM s GROUP BY user_id, n
+"""

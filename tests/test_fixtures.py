@@ -76,16 +76,16 @@ def test_keyed_totals(spark):
 def test_small_keyed_total(spark):
     d = write_logs(spark, electronic_order_log=log_rows(
         [("one", (str(i + 1), "one", u, p, 5), at(0)) for i, (u, p) in
-         enumerate([("vandeley", 5.0), ("penny-packer", 15.0), ("romanov", 25.0)])]))
+         enumerate([("lindqvist", 5.0), ("tolven", 15.0), ("sorel", 25.0)])]))
     running = electronic.product_running_totals(spark, d).orderBy("offset").collect()
     assert [r["running_total"] for r in running] == [5.0, 20.0, 45.0]
 
 
-WINDOW_ROWS = [(0, "HDTV-2333", "10261998", 2000.00), (15, "HDTV-2333", "1033737373", 1999.23),
-               (30, "HDTV-2333", "1026333", 4500.00), (45, "HDTV-2333", "1038884844", 1333.98),
-               (63, "HDTV-2333", "1038884844", 1333.98), (63, "SUPER-WIDE-TV-2333", "1038884844", 5333.98),
-               (108, "SUPER-WIDE-TV-2333", "1038884844", 4333.98),
-               (130, "SUPER-WIDE-TV-2333", "1038884844", 4333.98)]
+WINDOW_ROWS = [(0, "HDTV-2333", "u-1001", 2000.00), (15, "HDTV-2333", "u-1003", 1999.23),
+               (30, "HDTV-2333", "u-1004", 4500.00), (45, "HDTV-2333", "u-1005", 1333.98),
+               (63, "HDTV-2333", "u-1005", 1333.98), (63, "SUPER-WIDE-TV-2333", "u-1005", 5333.98),
+               (108, "SUPER-WIDE-TV-2333", "u-1005", 4333.98),
+               (130, "SUPER-WIDE-TV-2333", "u-1005", 4333.98)]
 
 
 def _window_log(rows, record_minute=None):
@@ -162,21 +162,21 @@ def _user(name, address, uid):
 
 def test_combined_orders_join_and_enrich(spark):
     # Made-up users, addresses and orders for the test.
-    user_rows = log_rows([("10261998", _user("Elizabeth Jones", "5405 6th Avenue", "10261998"), at(0)),
-                          ("10261999", _user("Art Vandelay", "407 64th Street", "10261999"), at(0))])
+    user_rows = log_rows([("u-1001", _user("Mira Tolven", "12 Harbour Row", "u-1001"), at(0)),
+                          ("u-1002", _user("Oskar Lindqvist", "9 Mill Lane", "u-1002"), at(0))])
     electronic_rows = log_rows([
-        ("television-2333", ("remodel-1", "television-2333", "10261998", 0.0, epoch_ms(at(0, 1))), at(0, 1)),
-        ("laptop-5333", ("remodel-2", "laptop-5333", "10261999", 0.0, epoch_ms(at(0, 1))), at(0, 1))])
+        ("television-2333", ("kitchen-1", "television-2333", "u-1001", 0.0, epoch_ms(at(0, 1))), at(0, 1)),
+        ("laptop-5333", ("kitchen-2", "laptop-5333", "u-1002", 0.0, epoch_ms(at(0, 1))), at(0, 1))])
     appliance_rows = log_rows([
-        ("10261998", ("remodel-1", "dishwasher-1333", "10261998", epoch_ms(at(0, 2))), at(0, 2)),
-        ("10261999", ("remodel-2", "stove-2333", "10261999", epoch_ms(at(0, 2))), at(0, 2))])
+        ("u-1001", ("kitchen-1", "dishwasher-1333", "u-1001", epoch_ms(at(0, 2))), at(0, 2)),
+        ("u-1002", ("kitchen-2", "stove-2333", "u-1002", epoch_ms(at(0, 2))), at(0, 2))])
     d = write_logs(spark, user_log=user_rows, electronic_order_log=electronic_rows,
                    appliance_order_log=appliance_rows)
     out = combined.combined_orders(spark, d, clock_ms=123).collect()
     got = sorted((r["key"], r["electronic_order_id"], r["appliance_order_id"], r["appliance_id"],
                   r["user_name"], r["time"]) for r in out)
-    assert got == [("10261998", "remodel-1", "remodel-1", "dishwasher-1333", "Elizabeth Jones", 123),
-                   ("10261999", "remodel-2", "remodel-2", "stove-2333", "Art Vandelay", 123)]
+    assert got == [("u-1001", "kitchen-1", "kitchen-1", "dishwasher-1333", "Mira Tolven", 123),
+                   ("u-1002", "kitchen-2", "kitchen-2", "stove-2333", "Oskar Lindqvist", 123)]
 
 
 def test_interval_join_bounds_are_inclusive(spark):
