@@ -43,7 +43,8 @@ def with_stream_clock(df: DataFrame, event_time: str, clock_by: tuple[str, ...]
                                     chunking, rows_per_chunk)
 
 
-def _plus(ts: Column, seconds: float) -> Column:
+def plus(ts: Column, seconds: float) -> Column:
+    """``seconds`` after ``ts``."""
     return ts + F.expr(f"INTERVAL {int(round(seconds * 1_000_000))} MICROSECONDS")
 
 
@@ -54,7 +55,7 @@ def with_lateness(df: DataFrame, event_time: str, size_seconds: float = HOUR,
     """Add window bounds, the stream clock and ``late`` (window end + grace <= clock)."""
     w = with_windows(df, event_time, size_seconds)
     w = with_stream_clock(w, event_time, clock_by, order, "clock", chunking, rows_per_chunk)
-    late = F.col("clock").isNotNull() & (_plus(F.col("window_end"), grace_seconds) <= F.col("clock"))
+    late = F.col("clock").isNotNull() & (plus(F.col("window_end"), grace_seconds) <= F.col("clock"))
     return w.withColumn("late", late)
 
 
@@ -65,15 +66,15 @@ def final_window_totals(df: DataFrame, event_time: str, price: Column, key: str
                         rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Final totals per key and window: late records dropped, open windows withheld.
 
-    The final clock per group is a one-row-per-log-partition table, broadcast
+    The final clock per group is a table of one row per log partition, joined
     to the records; the totals are a partial-then-final hash aggregate.
     """
     marked = with_lateness(df.withColumn("_price", price), event_time, size_seconds, grace_seconds,
                            clock_by, order, chunking, rows_per_chunk)
     final_clock = df.groupBy(*clock_by).agg(F.max(event_time).alias("_final_clock"))
     closed = (marked.where(~F.col("late"))
-                    .join(F.broadcast(final_clock), list(clock_by))
-                    .where(F.col("_final_clock") >= _plus(F.col("window_end"), grace_seconds)))
+                    .join(final_clock, list(clock_by))
+                    .where(F.col("_final_clock") >= plus(F.col("window_end"), grace_seconds)))
     return (closed.groupBy(key, "window_start", "window_end")
                   .agg(F.sum("_price").alias("total")))
 

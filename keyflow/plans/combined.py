@@ -10,7 +10,7 @@ combined order, leaving only the key and the record ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import joins, scans, tables
@@ -115,23 +115,67 @@ def enriched_pairs(spark: SparkSession, data_dir: str,
                                chunking=_time_chunking(spark, [*logs, users], rows_per_chunk))
 
 
+POSITIONS = ("appliance_partition", "appliance_offset", "electronic_partition", "electronic_offset")
+VALUE = ("electronic_order_id", "appliance_order_id", "appliance_id", "user_name", "time")
+
+
+def combined_value(user_name: Column, clock_ms: int | None = None) -> Column:
+    """The combined order of a pair; ``time`` is the processing clock unless ``clock_ms`` fixes it."""
+    clock = F.unix_millis(F.current_timestamp()) if clock_ms is None else F.lit(clock_ms).cast("bigint")
+    return F.struct(*VALUE[:3], user_name.alias("user_name"), clock.alias("time"))
+
+
 def combined_orders(spark: SparkSession, data_dir: str, clock_ms: int | None = None,
-                    rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                    rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
     """Combined orders keyed by user; the value is null when no user is known at the pair's time.
 
-    ``time`` is the processing clock in epoch milliseconds; pass ``clock_ms``
-    to fix it (for reproducible output).
+    They are appended to the output log folder ``path`` (a new one by default), null
+    values included, and read back from it.  A record carries the positions of both
+    its orders, which together identify it.  ``time`` is the processing clock in
+    epoch milliseconds; pass ``clock_ms`` to fix it (for reproducible output).
     """
+    path = path or new_work_dir(spark, "combined_orders")
     e = enriched_pairs(spark, data_dir, rows_per_chunk)
-    found = F.col("_user.value").isNotNull()
-    clock = F.lit(clock_ms).cast("bigint") if clock_ms is not None else F.unix_millis(F.current_timestamp())
-    return e.select("key", "appliance_partition", "appliance_offset", "electronic_partition",
-                    "electronic_offset", "pair_ts",
-                    F.when(found, F.col("electronic_order_id")).alias("electronic_order_id"),
-                    F.when(found, F.col("appliance_order_id")).alias("appliance_order_id"),
-                    F.when(found, F.col("appliance_id")).alias("appliance_id"),
-                    F.when(found, F.col("_user.value.name")).alias("user_name"),
-                    F.when(found, clock).alias("time"))
+    value = F.when(F.col("_user.value").isNotNull(), combined_value(F.col("_user.value.name"), clock_ms))
+    sinks.append_log(e.select("key", *POSITIONS, "pair_ts", value.alias("value")), path, batch_id=0)
+    return sinks.read_output_log(spark, path).select("key", *POSITIONS, "pair_ts", *[f"value.{c}" for c in VALUE])
+
+
+def combined_order_backfill(spark: SparkSession, data_dir: str, rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK,
+                            path: str | None = None, batch_id: int = 1) -> DataFrame:
+    """Combined orders that had no known user at the pair's time, re-issued with the user's first later state.
+
+    ``known_ts`` is when that state began.  The re-issued orders are appended to the
+    output log folder ``path`` as batch ``batch_id``; pass the folder of
+    ``combined_orders`` to complete its log.
+    """
+    pairs, logs = interval_pairs(spark, data_dir)
+    users = Log(spark, data_dir, "user_log")
+    versions = users.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    chunking = _time_chunking(spark, [*logs, users], rows_per_chunk)
+    looked = tables.as_of_lookup(pairs, versions, "key", "pair_ts", out="_user", chunking=chunking)
+    lost = looked.where(F.col("_user.value").isNull()).drop("_user")
+    # Seen with time running backwards, the first later state is the last one before the pair.
+    states = versions.groupBy("key", "ts").agg(F.max_by(F.struct("offset", "value"), F.struct("offset", "partition")).alias("_s"))
+    states = states.where(F.col("_s.value").isNotNull()).select("key", (-F.unix_micros("ts")).alias("_back"), "_s.*")
+    later = tables.as_of_lookup(lost.withColumn("_after", -F.unix_micros("pair_ts") - 1), states, "key", "_after", version_ts="_back",
+                                out="_user", chunking=scans.Chunking(-chunking.lo, chunking.width))
+    issued = later.where(F.col("_user").isNotNull()).select(
+        "key", *POSITIONS, "pair_ts", F.timestamp_micros(-F.col("_user.ts")).alias("known_ts"),
+        combined_value(F.col("_user.value.name")).alias("value"))
+    path = path or new_work_dir(spark, "combined_orders")
+    sinks.append_log(issued, path, batch_id)
+    return sinks.read_output_log(spark, path, batch_id=batch_id).select("key", *POSITIONS, "pair_ts", "known_ts", *[f"value.{c}" for c in VALUE])
+
+
+# Without the processing-clock column, which no statement can predict.
+COMBINED_ORDER_BACKFILL_WITHOUT_TIME_SQL = f"""
+WITH p AS (SELECT p.* FROM ({_PAIRS_SQL}) p ASOF LEFT JOIN ({_USER_VERSIONS_SQL}) u ON p."key" = u."key" AND p.pair_ts >= u.ts
+           WHERE u.value IS NULL)
+SELECT p."key", appliance_partition, appliance_offset, electronic_partition, electronic_offset, pair_ts, u.ts AS known_ts,
+       electronic_order_id, appliance_order_id, appliance_id, struct_extract(u.value, 'name') AS user_name
+FROM p ASOF JOIN (SELECT * FROM ({_USER_VERSIONS_SQL}) WHERE value IS NOT NULL) u ON p."key" = u."key" AND p.pair_ts < u.ts
+"""
 
 
 # The combined orders without the processing-clock column, which no statement can predict.
@@ -162,20 +206,3 @@ SELECT CAST(timezone('UTC', p.pair_ts) AS DATE) AS day, count(*) AS pairs,
 FROM ({_PAIRS_SQL}) p ASOF LEFT JOIN ({_USER_VERSIONS_SQL}) u ON p."key" = u."key" AND p.pair_ts >= u.ts
 GROUP BY 1
 """
-
-
-def publish_combined_orders(combined: DataFrame, path: str, batch_id: int = 0) -> None:
-    """Write combined orders keyed by user, null values included, to an output log folder."""
-    value = F.when(F.col("user_name").isNotNull(), F.struct(
-        "electronic_order_id", "appliance_order_id", "appliance_id", "user_name", "time"))
-    records = combined.select(F.col("appliance_partition").alias("partition"),
-                              F.col("appliance_offset").alias("offset"), F.col("pair_ts").alias("ts"),
-                              "key", value.alias("value"))
-    sinks.append_log(records, path, batch_id)
-
-
-def combined_orders_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> str:
-    """Compute combined orders and append them to an output log folder; returns the folder."""
-    path = out_path or new_work_dir(spark, "combined_orders")
-    publish_combined_orders(combined_orders(spark, data_dir), path)
-    return path

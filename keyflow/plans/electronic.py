@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keyflow.operators import aggregates, quality, scans, snapshots, windows
 from keyflow.plans.common import DEFAULT_AS_OF, Log, as_of_column, distinct_sql, sql_ts
+from keyflow.sources.logs import read_table
 
 TOPIC = "electronic_order_log"
 
@@ -292,6 +293,69 @@ FROM ({_LATE_SQL}) GROUP BY "partition", ws
 """
 
 
+def _batch_of(rows: DataFrame, batches: DataFrame, chunking: scans.Chunking) -> DataFrame:
+    """Add ``_batch``: the first micro-batch that reaches beyond the record's offset; null if none does.
+
+    Batch ends and records are scanned together from the highest offset down, so
+    the smallest batch seen so far is the answer.  A record comes before an end at
+    its own offset, which does not reach beyond it.
+    """
+    ends = batches.select("partition", (-F.col("end_offset")).alias("_down"), F.lit(1).alias("_end"),
+                          (-F.col("batch_id")).alias("_minus"))
+    both = rows.withColumn("_down", -F.col("offset")).withColumn("_end", F.lit(0)).unionByName(ends, allowMissingColumns=True)
+    seen = scans.running_max_before(both, ["partition"], ["_down", "_end"], "_minus", "_least",
+                                    scans.Chunking(-chunking.lo, chunking.width))
+    return seen.where(F.col("_end") == 0).withColumn("_batch", -F.col("_least")).drop("_down", "_end", "_minus", "_least")
+
+
+def window_drop_comparison(spark: SparkSession, data_dir: str,
+                           rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Per hourly window: totals by per-record lateness, by a watermark that moves per micro-batch, and what only the latter loses.
+
+    The watermark follows the greatest record time of all earlier micro-batches, as
+    ``stream_batches`` lists them; records beyond the last one form a batch of their own.
+    """
+    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
+    batches = read_table(spark, data_dir, "stream_batches")
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    marked = windows.with_lateness(rows, "ts", WINDOW_SECONDS, GRACE_SECONDS, chunking=log.chunking)
+    dealt = _batch_of(marked, batches, log.chunking).withColumn("_batch", F.coalesce("_batch", F.lit(1 << 62)))
+    newest = dealt.groupBy("_batch").agg(F.max("ts").alias("_newest")).withColumn("_all", F.lit(0))
+    clocks = scans.running_max_before(newest, ["_all"], ["_batch"], "_newest", "_watermark",
+                                      scans.chunking_for(batches, "batch_id", rows_per_chunk))
+    judged = dealt.join(clocks.select("_batch", "_watermark"), "_batch").withColumn("_dropped", F.coalesce(
+        windows.plus(F.col("window_end"), GRACE_SECONDS) <= F.col("_watermark"), F.lit(False)))
+
+    def count_and_total(these, count: str, total: str) -> list:
+        return [F.count_if(these).alias(count), F.coalesce(F.sum(F.when(these, F.col("price"))), F.lit(0.0)).alias(total)]
+
+    late, dropped = F.col("late"), F.col("_dropped")
+    return judged.groupBy("window_start").agg(
+        *count_and_total(~late, "record_orders", "record_total"),
+        *count_and_total(~dropped, "watermark_orders", "watermark_total"),
+        *count_and_total(dropped & ~late, "lost_orders", "lost_price"))
+
+
+WINDOW_DROP_COMPARISON_SQL = f"""
+WITH r AS (SELECT *, epoch_us(ts) - (epoch_us(ts) % 3600000000) AS ws,
+                  max(epoch_us(ts)) OVER (PARTITION BY "partition" ORDER BY "offset"
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+           FROM ({_KEYED})),
+b AS (SELECT r."partition", r."offset", coalesce(min(b.batch_id), 1000000000) AS batch
+      FROM r LEFT JOIN stream_batches b ON b."partition" = r."partition" AND b.end_offset > r."offset" GROUP BY 1, 2),
+n AS (SELECT batch, max(epoch_us(ts)) AS newest FROM r JOIN b USING ("partition", "offset") GROUP BY batch),
+w AS (SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM n),
+j AS (SELECT ws, struct_extract(value, 'price') AS price, coalesce(ws + 3900000000 <= clock, FALSE) AS late,
+             coalesce(ws + 3900000000 <= mark, FALSE) AS dropped
+      FROM r JOIN b USING ("partition", "offset") JOIN w USING (batch))
+SELECT {sql_ts('ws')} AS window_start,
+       count(*) FILTER (NOT late) AS record_orders, coalesce(sum(price) FILTER (NOT late), 0.0) AS record_total,
+       count(*) FILTER (NOT dropped) AS watermark_orders, coalesce(sum(price) FILTER (NOT dropped), 0.0) AS watermark_total,
+       count(*) FILTER (dropped AND NOT late) AS lost_orders, coalesce(sum(price) FILTER (dropped AND NOT late), 0.0) AS lost_price
+FROM j GROUP BY ws
+"""
+
+
 def order_time_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time from the payload's order time; records without a usable time are dropped."""
     rows = Log(spark, data_dir, TOPIC).rows(

@@ -7,7 +7,7 @@ ids and may be null; the table jobs ignore null keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,23 @@ def _suffix():
     return orders.order_suffix(F.col("value"))
 
 
-def order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose text is the order prefix and a number above the cut-off; the number as text."""
-    kept = Log(spark, data_dir, TOPIC).rows("ts", "key", _suffix().alias("order_number"),
-                                            where=orders.passes_order_test(F.col("value")))
+def _stops() -> Column:
+    """Whether strict separation cannot process a record: no value, or no valid number after the prefix."""
+    return orders.order_status(F.col("value")).isin(orders.NULL_VALUE, orders.INVALID_NUMBER)
+
+
+def order_separation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Records whose text is the order prefix and a number above the cut-off; the number as text.
+
+    With ``strict``, a null value or an invalid number fails the job with an error
+    that names the record's position; otherwise such records are left out.
+    """
+    passes = orders.passes_order_test(F.col("value"))
+    if strict:
+        where = F.concat(F.lit("cannot process the order text at partition "), F.col("partition").cast("string"),
+                         F.lit(", offset "), F.col("offset").cast("string"))
+        passes = F.when(_stops(), F.raise_error(where).cast("boolean")).otherwise(passes)
+    kept = Log(spark, data_dir, TOPIC).rows("ts", "key", _suffix().alias("order_number"), where=passes)
     return kept.select("partition", "offset", "ts", "key", "order_number")
 
 
@@ -47,6 +60,29 @@ SELECT "partition", "offset", ts, "key", suffix AS order_number FROM ({_CLASSIFI
 """
 
 
+def order_separation_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where strict separation stops in each log partition, what passed before and how much waits behind."""
+    log = Log(spark, data_dir, TOPIC)
+    at = F.struct("offset", "ts", "key", "value", orders.order_status(F.col("value")).alias("reason"))
+    stops = log.raw.where(_stops()).groupBy("partition").agg(F.min_by(at, "offset").alias("_stop"))
+    rows = log.rows(orders.passes_order_test(F.col("value")).alias("_passes"))
+    behind = F.col("offset") >= F.col("_stop.offset")
+    counts = rows.join(stops.select("partition", "_stop"), "partition").groupBy("partition").agg(
+        F.count_if(~behind & F.col("_passes")).alias("passed"), F.count_if(behind).alias("waiting"))
+    return stops.join(counts, "partition").select("partition", "_stop.*", "passed", "waiting")
+
+
+ORDER_SEPARATION_STRICT_SQL = f"""
+WITH c AS ({_CLASSIFIED_SQL}),
+s AS (SELECT *, row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS rn
+      FROM c WHERE status IN ('null_value', 'invalid_number'))
+SELECT s."partition", s."offset", s.ts, s."key", s.value, s.status AS reason,
+       (SELECT count(*) FROM c WHERE c."partition" = s."partition" AND c."offset" < s."offset" AND c.status = 'passed') AS passed,
+       (SELECT count(*) FROM c WHERE c."partition" = s."partition" AND c."offset" >= s."offset") AS waiting
+FROM s WHERE rn = 1
+"""
+
+
 def order_text_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its order-test status, suffix and parsed number."""
     r = Log(spark, data_dir, TOPIC).rows("key", "value")

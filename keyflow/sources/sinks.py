@@ -91,10 +91,12 @@ def append_log(df: DataFrame, path: str, batch_id: int) -> None:
     log.commit(batch_id, "batch", attempt)
 
 
-def read_output_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All records of an output log folder: the newest committed attempt of each batch."""
+def read_output_log(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                    batch_id: int | None = None) -> DataFrame:
+    """All records of an output log folder, or of one batch: the newest committed attempt of each batch."""
     log = _CommitLog(spark, path)
-    paths = [f"{log.path}/batch={b}/attempt={log.attempt(b, 'batch')}" for b in log.units("batch")]
+    paths = [f"{log.path}/batch={b}/attempt={log.attempt(b, 'batch')}" for b in log.units("batch")
+             if batch_id in (None, b)]
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed batches in {path}")
@@ -124,6 +126,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={int(version)}/attempt={attempt}")
 
+    def before(self, version: int) -> DataFrame:
+        """The table as the versions below ``version`` left it; empty if there are none."""
+        last = self.latest_version(before=version)
+        return self.spark.createDataFrame([], self.schema) if last is None else self.read(last)
+
     def commit(self, df: DataFrame, version: int) -> None:
         """Write a complete snapshot as ``version``; a repeated commit supersedes the earlier one."""
         attempt = self._log.new_attempt()
@@ -158,6 +165,11 @@ class MergeTable:
         """The merged table at ``version`` (newest by default); empty before the first commit."""
         return self._read(version, base_below=None)
 
+    def before(self, version: int) -> DataFrame:
+        """The table as the versions below ``version`` left it; empty if there are none."""
+        last = self.latest_version(before=version)
+        return self.spark.createDataFrame([], self.schema) if last is None else self.read(last)
+
     def _read(self, version: int | None, base_below: int | None) -> DataFrame:
         if version is None:
             version = self.latest_version()

@@ -7,8 +7,8 @@ trigger interval of a continuous run.
 
 Exactly-once output comes from two mechanisms:
 
-* file sinks and stateful operators (de-duplication, aggregation,
-  ``applyInPandasWithState``) keep their progress in the checkpoint;
+* file sinks and stateful operators (de-duplication, aggregation, joins) keep
+  their progress in the checkpoint;
 * ``foreachBatch`` jobs read the state version written by an earlier batch
   and write the state and outputs of the current batch id as new committed
   attempts, so a replayed batch supersedes rather than adds.
@@ -18,17 +18,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyflow.functions import codecs, orders, wire
 from keyflow.operators import aggregates, scans, snapshots, tables, windows
+from keyflow.operators.processor import ProcessorStore, beyond
 from keyflow.plans.codecs import write_ingest_batch
+from keyflow.plans.milestones import SALES_MILESTONES, priced_orders
 from keyflow.plans.operations import TOTALS, upsert_totals
 from keyflow.plans.order_text import LATEST_STATE, latest_store
 from keyflow.sources import sinks
@@ -53,11 +52,6 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def _previous_state(table: MergeTable, batch_id: int) -> DataFrame:
-    """The table as committed by the batches before ``batch_id`` (a replayed batch ignores its own delta)."""
-    return table.read(table.latest_version(before=batch_id))
-
-
 def totals_store(spark: SparkSession, path: str, keys: tuple[str, ...] = ("key",),
                  schema: T.StructType = TOTALS) -> MergeTable:
     """Totals per key stored as per-batch partial sums."""
@@ -71,24 +65,39 @@ def clocks_store(spark: SparkSession, path: str) -> MergeTable:
                       lambda df: df.groupBy("partition").agg(F.max("clock").alias("clock")))
 
 
-def _each_batch(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Run ``fn`` on a cached copy of the micro-batch, which it reads several times."""
+READ_TO = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
+
+
+def _start_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, **trigger) -> StreamingQuery:
+    """Run ``fn`` on every micro-batch, each log position once.
+
+    A partition's offsets only grow, so a record at or below the highest offset of
+    earlier batches is a repeat.  One number per log partition, kept beside the
+    checkpoint, is all that has to be remembered.
+    """
+    read_to = MergeTable(stream.sparkSession, f"{checkpoint}-positions", READ_TO,
+                         lambda df: df.groupBy("partition").agg(F.max("offset").alias("offset")))
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        fresh = beyond(batch.dropDuplicates(POSITION), read_to.before(batch_id)).persist()
         try:
-            fn(batch, batch_id)
+            fn(fresh, batch_id)
+            read_to.commit(fresh.groupBy("partition").agg(F.max("offset").alias("offset")), batch_id)
         finally:
-            batch.unpersist()
-    return run
+            fresh.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(run), checkpoint, **trigger)
 
 
 def order_separation(spark: SparkSession, source: str, out: str, checkpoint: str,
                      **trigger) -> StreamingQuery:
-    """Append kept order numbers to an output log folder (file sink, exactly once)."""
-    s = read_log_stream(spark, source, "order_text_log").dropDuplicates(POSITION)
-    kept = s.where(orders.passes_order_test(F.col("value"))).select(
-        "partition", "offset", "ts", "key", orders.order_suffix(F.col("value")).alias("order_number"))
-    return _start(kept.writeStream.format("parquet").option("path", out), checkpoint, **trigger)
+    """Append kept order numbers to an output log folder."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where(orders.passes_order_test(F.col("value"))).select(
+            "partition", "offset", "ts", "key", orders.order_suffix(F.col("value")).alias("order_number"))
+        sinks.append_log(kept, out, batch_id)
+
+    return _start_batches(read_log_stream(spark, source, "order_text_log"), per_batch, checkpoint, **trigger)
 
 
 def latest_schema(value_type: T.DataType | None = None) -> T.StructType:
@@ -113,7 +122,7 @@ def latest_table(spark: SparkSession, source: str, topic: str, state: str, check
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("key").isNotNull()).select(*cols)
         if passes is not None and changes is not None:
-            prev = _previous_state(table, batch_id)
+            prev = table.before(batch_id)
             seeds = prev.join(rows.select("key").distinct(), "key", "left_semi")
             both = seeds.withColumn("_seed", F.lit(True)).unionByName(rows.withColumn("_seed", F.lit(False)))
             log = tables.filtered_changelog(both, passes()).where(~F.col("_seed"))
@@ -123,7 +132,7 @@ def latest_table(spark: SparkSession, source: str, topic: str, state: str, check
         table.commit(tables.latest_per_key(rows, columns=cols), batch_id)
 
     s = read_log_stream(spark, source, topic)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    return _start_batches(s, per_batch, checkpoint, **trigger)
 
 
 class StopRequested(RuntimeError):
@@ -144,7 +153,7 @@ def product_totals(spark: SparkSession, source: str, state: str, out: str, check
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         totals = aggregates.keyed_total(_keyed(batch)).persist()
-        prev = _previous_state(table, batch_id).join(totals.select("key"), "key", "left_semi")
+        prev = table.before(batch_id).join(totals.select("key"), "key", "left_semi")
         changed = upsert_totals(prev, totals)
         table.commit(totals, batch_id)
         sinks.append_log(changed.select("key", "total",
@@ -155,36 +164,29 @@ def product_totals(spark: SparkSession, source: str, state: str, out: str, check
         if stop_in_batch is not None and batch_id == stop_in_batch:
             raise StopRequested(f"stopped in batch {batch_id}")
 
-    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start_batches(s, per_batch, checkpoint, **trigger)
 
 
-RUNNING_OUT = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("running_total", T.DoubleType())])
-
+def running_totals(spark: SparkSession, source: str, state: str, out: str, checkpoint: str,
+                   **trigger) -> StreamingQuery:
+    """Append each product's new total after every order to an output log.
 
-def _fold_totals(key, chunks, state):
-    """Per key: the running total after each record of the batch, continuing the saved total."""
-    pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["offset", "partition"])
-    start = state.get[0] if state.exists else 0.0
-    running = np.cumsum(np.concatenate([[start], pdf["price"].to_numpy(dtype="float64")]))[1:]
-    state.update((float(running[-1]),))
-    yield pd.DataFrame({"key": pdf["key"].to_numpy(), "partition": pdf["partition"].to_numpy(),
-                        "offset": pdf["offset"].to_numpy(), "ts": pdf["ts"].to_numpy(),
-                        "running_total": running})
+    A batch's running totals are scanned in chunks, so a busy product is spread over
+    tasks, and start from the totals that earlier batches saved.
+    """
+    table = totals_store(spark, state)
 
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        k = _keyed(batch).select("key", "partition", "offset", "ts", F.col("value.price").alias("price"))
+        running = aggregates.running_totals(k, "key", F.col("price"), chunking=scans.chunking_for(k, "offset"))
+        saved = table.before(batch_id).select("key", F.col("total").alias("_saved"))
+        total = F.col("running_total") + F.coalesce("_saved", F.lit(0.0))
+        sinks.append_log(running.join(saved, "key", "left").select(
+            "key", "partition", "offset", "ts", total.alias("running_total")), out, batch_id)
+        table.commit(aggregates.keyed_total(k, price=F.col("price")), batch_id)
 
-def running_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
-                   **trigger) -> StreamingQuery:
-    """Per-record running totals, with each product's total kept as streaming state."""
-    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
-    k = _keyed(s).select("key", "partition", "offset", "ts", F.col("value.price").alias("price"))
-    folded = k.groupBy("key").applyInPandasWithState(
-        _fold_totals, RUNNING_OUT, T.StructType([T.StructField("total", T.DoubleType())]),
-        "append", GroupStateTimeout.NoTimeout)
-    return _start(folded.writeStream.format("parquet").option("path", out), checkpoint, **trigger)
+    return _start_batches(read_log_stream(spark, source, "electronic_order_log"), per_batch, checkpoint, **trigger)
 
 
 SNAPSHOT_TOTALS = T.StructType([T.StructField("partition", T.IntegerType()),
@@ -198,6 +200,8 @@ def product_store(spark: SparkSession, path: str) -> MergeTable:
     return MergeTable(spark, path, SNAPSHOT_TOTALS, lambda df: df.groupBy("partition", "key").agg(
         F.sum("total").alias("total"), F.sum("records").alias("records"),
         F.max("last_offset").alias("last_offset"), F.max("last_ts").alias("last_ts")))
+
+
 CLOCKS = T.StructType([T.StructField("partition", T.IntegerType()),
                        T.StructField("clock", T.TimestampType())])
 
@@ -215,8 +219,7 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
     clocks = clocks_store(spark, f"{state}/clocks")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        version = clocks.latest_version(before=batch_id)
-        seed_totals, seed_clocks = totals.read(version), clocks.read(version)
+        seed_totals, seed_clocks = totals.before(batch_id), clocks.before(batch_id)
         k = _keyed(batch)
         chunking = scans.chunking_for(k, "offset")
         # Each record ticks at most once, so the batch's row count bounds the ticks.
@@ -233,8 +236,8 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
             F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts")), batch_id)
         clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
-    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start_batches(s, per_batch, checkpoint, **trigger)
 
 
 def wire_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -244,8 +247,8 @@ def wire_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
         decoded = batch.withColumn("_d", wire.decode_wire(F.col("value"), writers, reader))
         write_ingest_batch(decoded, out, batch_id)
 
-    s = read_log_stream(spark, source, "order_wire_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    s = read_log_stream(spark, source, "order_wire_log")
+    return _start_batches(s, per_batch, checkpoint, **trigger)
 
 
 def hourly_final_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -253,17 +256,19 @@ def hourly_final_totals(spark: SparkSession, source: str, out: str, checkpoint:
                         **trigger) -> StreamingQuery:
     """Final windowed totals with the engine's watermark, appended once each window closes.
 
-    Spark's watermark is global to the query and moves between micro-batches,
-    so it admits some records the per-partition record-order rule of the
-    batch job calls late.
+    Spark's watermark is global to the query and moves between micro-batches, so
+    which records count as late differs from the per-partition, per-record rule of
+    the batch job.  A record counts as long as its window is open.  Repeats are
+    recognised per window, whose positions are forgotten when it closes.
     """
     s = _keyed(read_log_stream(spark, source, "electronic_order_log"))
     if payload_time:
         s = s.where(F.col("value.time") >= 0).withColumn("event_time", F.timestamp_millis("value.time"))
     else:
         s = s.withColumn("event_time", F.col("ts"))
-    w = s.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(POSITION)
-    agg = w.groupBy("key", F.window("event_time", size)).agg(F.sum("value.price").alias("total"))
+    once = s.withWatermark("event_time", delay).groupBy("key", F.window("event_time", size), *POSITION).agg(
+        F.first("value.price").alias("price"))
+    agg = once.groupBy("key", F.window(F.window_time("window"), size)).agg(F.sum("price").alias("total"))
     final = agg.select("key", F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "total")
     return _start(final.writeStream.outputMode("append").format("parquet").option("path", out),
@@ -281,7 +286,7 @@ def late_records(spark: SparkSession, source: str, state: str, out: str, late_ou
     clocks = clocks_store(spark, state)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seed = _previous_state(clocks, batch_id)
+        seed = clocks.before(batch_id)
         k = _keyed(batch).select("partition", "offset", "key", "ts", F.col("value.price").alias("price"),
                                  F.lit(False).alias("_seed"))
         seeds = seed.select("partition", F.lit(snapshots.SEED_ORDER).cast("long").alias("offset"),
@@ -296,20 +301,29 @@ def late_records(spark: SparkSession, source: str, state: str, out: str, late_ou
                                                              "window_start", "price"), out, batch_id)
         clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
-    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start_batches(s, per_batch, checkpoint, **trigger)
 
 
-def coalesced_updates(spark: SparkSession, source: str, out: str, checkpoint: str,
+def coalesced_updates(spark: SparkSession, source: str, state: str, out: str, checkpoint: str,
                       **trigger) -> StreamingQuery:
-    """Each trigger flushes only the changed products' latest totals (update mode)."""
-    s = _keyed(read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION))
-    totals = s.groupBy("key").agg(F.sum("value.price").alias("total"))
+    """Each trigger flushes only the changed products' latest totals, marked with the flush's number."""
+    table = totals_store(spark, state)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_log(batch.withColumn("flush", F.lit(batch_id).cast("long")), out, batch_id)
+        totals = aggregates.keyed_total(_keyed(batch))
+        changed = upsert_totals(table.before(batch_id).join(totals.select("key"), "key", "left_semi"), totals)
+        sinks.append_log(changed.withColumn("flush", F.lit(batch_id).cast("long")), out, batch_id)
+        table.commit(totals, batch_id)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, **trigger)
+    return _start_batches(read_log_stream(spark, source, "electronic_order_log"), per_batch, checkpoint, **trigger)
+
+
+def product_milestones(spark: SparkSession, source: str, store: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Run the sales milestone processor on every micro-batch; its store drops repeated positions itself."""
+    kept = ProcessorStore(spark, store, SALES_MILESTONES)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start(priced_orders(s).writeStream.foreachBatch(kept.advance), checkpoint, **trigger)
 
 
 def tapped_orders(spark: SparkSession, source: str, out: str, checkpoint: str, name: str,
@@ -333,7 +347,7 @@ def user_versions(spark: SparkSession, source: str, out: str, checkpoint: str,
 
 def combined_orders(spark: SparkSession, appliance_source: str, electronic_source: str,
                     versions: str, out: str, checkpoint: str, within: str = "30 minutes",
-                    delay: str = "1 hour", **trigger) -> StreamingQuery:
+                    delay: str = "23 hours", **trigger) -> StreamingQuery:
     """Pair the two order streams within 30 minutes and enrich each micro-batch of pairs
     as of the pair time from the user versions received so far."""
     a = _keyed(read_log_stream(spark, appliance_source, "appliance_order_log"))
@@ -353,6 +367,7 @@ def combined_orders(spark: SparkSession, appliance_source: str, electronic_sourc
     user_schema = LOG_SCHEMAS["user_log"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the joined streams' state is read once
         known = spark.read.schema(user_schema).parquet(versions)
         looked = tables.as_of_lookup(batch, known, "key", "pair_ts", out="_user")
         found = F.col("_user.value").isNotNull()
@@ -363,8 +378,9 @@ def combined_orders(spark: SparkSession, appliance_source: str, electronic_sourc
         sinks.append_log(looked.select("key", "appliance_partition", "appliance_offset",
                                        "electronic_partition", "electronic_offset", "pair_ts",
                                        value.alias("value")), out, batch_id)
+        batch.unpersist()
 
-    return _start(pairs.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    return _start(pairs.writeStream.foreachBatch(per_batch), checkpoint, **trigger)
 
 
 OPEN_WINDOWS = T.StructType([
@@ -390,8 +406,8 @@ def exact_final_totals(spark: SparkSession, source: str, state: str, out: str, c
     grace = F.expr(f"INTERVAL {int(round(grace_seconds * 1_000_000))} MICROSECONDS")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        seed_clock = _previous_state(clocks, batch_id)
-        still = open_windows.read(open_windows.latest_version(before=batch_id))
+        seed_clock = clocks.before(batch_id)
+        still = open_windows.before(batch_id)
         k = _keyed(batch)
         if payload_time:
             k = k.where(F.col("value.time") >= 0).withColumn("_event", F.timestamp_millis("value.time"))
@@ -411,7 +427,7 @@ def exact_final_totals(spark: SparkSession, source: str, state: str, out: str, c
         batch_clock = rows.groupBy("partition").agg(F.max("ts").alias("clock"))
         clock_now = (seed_clock.unionByName(batch_clock).groupBy("partition")
                                .agg(F.max("clock").alias("_clock")))
-        judged = merged.join(F.broadcast(clock_now), "partition", "left").withColumn(
+        judged = merged.join(clock_now, "partition", "left").withColumn(
             "_closed", F.coalesce(F.col("_clock") >= F.col("window_end") + grace, F.lit(False))).persist()
         try:
             sinks.append_log(judged.where(F.col("_closed")).select(
@@ -421,5 +437,5 @@ def exact_final_totals(spark: SparkSession, source: str, state: str, out: str, c
             judged.unpersist()
         clocks.commit(batch_clock, batch_id)
 
-    s = read_log_stream(spark, source, "electronic_order_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.foreachBatch(_each_batch(per_batch)), checkpoint, **trigger)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start_batches(s, per_batch, checkpoint, **trigger)

@@ -1,59 +1,58 @@
 """The streaming jobs run end to end over a data folder, returning their final output.
 
-Each function replays the log export as an ordered segment folder, runs the
-streaming job over the first part of it, stops, lets the rest of the log
-arrive, and restarts the job from its checkpoint to catch up.  The returned
-DataFrame is the job's output (or final table) after both runs, so it shows
-that stops and restarts change nothing.
+Each function lets the log export arrive segment by segment, in offset order, and
+runs the streaming job after each until it has caught up; every run but the first
+restarts the job from its checkpoint.  The returned DataFrame is the job's output
+(or final table) after the last run, so it shows that stops and restarts change
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions import codecs, orders
 from keyflow.operators import quality
+from keyflow.operators.processor import ProcessorStore
 from keyflow.plans.codecs import WIRE_SUBJECT, newest_schema, registry
+from keyflow.plans.milestones import SALES_MILESTONES
 from keyflow.session import new_work_dir
 from keyflow.sources.logs import read_log
 from keyflow.sources.schemas import LOG_SCHEMAS
 from keyflow.sources.sinks import read_output_log
 from keyflow.streaming import jobs
-from keyflow.streaming.sources import write_segments
-
-SEGMENTS = 8
-FIRST_RUN_SEGMENTS = 3
+from keyflow.streaming.sources import segment_count, segment_ranges, write_segment
 
 
-def _in_two_runs(spark: SparkSession, data_dir: str, topics: list[str], work: str,
-                 start: Callable[[dict[str, str]], object], segments: int = SEGMENTS) -> None:
-    """Replay logs in two parts, running the job to completion after each (a stop and a restart)."""
+def _replay(spark: SparkSession, data_dir: str, topics: list[str], work: str,
+            start: Callable[[dict[str, str]], object], segments: int | None = None) -> None:
+    """Let logs arrive a segment at a time, running the job to completion after each (a stop and a restart)."""
     sources = {t: f"{work}/source/{t}" for t in topics}
     raws = {t: read_log(spark, data_dir, t) for t in topics}
-    for first, last in ((0, FIRST_RUN_SEGMENTS - 1), (FIRST_RUN_SEGMENTS, segments - 1)):
+    segments = segments or max(segment_count(raw) for raw in raws.values())
+    ranges = {t: segment_ranges(raw, segments) for t, raw in raws.items()}
+    for s in range(segments):
         for t in topics:
-            write_segments(raws[t], sources[t], segments, first, last)
+            write_segment(raws[t], sources[t], s, ranges[t][s])
         start(sources).awaitTermination()
 
 
 def streaming_order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order numbers kept by the continuous order separation, read back from its output log."""
     w = new_work_dir(spark, "streaming_order_separation")
-    _in_two_runs(spark, data_dir, ["order_text_log"], w,
+    _replay(spark, data_dir, ["order_text_log"], w,
                  lambda s: jobs.order_separation(spark, s["order_text_log"], f"{w}/out", f"{w}/checkpoint"))
-    schema = "partition int, offset bigint, ts timestamp, key string, order_number string"
-    return spark.read.schema(schema).parquet(f"{w}/out")
+    return read_output_log(spark, f"{w}/out")
 
 
 def streaming_latest_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filtered latest-order table maintained continuously, after the whole log."""
     w = new_work_dir(spark, "streaming_latest_order_numbers")
-    _in_two_runs(spark, data_dir, ["order_text_log"], w,
+    _replay(spark, data_dir, ["order_text_log"], w,
                  lambda s: jobs.latest_table(spark, s["order_text_log"], "order_text_log", f"{w}/state",
                                              f"{w}/checkpoint", changes=f"{w}/changes",
                                              passes=lambda: orders.passes_order_test(F.col("value"))))
@@ -67,7 +66,7 @@ def streaming_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table maintained continuously from the user changelog."""
     w = new_work_dir(spark, "streaming_user_table")
     user_type = LOG_SCHEMAS["user_log"]["value"].dataType
-    _in_two_runs(spark, data_dir, ["user_log"], w,
+    _replay(spark, data_dir, ["user_log"], w,
                  lambda s: jobs.latest_table(spark, s["user_log"], "user_log", f"{w}/state",
                                              f"{w}/checkpoint", value_type=user_type))
     state = jobs.latest_store(spark, f"{w}/state", jobs.latest_schema(user_type)).read()
@@ -77,25 +76,24 @@ def streaming_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _totals(spark: SparkSession, data_dir: str, name: str, stop_in_batch: int | None) -> DataFrame:
     w = new_work_dir(spark, name)
-    stops = {"pending": stop_in_batch}
+    stops: list[int] = []
+    done: list[bool] = []
 
     def start(s):
-        stop = stops["pending"]
         return jobs.product_totals(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out",
-                                   f"{w}/checkpoint", stop_in_batch=stop)
+                                   f"{w}/checkpoint", stop_in_batch=stops.pop() if stops else None)
 
     def resilient(s):
+        stops[:] = [] if stop_in_batch is None or done else [stop_in_batch]
         query = start(s)
-        if stops["pending"] is None:
-            return query
         try:
             query.awaitTermination()
         except StreamingQueryException:
-            pass
-        stops["pending"] = None
-        return start(s)
+            done.append(True)
+            return start(s)
+        return query
 
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w, resilient)
+    _replay(spark, data_dir, ["electronic_order_log"], w, resilient)
     return jobs.totals_store(spark, f"{w}/state").read()
 
 
@@ -109,18 +107,18 @@ def streaming_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _totals(spark, data_dir, "streaming_restart_recovery", stop_in_batch=1)
 
 
-def streaming_running_totals(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
-    """Per-record running totals from streaming state, read back from the output folder."""
+def streaming_running_totals(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
+    """Per-record running totals of the continuous job, read back from its output log."""
     w = new_work_dir(spark, "streaming_running_totals")
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
-                 lambda s: jobs.running_totals(spark, s["electronic_order_log"], f"{w}/out", f"{w}/checkpoint"),
+    _replay(spark, data_dir, ["electronic_order_log"], w,
+                 lambda s: jobs.running_totals(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out", f"{w}/checkpoint"),
                  segments)
-    return spark.read.schema(jobs.RUNNING_OUT).parquet(f"{w}/out")
+    return read_output_log(spark, f"{w}/out")
 
 
 def _windows(spark: SparkSession, data_dir: str, name: str, payload_time: bool) -> DataFrame:
     w = new_work_dir(spark, name)
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
+    _replay(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.hourly_final_totals(spark, s["electronic_order_log"], f"{w}/out",
                                                     f"{w}/checkpoint", payload_time=payload_time))
     schema = "key string, window_start timestamp, window_end timestamp, total double"
@@ -137,15 +135,15 @@ def streaming_order_time_windows(spark: SparkSession, data_dir: str) -> DataFram
     return _windows(spark, data_dir, "streaming_order_time_windows", payload_time=True)
 
 
-def _snapshot_run(spark: SparkSession, data_dir: str, name: str, segments: int = SEGMENTS) -> str:
+def _snapshot_run(spark: SparkSession, data_dir: str, name: str, segments: int | None = None) -> str:
     w = new_work_dir(spark, name)
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
+    _replay(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.periodic_snapshots(spark, s["electronic_order_log"], f"{w}/state",
                                                    f"{w}/out", f"{w}/checkpoint"), segments)
     return w
 
 
-def streaming_periodic_snapshots(spark: SparkSession, data_dir: str, segments: int = SEGMENTS) -> DataFrame:
+def streaming_periodic_snapshots(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
     """Snapshot rows of the continuous periodic report, read back from its output log."""
     w = _snapshot_run(spark, data_dir, "streaming_periodic_snapshots", segments)
     return read_output_log(spark, f"{w}/out").select("partition", "tick_ts", "key", "total")
@@ -163,7 +161,7 @@ def streaming_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = registry(spark, data_dir)
     writers = {int(r["schema_id"]): r["schema_text"] for r in rows}
     _, reader = newest_schema(rows, WIRE_SUBJECT)
-    _in_two_runs(spark, data_dir, ["order_wire_log"], w,
+    _replay(spark, data_dir, ["order_wire_log"], w,
                  lambda s: jobs.wire_ingest(spark, s["order_wire_log"], f"{w}/out", f"{w}/checkpoint",
                                             writers, reader))
     fields = ("order_id", "electronic_id", "user_id", "price", "time")
@@ -181,15 +179,15 @@ def streaming_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals flushed per trigger: each changed product's latest total, once per micro-batch."""
     w = new_work_dir(spark, "streaming_coalesced_updates")
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
-                 lambda s: jobs.coalesced_updates(spark, s["electronic_order_log"], f"{w}/out", f"{w}/checkpoint"))
+    _replay(spark, data_dir, ["electronic_order_log"], w,
+                 lambda s: jobs.coalesced_updates(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out", f"{w}/checkpoint"))
     return read_output_log(spark, f"{w}/out").select("key", "total", "flush")
 
 
 def streaming_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records routed to the late side output by the streaming hourly windows."""
     w = new_work_dir(spark, "streaming_late_records")
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
+    _replay(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.late_records(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out",
                                              f"{w}/late", f"{w}/checkpoint"))
     return read_output_log(spark, f"{w}/late").select("partition", "offset", "key", "ts", "window_start",
@@ -212,7 +210,7 @@ def streaming_tap_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
                 rows.append((p.batchId, *[_timestamp(m[n]) if n.endswith("_ts") else m[n] for n in names]))
         return query
 
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w, start)
+    _replay(spark, data_dir, ["electronic_order_log"], w, start)
     schema = ("batch_id bigint, records bigint, null_keys bigint, tombstones bigint, min_ts timestamp, "
               "max_ts timestamp, min_price double, max_price double")
     return spark.createDataFrame(rows, schema)
@@ -238,7 +236,7 @@ def streaming_combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         return jobs.combined_orders(spark, s["appliance_order_log"], s["electronic_order_log"],
                                     f"{w}/users", f"{w}/out", f"{w}/checkpoint")
 
-    _in_two_runs(spark, data_dir, ["user_log", "appliance_order_log", "electronic_order_log"], w, start)
+    _replay(spark, data_dir, ["user_log", "appliance_order_log", "electronic_order_log"], w, start)
     out = read_output_log(spark, f"{w}/out")
     return out.select("key", "appliance_partition", "appliance_offset", "electronic_partition",
                       "electronic_offset", "pair_ts",
@@ -246,12 +244,17 @@ def streaming_combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
                         ("electronic_order_id", "appliance_order_id", "appliance_id", "user_name", "time")])
 
 
-
+def streaming_product_milestones(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
+    """Sales milestones of the continuously running processor, read back from its output log."""
+    w = new_work_dir(spark, "streaming_product_milestones")
+    _replay(spark, data_dir, ["electronic_order_log"], w,
+            lambda s: jobs.product_milestones(spark, s["electronic_order_log"], f"{w}/store", f"{w}/checkpoint"), segments)
+    return ProcessorStore(spark, f"{w}/store", SALES_MILESTONES).outputs()
 
 
 def _exact_windows(spark: SparkSession, data_dir: str, name: str, payload_time: bool) -> DataFrame:
     w = new_work_dir(spark, name)
-    _in_two_runs(spark, data_dir, ["electronic_order_log"], w,
+    _replay(spark, data_dir, ["electronic_order_log"], w,
                  lambda s: jobs.exact_final_totals(spark, s["electronic_order_log"], f"{w}/state", f"{w}/out",
                                                    f"{w}/checkpoint", payload_time=payload_time))
     emitted = read_output_log(spark, f"{w}/out", jobs.OPEN_WINDOWS)

@@ -1,51 +1,54 @@
 """Log streams: ordered segment folders written from a table, and Kafka topics.
 
-A file stream reads a folder of files in the order they were written.  To
-replay a log export as a stream, its records are written as *segments*:
-contiguous offset ranges, each one file, written oldest first.  With
-``maxFilesPerTrigger=1`` each micro-batch is one segment, so every batch holds
-records later (by offset) than the batches before it, as a topic partition
-would deliver them.
+To replay a log export as a stream, its records are written as *segments*:
+contiguous offset ranges, oldest first, each with as many files as the scan of the
+log has tasks.  A run that takes in one segment at a time sees records in the order
+in which a topic would deliver them.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.sources.schemas import LOG_SCHEMAS
 
+ROWS_PER_SEGMENT = 1 << 26
+MIN_SEGMENTS = 3  # so that every replay has a stop and a restart
+
+
+def segment_count(raw: DataFrame) -> int:
+    """Segments of bounded size that a log is replayed in."""
+    return max(MIN_SEGMENTS, -(-raw.count() // ROWS_PER_SEGMENT))
 
-def segment_numbers(raw: DataFrame, segments: int) -> F.Column:
-    """Segment of each record: ``segments`` equal ranges of the offset column."""
+
+def segment_ranges(raw: DataFrame, segments: int) -> list[tuple[int, int]]:
+    """Equal ranges (from, to) of the log's offsets, ``to`` excluded."""
     row = raw.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
     lo, hi = int(row["lo"] or 0), int(row["hi"] or 0)
-    width = max(1, (hi - lo) // max(1, segments) + 1)
-    return F.floor((F.col("offset") - F.lit(lo)) / F.lit(width)).cast("int")
+    width = (hi - lo) // segments + 1
+    return [(lo + s * width, lo + (s + 1) * width) for s in range(segments)]
 
 
-def write_segments(raw: DataFrame, folder: str, segments: int, first: int = 0,
-                   last: int | None = None) -> None:
-    """Write segments ``first..last`` of a log (all by default) into ``folder``, oldest first."""
-    tagged = raw.withColumn("_segment", segment_numbers(raw, segments))
-    last = segments - 1 if last is None else last
-    for s in range(first, last + 1):
-        part = tagged.where(F.col("_segment") == s).drop("_segment")
-        part.coalesce(1).write.parquet(f"{folder.rstrip('/')}/segment={s:06d}")
-        time.sleep(0.01)
+def write_segment(raw: DataFrame, folder: str, number: int, offsets: tuple[int, int]) -> None:
+    """Write the records of an offset range into ``folder`` as the segment with this number."""
+    part = raw.where((F.col("offset") >= offsets[0]) & (F.col("offset") < offsets[1]))
+    part.write.parquet(f"{folder.rstrip('/')}/segment={number:06d}")
 
 
 def read_log_stream(spark: SparkSession, folder: str, topic: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """A log read as a stream from a segment folder, with its declared schema."""
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A log read as a stream from a segment folder, with its declared schema.
+
+    A micro-batch holds all files that have arrived since the last one, or at most
+    ``max_files_per_trigger``.
+    """
     schema = LOG_SCHEMAS[topic]
-    stream = (spark.readStream.schema(T.StructType([*schema.fields, T.StructField("segment", T.IntegerType())]))
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(folder))
-    return stream.select(*schema.fieldNames())
+    reader = spark.readStream.schema(T.StructType([*schema.fields, T.StructField("segment", T.IntegerType())]))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder).select(*schema.fieldNames())
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topic: str,

@@ -18,7 +18,7 @@ import pytest
 from keyflow.session import create_session
 
 TABLES = ("electronic_order_log", "appliance_order_log", "user_log", "order_text_log",
-          "order_wire_log", "schema_registry", "committed_offsets")
+          "order_wire_log", "schema_registry", "committed_offsets", "stream_batches")
 
 
 def data_root() -> str:

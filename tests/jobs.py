@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ("electronic", "order_text", "users", "combined", "operations", "codecs")
+MODULES = ("electronic", "order_text", "users", "combined", "operations", "codecs", "milestones")
 
 
 def jobs_with_sql() -> list[tuple[str, str]]:

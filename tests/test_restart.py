@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from keyflow.functions.avro import AvroDecodeError, Field, decode_record
-from keyflow.plans import order_text, users
+from keyflow.plans import milestones, order_text, users
 from keyflow.session import new_work_dir
 
 
 @pytest.mark.parametrize(("topic", "job"), [("user_log", users.user_table_materialize),
-                                            ("order_text_log", order_text.order_table_materialize)])
+                                            ("order_text_log", order_text.order_table_materialize),
+                                            ("electronic_order_log", milestones.product_sales_milestones)])
 def test_restart_on_a_longer_log(spark, small_dir, topic, job):
     folder, table = new_work_dir(spark, "half"), new_work_dir(spark, "table")
     log = spark.read.parquet(f"{small_dir}/{topic}.parquet")

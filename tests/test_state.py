@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from keyflow.plans import electronic
 from keyflow.sources.logs import read_log
-from keyflow.streaming.sources import read_log_stream, write_segments
+from keyflow.streaming.sources import read_log_stream, segment_ranges, write_segment
 from keyflow.streaming.state import keyed_fold
 from tests.conftest import compare_with_sql
 
@@ -26,7 +26,15 @@ def _add_price(state, record):
 
 def test_keyed_fold_matches_running_totals(spark, small_dir):
     work = tempfile.mkdtemp(prefix="keyflow-fold-")
-    write_segments(read_log(spark, small_dir, "electronic_order_log"), f"{work}/src", 4)
+    raw = read_log(spark, small_dir, "electronic_order_log")
+    for number, offsets in enumerate(segment_ranges(raw, 4)):
+        write_segment(raw, f"{work}/src", number, offsets)
+        _run(spark, work)
+    compare_with_sql(spark.read.schema(OUT).parquet(f"{work}/out"), electronic.PRODUCT_RUNNING_TOTALS_SQL,
+                     small_dir, rel=1e-9)
+
+
+def _run(spark, work):
     s = read_log_stream(spark, f"{work}/src", "electronic_order_log").dropDuplicates(["partition", "offset"])
     s = s.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
         "key", "partition", "offset", "ts", F.col("value.price").alias("price"))
@@ -35,5 +43,3 @@ def test_keyed_fold_matches_running_totals(spark, small_dir):
     q = (folded.writeStream.format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
     q.awaitTermination()
-    compare_with_sql(spark.read.schema(OUT).parquet(f"{work}/out"), electronic.PRODUCT_RUNNING_TOTALS_SQL,
-                     small_dir, rel=1e-9)

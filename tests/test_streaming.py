@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from keyflow.plans import codecs, electronic, order_text, users
+from keyflow.plans import codecs, electronic, milestones, order_text, users
+from keyflow.session import new_work_dir
+from keyflow.sources.schemas import LOG_SCHEMAS
+from keyflow.sources.sinks import read_output_log
+from keyflow.streaming import jobs
 from keyflow.streaming import queries as streaming
 from tests.conftest import assert_same_rows, compare_with_sql
+from tests.logs import at, order
 
 EXACT = [
     ("streaming_order_separation", order_text.ORDER_SEPARATION_SQL),
@@ -19,6 +24,7 @@ EXACT = [
     ("streaming_processor_store", electronic.PROCESSOR_STORE_TOTALS_SQL),
     ("streaming_exact_final_totals", electronic.HOURLY_FINAL_TOTALS_SQL),
     ("streaming_exact_order_time_totals", electronic.HOURLY_FINAL_TOTALS_BY_ORDER_TIME_SQL),
+    ("streaming_product_milestones", milestones.PRODUCT_SALES_MILESTONES_SQL),
 ]
 
 
@@ -79,5 +85,28 @@ def test_stream_combined_orders_pairs_are_real(spark, small_dir):
     ("streaming_periodic_snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
 ])
 def test_stream_result_ignores_batch_boundaries(spark, small_dir, name, sql):
-    """Cutting the log into other micro-batches (five segments, not eight) changes nothing."""
+    """Cutting the log into other micro-batches (five segments, not three) changes nothing."""
     compare_with_sql(getattr(streaming, name)(spark, small_dir, segments=5), sql, small_dir, rel=1e-6)
+
+
+def test_late_record_of_an_open_window_counts(spark):
+    """A record half an hour behind the clock still counts while its hour is open, and a repeat counts once."""
+    def rows(*orders):
+        return spark.createDataFrame([(0, i, t, "tv", order("tv", price, t)) for i, price, t in orders],
+                                     LOG_SCHEMAS["electronic_order_log"])
+
+    w = new_work_dir(spark, "late")
+    for number, batch in enumerate((rows((0, 1, at(50))), rows((1, 10, at(20)), (0, 1, at(50))), rows((2, 5, at(180))))):
+        batch.write.parquet(f"{w}/source/segment={number:06d}")
+        jobs.hourly_final_totals(spark, f"{w}/source", f"{w}/out", f"{w}/checkpoint").awaitTermination()
+    assert [(r["key"], r["total"]) for r in spark.read.parquet(f"{w}/out").collect()] == [("tv", 11.0)]
+
+
+def test_repeated_positions_change_no_output(spark):
+    """A batch that delivers old positions again adds nothing to the change log."""
+    w = new_work_dir(spark, "repeats")
+    for number, offsets in enumerate(((0, 1), (1, 2))):
+        spark.createDataFrame([(0, i, at(i), "ann", f"orderNumber-{2000 + i}") for i in offsets],
+                              LOG_SCHEMAS["order_text_log"]).write.parquet(f"{w}/source/segment={number:06d}")
+        jobs.order_separation(spark, f"{w}/source", f"{w}/out", f"{w}/checkpoint").awaitTermination()
+    assert sorted(r["offset"] for r in read_output_log(spark, f"{w}/out").collect()) == [0, 1, 2]
