@@ -14,8 +14,12 @@ TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>", re.DOTALL)
 ATTRIBUTES = re.compile(r"""(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 
-# Elements whose content is never shown as text.
-HIDDEN = {"script", "style", "template", "noscript", "title", "textarea", "svg", "iframe", "select", "option", "button", "object", "canvas"}
+# Elements whose content is no markup; each runs to its end tag or else to the page's end.
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "title", "textarea")}
+# Other elements whose content is never shown as text.
+HIDDEN = {"template", "noscript", "svg", "iframe", "select", "datalist", "option", "button", "object", "canvas"}
+# A slash at a tag's end that belongs to an attribute's value, and so doesn't close the element.
+VALUE_SLASH = re.compile(r"=\s*+[^\s\"'=]*/\Z")
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 # Block elements by what they usually mean; all others are inline and belong to the block around them.
 GROUPS = (
@@ -53,6 +57,51 @@ def _hints(attributes: str) -> int:
     return sum(1 << i for i, h in enumerate(HINTS) if h.search(words)) if words else 0
 
 
+def _tokens(page: str) -> tuple[list[re.Match], dict[int, int]]:
+    """The page's tags and comments, and where the content of each hidden element ends, by where it starts.
+
+    An element that closes itself, or has no end tag before its parent's, hides
+    nothing.  Only an option may leave its end tag out: the next option or block ends it.
+    """
+    tokens: list[re.Match] = []
+    ends: dict[int, int] = {}
+    stack: list[tuple[str, int]] = []
+    opened: Counter[str] = Counter()
+    at = 0
+
+    def close(end: int) -> str:
+        tag, start = stack.pop()
+        opened[tag] -= 1
+        if tag == "option":
+            ends[start] = end
+        return tag
+
+    while m := TOKEN.search(page, at):
+        tokens.append(m)
+        at = m.end()
+        tag = (m[2] or m[5] or "").lower()
+        if m[1] or m[4]:
+            if opened[tag]:
+                start = next(start for name, start in reversed(stack) if name == tag)
+                while close(m.start()) != tag:
+                    pass
+                if tag in HIDDEN:
+                    ends[start] = m.start()
+        elif tag in RAW or tag in HIDDEN or tag in BLOCKS or tag == "optgroup":
+            if stack and stack[-1][0] == "option":
+                close(m.start())
+            attributes = m[3] or m[6] or ""
+            closed = tag not in BLOCKS and attributes.endswith("/") and not VALUE_SLASH.search(attributes)
+            if tag in RAW:
+                if not (closed and opened["svg"]):
+                    end = RAW[tag].search(page, at)
+                    ends[m.end()] = at = end.start() if end else len(page)
+            elif not closed:
+                stack.append((tag, at))
+                opened[tag] += 1
+    return tokens, ends
+
+
 def parse(page: str) -> list[Node]:
     """The page's block elements in document order, parents first; node 0 is the page itself.
 
@@ -62,8 +111,9 @@ def parse(page: str) -> list[Node]:
     """
     nodes = [Node("html", -1, 0, 0, 0)]
     stack, link, order, at = [0], 0, 0, 0
-    lower, skip_to = None, 0
-    for m in TOKEN.finditer(page):
+    tokens, hidden = _tokens(page)
+    skip_to = 0
+    for m in tokens:
         if m.start() < skip_to:
             continue
         if m.start() > at:
@@ -80,10 +130,8 @@ def parse(page: str) -> list[Node]:
                 if open_at:
                     del stack[open_at:]
                 order += 1
-        elif tag in HIDDEN:
-            lower = lower or page.lower()
-            end = lower.find(f"</{tag}", at)
-            at = skip_to = end if end >= 0 else len(page)
+        elif at in hidden:
+            at = skip_to = hidden[at]
         elif tag == "br":
             order = _text(nodes[stack[-1]], " ", 0, order)
         elif tag == "a":

@@ -30,6 +30,15 @@ def test_article_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in rows)
 
 
+def test_hidden_elements_hide_no_more_than_themselves():
+    shown = lambda page: " ".join("".join(text for n in parse(page) for _, text in n.parts).split())
+    for hidden in ('<datalist id=d><option value=a>x<option value="b">y</datalist>', '<svg viewBox="0 0 1 1"/>', "<svg><svg></svg>x</svg>", "<svg><style/></svg>",
+                   "<select><option>x<option>y</select>", "<script><!-- x</script>", "<SCRIPT>x</Script >", "<object data=/x/>x</object>",
+                   "<div><button></div>", "<div><option>x</div>", "<iframe src='/x'>"):
+        assert shown(f"İİİ{hidden}<p>river</p><button>x</button>") == "İİİriver", hidden
+    assert shown("<p>river</p><script>x<p>y</p>") == "river"
+
+
 def test_held_out_pages():
     model, wrong, total = html_text.train(), 0, 0
     for seed in range(50_000, 50_150):
