@@ -1,6 +1,6 @@
 """Main text of web pages by boosted trees over the nodes of the page.
 
-Every block element gets the log-odds that it belongs to the article, or holds a
+Every block element, and every run of text between blocks, gets the log-odds that it belongs to the article, or holds a
 part of it.  Decoding then picks the likeliest choice for the whole tree under one
 rule: nothing inside a rejected element is kept.  A confident container can thereby
 outvote a doubtful paragraph, and an advert inside the article still goes.
@@ -20,27 +20,18 @@ from pyspark.sql.functions import pandas_udf
 from keyflow.llm.boosting import BoostedTrees
 from keyflow.llm.common import LONG, STRING, struct_of
 from keyflow.llm.page_samples import ARTICLE, practice_page
-from keyflow.llm.page_tree import BLOCKS, TOKEN, Node, features, parse, text_of
+from keyflow.llm.page_tree import LOOSE, Node, features, parse, text_of
 
-PRACTICE_PAGES = 1000
+PRACTICE_PAGES = 1350
 AT_ONCE = 200  # pages whose nodes are scored together
 
 
 def labelled_nodes(page: str) -> tuple[list[Node], np.ndarray]:
     """Nodes of a practice page, and which of them are part of the article or hold a part."""
-    marked = page.replace(f" {ARTICLE}", f' role="{ARTICLE}"')
-    own = [ARTICLE in m for m in _opening_tags(marked)]
     nodes = parse(page)
-    label = np.array([True, *own], dtype=float)
-    return nodes, label
-
-
-def _opening_tags(page: str) -> Iterator[str]:
-    """Opening tags of the page's blocks, in the order in which they become nodes."""
-    for m in TOKEN.finditer(page):
-        tag = (m[2] or "").lower()
-        if tag in BLOCKS and not m[1] and tag not in ("html", "body", "head"):
-            yield m[0]
+    # Loose text has its mark on the tag before it.
+    own = [page.endswith(f" {ARTICLE}>", 0, n.at) if n.tag == LOOSE else ARTICLE in page[n.at:page.index(">", n.at)] for n in nodes[1:]]
+    return nodes, np.array([True, *own], dtype=float)
 
 
 @lru_cache(maxsize=2)
@@ -70,7 +61,8 @@ def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
         start = 0
         for t in trees:
             kept = decode(t, odds[start:start + len(t)])
-            kept[0] = len(t) == 1  # text outside any element counts only if there are none
+            if len(t) == 2 and t[1].tag == LOOSE:
+                kept[1] = True  # a page without any block is all text
             out.append(text_of(t, kept))
             start += len(t)
     return out

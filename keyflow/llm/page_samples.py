@@ -75,13 +75,35 @@ def _article(r: random.Random) -> str:
     return text + (_chrome(r, "comments") if r.random() < 0.1 else "") + f"</{closing}>"
 
 
+def _loose_article(r: random.Random) -> str:
+    """An article written straight into the page, its paragraphs parted by line breaks."""
+    lines = "<br><br>".join(_words(r, *r.choice(((5, 30), (10, 60), (40, 200)))) for _ in range(r.choice((1, 2, 4, 7, 12))))
+    tag = r.choice(("span", "font", "x-article", 'span class="content"', 'x-post class="post"'))
+    heading = f"<h1 {ARTICLE}>{_words(r, 2, 12)}</h1>" if r.random() < 0.4 else ""
+    middle = _chrome(r, "ad") + f"<{tag} {ARTICLE}>{_words(r, 10, 90)}</{tag.split()[0]}>" if r.random() < 0.2 else ""
+    return f"{heading}<{tag} {ARTICLE}>{lines}</{tag.split()[0]}>{middle}"
+
+
+def _loose_chrome(r: random.Random) -> str:
+    """Text straight in the page that is not the article: a row of links, a copyright line, a label."""
+    return r.choice((
+        " | ".join(f'<a href="/{i}">{_words(r, 1, 3)}</a>' for i in range(r.randint(2, 9))), f"&copy; {_words(r, 2, 20)}", _words(r, 1, 4),
+        f'<span class="{r.choice(("footer", "copyright", "ad", "notice", "breadcrumb"))}">{_words(r, 2, 30)}</span>'))
+
+
 def practice_page(seed: int) -> str:
     """One page; the same seed gives the same page."""
     r = random.Random(seed)
     maybe = lambda kind, share: [_chrome(r, kind)] if r.random() < share else []
     top = maybe("notice", 0.3) + maybe("header", 0.5) + maybe("nav", 0.8) + maybe("form", 0.2) + maybe("ad", 0.5)
     bottom = maybe("side", 0.4) + maybe("comments", 0.4) + maybe("ad", 0.3) + maybe("form", 0.2) + maybe("footer", 0.8) + maybe("notice", 0.15)
-    middle = _article(r)
-    for _ in range(r.choice((0, 0, 1, 2))):
+    loose = r.random() < 0.25
+    middle = _loose_article(r) if loose else _article(r)
+    # A block beside it keeps other loose text apart from a loose article.
+    if r.random() < 0.2:
+        top = [_loose_chrome(r), *(top or [_chrome(r, "nav")])]
+    if r.random() < 0.3:
+        bottom = [*(bottom or [_chrome(r, "footer")]), _loose_chrome(r)]
+    for _ in range(0 if loose else r.choice((0, 0, 1, 2))):
         middle = f'<div class="{r.choice(("wrapper", "container", "row", "page"))}" {ARTICLE}>{middle}{"".join(maybe("side", 0.3))}</div>'
     return f"<html><head><title>{_words(r, 2, 8)}</title></head><body>{''.join(top)}{middle}{''.join(bottom)}</body></html>"

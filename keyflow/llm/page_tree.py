@@ -21,12 +21,14 @@ HIDDEN = {"template", "noscript", "svg", "iframe", "select", "datalist", "option
 # A slash at a tag's end that belongs to an attribute's value, and so doesn't close the element.
 VALUE_SLASH = re.compile(r"=\s*+[^\s\"'=]*/\Z")
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
+# A run of text between blocks that lies in none; no tag has this name.
+LOOSE = "#text"
 # Block elements by what they usually mean; all others are inline and belong to the block around them.
 GROUPS = (
     ("html", "body"), ("p", "pre", "blockquote", "address"), ("h1", "h2", "h3", "h4", "h5", "h6"),
     ("ul", "ol", "dl"), ("li", "dt", "dd"), ("article", "main"), ("section",), ("div", "center"), ("header", "hgroup"),
     ("nav", "menu"), ("footer",), ("aside", "dialog"), ("form", "fieldset"), ("table", "thead", "tbody", "tfoot"),
-    ("tr", "td", "th", "caption"), ("figure", "figcaption", "details", "summary"), ("head",),
+    ("tr", "td", "th", "caption"), ("figure", "figcaption", "details", "summary"), ("head",), (LOOSE,),
 )
 BLOCKS = {tag: i for i, tags in enumerate(GROUPS) for tag in tags}
 # An opening tag ends these open elements, up to the nearest other block.
@@ -41,10 +43,11 @@ HINTS = tuple(re.compile(r"(?:^|[^a-z])(?:" + words + r")(?:$|[^a-z])") for word
 
 
 class Node:
-    __slots__ = ("tag", "parent", "hints", "parts", "depth", "children", "chars", "links", "commas", "first", "last")
+    __slots__ = ("tag", "parent", "hints", "parts", "depth", "children", "chars", "links", "commas", "first", "at")
 
-    def __init__(self, tag: str, parent: int, hints: int, depth: int, at: int):
-        self.tag, self.parent, self.hints, self.depth, self.first = tag, parent, hints, depth, at
+    def __init__(self, tag: str, parent: int, hints: int, depth: int, first: int, at: int):
+        self.tag, self.parent, self.hints, self.depth = tag, parent, hints, depth
+        self.first, self.at = first, at  # order in the page, and where the tag or the loose text starts
         self.parts: list[tuple[int, str]] = []  # (order in the page, raw text)
         self.children: list[int] = []
         self.chars = self.links = self.commas = 0
@@ -105,19 +108,33 @@ def _tokens(page: str) -> tuple[list[re.Match], dict[int, int]]:
 def parse(page: str) -> list[Node]:
     """The page's block elements in document order, parents first; node 0 is the page itself.
 
+    Text outside any block makes a node for each run between blocks, with the hints
+    of the inline elements that open before it.
     Tags that are missing, crossed or never closed are put right as browsers do in the
     common cases: a block ends an open paragraph, an item the item before it, and an
     end tag without a start is ignored.
     """
-    nodes = [Node("html", -1, 0, 0, 0)]
-    stack, link, order, at = [0], 0, 0, 0
+    nodes = [Node("html", -1, 0, 0, 0, 0)]
+    stack, link, order, at, around = [0], 0, 0, 0, 0
     tokens, hidden = _tokens(page)
     skip_to = 0
+
+    def add(text: str, link: int, start: int) -> None:
+        node = nodes[stack[-1]]
+        if len(stack) == 1:
+            if nodes[-1].tag != LOOSE or nodes[-1].first != order:
+                if text.isspace():
+                    return
+                nodes[0].children.append(len(nodes))
+                nodes.append(Node(LOOSE, 0, around, 1, order, start))
+            node = nodes[-1]
+        _text(node, text, link, order)
+
     for m in tokens:
         if m.start() < skip_to:
             continue
         if m.start() > at:
-            order = _text(nodes[stack[-1]], page[at:m.start()], link, order)
+            add(page[at:m.start()], link, at)
         at = m.end()
         tag = (m[2] or m[5] or "").lower()
         if not tag:
@@ -130,10 +147,11 @@ def parse(page: str) -> list[Node]:
                 if open_at:
                     del stack[open_at:]
                 order += 1
+                around = 0
         elif at in hidden:
             at = skip_to = hidden[at]
         elif tag == "br":
-            order = _text(nodes[stack[-1]], " ", 0, order)
+            add(" ", 0, at)
         elif tag == "a":
             link = 1
         elif tag in BLOCKS and tag not in ("html", "body", "head"):
@@ -142,21 +160,23 @@ def parse(page: str) -> list[Node]:
                 while tag == "tr" and nodes[stack[-1]].tag in ENDS["tr"]:
                     stack.pop()
             order += 1
-            nodes.append(Node(tag, stack[-1], _hints(m[3] or m[6] or ""), len(stack), order))
+            around = 0
+            nodes.append(Node(tag, stack[-1], _hints(m[3] or m[6] or ""), len(stack), order, m.start()))
             nodes[stack[-1]].children.append(len(nodes) - 1)
             stack.append(len(nodes) - 1)
+        elif len(stack) == 1 and tag not in VOID:
+            around |= _hints(m[3] or m[6] or "")
     if at < len(page):
-        _text(nodes[stack[-1]], page[at:], link, order)
+        add(page[at:], link, at)
     return nodes
 
 
-def _text(node: Node, text: str, link: int, order: int) -> int:
+def _text(node: Node, text: str, link: int, order: int) -> None:
     node.parts.append((order, text))
     size = len(text) if not text.isspace() else 0
     node.chars += size
     node.links += size * link
     node.commas += text.count(",") + text.count(".")
-    return order
 
 
 def features(trees: list[list[Node]]) -> np.ndarray:

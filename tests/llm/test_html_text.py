@@ -39,6 +39,15 @@ def test_hidden_elements_hide_no_more_than_themselves():
     assert shown("<p>river</p><script>x<p>y</p>") == "river"
 
 
+def test_articles_outside_any_block():
+    # Invented texts.
+    lines = [f"The river number {k} rises in the hills, and it brings salt to the sea. Nobody knows why it does so, but people go on asking." for k in range(6)]
+    article, nav = "<br>".join(lines), '<nav><ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+    pages = [f"<body>{nav}{article}<div class=footer>River Post</div></body>", f"<body>{nav}<x-article>{article}</x-article></body>",
+             f"<body><span>{article}</span><div class=footer>River Post</div>&copy; River Post</body>", article, "A short note"]
+    assert html_text.main_texts(pages, html_text.train()) == [" ".join(lines)] * 4 + ["A short note"]
+
+
 def test_held_out_pages():
     model, wrong, total = html_text.train(), 0, 0
     for seed in range(50_000, 50_150):
