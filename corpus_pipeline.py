@@ -23,10 +23,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id; ids may be missing or repeat.
+
+    Every row gets a number, written down so that it stays the same, and groups are told apart by it.
+    """
+    row, key = free_name(docs, "row"), free_name(docs, "key")
+    path = f"{new_work_dir(spark, 'numbered')}/documents"
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    groups = simhash.near_duplicates(numbered.select(order.alias(key), "text"), key)
+    copies = groups.where(F.col(key) != F.col("component_id")).select(F.col(key)["row"].alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

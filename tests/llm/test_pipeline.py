@@ -33,3 +33,11 @@ def test_stages_keep_clean_documents(spark):
     assert kept["secrets"].keys() == kept["decontamination"].keys()
     mixed = corpus_pipeline.run(spark, folder)
     assert {r["doc_id"] for r in mixed.collect()} <= kept["secrets"].keys()
+
+
+def test_one_document_stays_of_each_group_whatever_the_ids(spark):
+    a, b, c, d = (prose(k, 80) for k in (1, 2, 3, 4))
+    rows = [(7, a), (7, a), (7, a), (None, b), (None, b), (5, c), (6, c), (6, d), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(a, 7), (b, None), (c, 5), (d, 6)])
