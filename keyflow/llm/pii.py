@@ -2,11 +2,12 @@
 
 The patterns find the regular forms of e-mail addresses, IP addresses, payment
 cards and phone numbers.  A bidirectional LSTM with CRF transitions, trained here
-on invented labelled strings, adds the irregular ones (spaced-out addresses,
-numbers without a country code).  It reads overlapping windows around digits and
-at signs, without which none of these can be written; the windows' spans are then
-reconciled over the whole text: a span cut by a window's edge gives way to the
-neighbouring window that holds it entire, and of crossing spans the longest stays.
+on invented labelled strings, adds the irregular ones (addresses that are spaced
+out or spelled with "at" and "dot", numbers without a country code).  Overlapping
+windows slide over the whole text; those without a digit, an at sign or a spelled
+one can hold no span that counts and are passed over.  The windows' spans are then
+reconciled: a span cut by a window's edge gives way to the neighbouring window that
+holds it entire, and of crossing spans the longest stays.
 """
 
 from __future__ import annotations
@@ -35,8 +36,15 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ANY_SIGN = re.compile(r"[0-9@]")
 
-WINDOW, STRIDE, MARGIN = 96, 48, 24
-SAMPLES, STEPS = 3000, 350
+# An e-mail address has an at sign or a spelled one, and then every window that holds the address has a SIGN.
+AT = re.compile(r"@|[\[({<]\s*at\s*[\])}>]|\bat\b.*\bdot\b", re.IGNORECASE | re.DOTALL)
+SIGN = re.compile(r"[0-9@]+|[\[({<]\s*at\s*[\])}>]|\bdot\b", re.IGNORECASE)
+
+PRACTICE = 96  # characters of a practice window
+WINDOW, STRIDE = 192, 96  # of the windows read; each span of up to 94 characters lies inside one
+SAMPLES, STEPS = 3000, 600
+# With every letter, as the tagger learns nothing of those it never sees.
+SYLLABLES = ("ka", "the", "ro", "en", "st", "mi", "é", "und", "la", "or", "wi", "ju", "ver", "by", "ex", "qu", "pho", "ge", "fi", "za", "to", "is", "ut", "cha")
 
 
 def luhn(digits: str) -> bool:
@@ -94,11 +102,18 @@ def symbols_of(text: str) -> np.ndarray:
 def practice_text(r: random.Random) -> tuple[str, list[Span]]:
     """An invented stretch of text with labelled personal data, or with numbers that are none."""
     digits = lambda n: "".join(r.choices("0123456789", k=n))
-    word = lambda: "".join(r.choices(("ka", "the", "ro", "en", "st", "mi", "é", "und", "la", "or"), k=r.randint(1, 4)))
+    word = lambda: "".join(r.choices(SYLLABLES, k=r.randint(1, 4)))
     sep = r.choice((" ", "-", ".", "/"))
 
     def email() -> str:
         a, b, c = word(), word(), r.choice(("com", "org", "net", "de", "example", "co.uk"))
+        if r.random() < 0.3:
+            a = r.choice(".-_").join(word() for _ in range(r.randint(2, 5)))
+        if r.random() < 0.3:
+            left, right = r.choice(("[]", "()", "{}", "<>", ("", ""), ("", ""), ("", "")))
+            gap = r.choice((" ", " ", "")) if left else " "
+            dot = r.choice((f"{gap}{left}dot{right}{gap}", f"{gap}{left}dot{right}{gap}", "." if left else " dot "))
+            return f"{a}{gap}{left}at{right}{gap}{b}{dot}{c}"
         at = r.choice(("@", "@", " @ ", "@ ", " @"))
         return f"{a}{r.choice(('', '.' + word(), digits(2), '.' + digits(2)))}{at}{b}{r.choice(('.', '.', ' . ' if ' ' in at else '.'))}{c}"
 
@@ -112,9 +127,10 @@ def practice_text(r: random.Random) -> tuple[str, list[Span]]:
     plain = (lambda: digits(r.randint(1, 6)), lambda: f"{digits(1)}.{digits(1)}", lambda: f"20{digits(2)}-{digits(2)}-{digits(2)}",
              lambda: f"{digits(2)}.{digits(2)}.20{digits(2)}", lambda: f"{digits(2)}:{digits(2)}", lambda: f"{digits(1)},{digits(3)}.{digits(2)}",
              lambda: "".join(r.choices("0123456789abcdef", k=r.randint(16, 40))), lambda: "".join(r.choices("ABCDEFGHKLMNPQ0123456789", k=r.randint(8, 24))),
-             lambda: f"{word()}{digits(r.randint(1, 4))}", lambda: f"20{digits(2)}-20{digits(2)}", lambda: f"{digits(1)}.{digits(1)}.{digits(2)}", lambda: f"@{word()}")
+             lambda: f"{word()}{digits(r.randint(1, 4))}", lambda: f"20{digits(2)}-20{digits(2)}", lambda: f"{digits(1)}.{digits(1)}.{digits(2)}", lambda: f"@{word()}",
+             lambda: f"{word()} at {word()}", lambda: f"(at {word()}) {word()} dot {word()}")
     text, spans = "", []
-    while len(text) < 2 * WINDOW:
+    while len(text) < 2 * PRACTICE:
         kind = r.choice((*KINDS, None, None, None, None))
         if kind:
             piece = makers[kind]()
@@ -142,22 +158,20 @@ def train(samples: int = SAMPLES, steps: int = STEPS) -> Tagger:
     xs, ys = [], []
     for _ in range(samples):
         text, spans = practice_text(r)
-        a = r.randint(0, len(text) - WINDOW)
-        xs.append(symbols_of(text)[a:a + WINDOW])
-        ys.append(tags_of(len(text), spans)[a:a + WINDOW])
+        a = r.randint(0, len(text) - PRACTICE)
+        xs.append(symbols_of(text)[a:a + PRACTICE])
+        ys.append(tags_of(len(text), spans)[a:a + PRACTICE])
     return Tagger(N_SYMBOLS, 2 * len(KINDS) + 1).fit(np.stack(xs), np.stack(ys), steps)
 
 
 def _windows(text: str) -> list[int]:
-    """Starts of overlapping windows that cover every digit and at sign with a margin."""
+    """Starts of the windows, one every ``STRIDE`` characters, that hold a sign or a part of one."""
     starts: list[int] = []
-    for m in re.finditer(r"[0-9@](?:.{0,%d}[0-9@])*" % MARGIN, text, re.DOTALL):
-        a, end = max(0, m.start() - MARGIN), m.end() + MARGIN
-        while True:
-            starts.append(a)
-            if a + WINDOW >= end:
-                break
-            a += STRIDE
+    after = 0
+    for m in SIGN.finditer(text):
+        first = max(after, (m.start() - WINDOW) // STRIDE + 1)
+        starts += range(first * STRIDE, m.end(), STRIDE)
+        after = max(after, (m.end() - 1) // STRIDE + 1)
     return starts
 
 
@@ -184,8 +198,8 @@ def tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     """The tagger's spans of every text, reconciled over its windows."""
     places = [(k, a) for k, t in enumerate(texts) for a in _windows(t)]
     found: list[list[Span]] = [[] for _ in texts]
-    for i in range(0, len(places), 2048):
-        part = places[i:i + 2048]
+    for i in range(0, len(places), 1024):
+        part = places[i:i + 1024]
         grid = np.zeros((len(part), WINDOW), dtype=np.int64)
         for row, (k, a) in zip(grid, part, strict=True):
             own = symbols_of(texts[k][a:a + WINDOW])
@@ -197,7 +211,7 @@ def tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
         kept: list[Span] = []
         for s in sorted(set(spans), key=lambda s: (s.start - s.end, s.start, s.kind)):
             part = text[s.start:s.end]
-            if sum(c.isdigit() for c in part) >= MIN_DIGITS[s.kind] and (s.kind != "email" or "@" in part) and apart_from([s], kept):
+            if sum(c.isdigit() for c in part) >= MIN_DIGITS[s.kind] and (s.kind != "email" or AT.search(part)) and apart_from([s], kept):
                 kept.append(s)
         out.append(kept)
     return out

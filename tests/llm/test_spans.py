@@ -78,6 +78,15 @@ def test_tagger_on_held_out_text():
     assert right > 0.95 * sum(map(len, found)) and right > 0.75 * sum(len(a) for _, a in samples)
 
 
+def test_tagger_finds_addresses_wherever_they_lie():
+    addresses = ["long.first-name.long-surname @ example.org", "jane [at] example [dot] org", "karo(at)sten(dot)com", "mila at rosten dot net"]
+    texts = [f"{'the river rises and ' * k}{'x' * (k % 7)} write to {a} for the rest of it" for a in addresses for k in range(12)]
+    found = pii.tagged_spans(texts, pii.train())
+    whole = [any(t[s.start:s.end] == addresses[i // 12] for s in spans) for i, (t, spans) in enumerate(zip(texts, found, strict=True))]
+    assert sum(whole) >= 0.9 * len(texts)
+    assert pii.tagged_spans(["we meet at the river (at noon) and look at it"] * 2, pii.train()) == [[], []]
+
+
 def test_personal_data_of_documents(spark):
     texts = ["write to jo.doe@mail.example.com or +1 (555) 010-9999", "no numbers here", *odd_texts()]
     rows = {r["doc_id"]: r for r in pii.find_personal_data(frame(spark, texts)).collect()}
