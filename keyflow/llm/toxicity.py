@@ -159,13 +159,14 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     Only ids whose crc32 modulo 4 is not ``HELD_OUT`` are learnt from.  Null labels and
     labels without a text are skipped; an id labelled twice counts as toxic if either says so.
+    Of an id's texts the first in order is learnt from, however often the id is repeated.
     """
     checkpoint_root(docs.sparkSession)
     doc_id = F.col(id_column)
     learnt = labels.where((F.crc32(doc_id.cast("string")) % 4 != HELD_OUT) & F.col(label_column).isNotNull())
     sample = learnt.groupBy(doc_id.alias("id")).agg(F.max(label_column).alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(examples)
     texts = docs.select(doc_id.alias("id"), F.col(text_column).alias("text"))
-    chosen = texts.join(F.broadcast(sample), "id").checkpoint()
+    chosen = texts.join(F.broadcast(sample), "id").groupBy("id", "toxic").agg(F.min("text").alias("text")).checkpoint()
     sizes = {r["toxic"]: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     toxic = _count_terms(chosen.where("toxic = 1"))

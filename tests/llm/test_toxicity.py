@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import zlib
 
-from keyflow.llm.toxicity import BlockMaxIndex, Example, score_toxicity
+from keyflow.llm.toxicity import BlockMaxIndex, Example, score_toxicity, train
 from tests.llm.texts import frame, odd_texts, prose
 
 
@@ -42,3 +42,13 @@ def test_held_out_accuracy(spark):
 def test_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in score_toxicity(frame(spark, ["a b", None]), labels).collect()} == {0.0}
+
+
+def test_a_repeated_document_is_learnt_from_once(spark):
+    # Invented texts; "blorf" stands for an abusive word.
+    texts = [prose(k, 30) + " blorf" * (k % 2) for k in range(40)]
+    labels = spark.createDataFrame([(k + 1, k % 2) for k in range(40)], "doc_id long, toxic int")
+    docs = frame(spark, texts)
+    more = docs.union(docs.where("doc_id = 1").crossJoin(spark.range(50).toDF("copy")).select(docs.columns))
+    once, repeated = train(docs, labels), train(more, labels)
+    assert repeated.vocabulary.idf == once.vocabulary.idf
