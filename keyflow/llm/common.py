@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,3 +50,11 @@ _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <
 def words_of(text: str | None) -> list[bytes]:
     """Runs of ASCII letters, digits and any non-ASCII characters, as UTF-8 with A-Z in lower case."""
     return text.encode().translate(_WORD_BYTES).split() if text else []
+
+
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str | None]]:
+    """The texts of an Arrow array in lists of about ``size`` bytes, so that long texts don't pile up in one step."""
+    bounds = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(bounds)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield texts.slice(a, b - a).to_pylist()
