@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyflow.llm import (chat, decontaminate, html_text, mixing, pii, quality, secret_scan, simhash, token_counts,
-                         toxicity)
+from keyflow.llm import (chat, decontaminate, html_text, importance, mixing, pii, quality, secret_scan, simhash, token_counts,
+                         token_files, toxicity)
 from keyflow.llm.common import read_table
+from keyflow.session import new_work_dir
 
 PIECES = "piece_bpe_32k.model"
+BYTE_PAIRS = "byte_bpe_50k.json"
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +65,19 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix at the sources' target weights takes."""
     return mixing.mix_sizes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance.importance_sample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def packed_token_ids(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents' token ids as packed files and list what they hold for each document.
+
+    The tokenizer is taken from TOKENIZER_DIR unless a file is given.
+    """
+    folder = new_work_dir(spark, "token_ids")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_PAIRS), folder)
+    rows = token_files.read_token_files(spark, folder)
+    return rows.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
