@@ -52,9 +52,9 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode().translate(_WORD_BYTES).split() if text else []
 
 
-def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[list[str | None]]:
-    """The texts of an Arrow array in lists of about ``size`` bytes, so that long texts don't pile up in one step."""
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """An Arrow array of texts in slices of about ``size`` bytes, so that long texts don't pile up in one step."""
     bounds = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(bounds)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
-        yield texts.slice(a, b - a).to_pylist()
+        yield texts.slice(a, b - a)

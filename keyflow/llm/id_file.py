@@ -2,13 +2,14 @@
 
 Numbers lie in blocks of 1,024.  A block holds its minimum and each number's distance
 from it, packed at the width that suffices for a given percentage of them.  Distances
-that need more bits stand in the block's exception list and are patched in on reading.
+that need more bits have the rest of them in the block's exception list, from where
+they are patched in on reading.
 An index of block starts at the end of the file lets a reader fetch any range.
 
 Layout, all little-endian:
 
-    block    minimum u32, exceptions u16, width u8, unused u8, packed distances (128 * width bytes),
-             places of the exceptions u16 each, their distances u32 each
+    block    minimum u32, exceptions u16, width u8, bytes per exception u8, packed distances (128 * width bytes),
+             places of the exceptions u16 each, their higher bits 1, 2 or 4 bytes each
     ...
     index    start of each block and of the index itself, u64 each
     trailer  numbers in the file u64, "IDS1"
@@ -23,7 +24,7 @@ from pyarrow import fs
 
 BLOCK = 1024
 PERCENT = 90
-_HEAD, _TRAILER, _MARK = "<IHBx", "<Q4s", b"IDS1"
+_HEAD, _TRAILER, _MARK = "<IHBB", "<Q4s", b"IDS1"
 _HEAD_SIZE, _TRAILER_SIZE = struct.calcsize(_HEAD), struct.calcsize(_TRAILER)
 
 
@@ -39,9 +40,11 @@ def pack(numbers: np.ndarray, percent: int = PERCENT) -> list[bytes]:
         rows = np.flatnonzero(widths == width)
         bits = np.unpackbits(rest[rows].view(np.uint8).reshape(len(rows), BLOCK, 4), axis=2, count=width, bitorder="little")
         for row, data in zip(rows.tolist(), np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little")):
-            over = np.flatnonzero(rest[row].astype(np.uint64) >> np.uint64(width))
-            packed[row] = b"".join((struct.pack(_HEAD, low[row], len(over), width), data.tobytes(),
-                                    over.astype("<u2").tobytes(), rest[row][over].tobytes()))
+            high = rest[row] >> width if width < 32 else np.zeros(BLOCK, dtype="<u4")
+            over = np.flatnonzero(high)
+            size = np.min_scalar_type(high.max()).itemsize
+            packed[row] = b"".join((struct.pack(_HEAD, low[row], len(over), width, size), data.tobytes(),
+                                    over.astype("<u2").tobytes(), high[over].astype(f"<u{size}").tobytes()))
     return packed
 
 
@@ -58,11 +61,11 @@ def unpack(data: bytes, starts: np.ndarray) -> np.ndarray:
         bits = np.zeros((len(rows), BLOCK, 32), dtype=np.uint8)
         bits[:, :, :width] = np.unpackbits(payload, axis=1, bitorder="little").reshape(len(rows), BLOCK, width)
         out[rows] = np.packbits(bits.reshape(len(rows), -1), axis=1, bitorder="little").view("<u4")
-    for row, (low, exceptions, width) in enumerate(heads):
+    for row, (low, exceptions, width, size) in enumerate(heads):
         if exceptions:
             at = int(starts[row]) + _HEAD_SIZE + BLOCK * width // 8
             places = np.frombuffer(data, "<u2", exceptions, at)
-            out[row, places] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
+            out[row, places] |= np.frombuffer(data, f"<u{size}", exceptions, at + 2 * exceptions).astype("<u4") << width
         out[row] += np.uint32(low)
     return out.reshape(-1)
 

@@ -36,7 +36,7 @@ def bucket_counts(texts: DataFrame, text_column: str = "text", max_words: int =
         total = np.zeros(buckets, dtype=np.int64)
         for batch in batches:
             for part in portions(batch[0]):
-                for _, crcs in ngram_crcs([words_of(t) for t in part], max_words):
+                for _, crcs in ngram_crcs([words_of(t) for t in part.to_pylist()], max_words):
                     total += np.bincount(crcs % buckets, minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.record_batch({"bucket": used.astype(np.int64), "n": total[used]})
@@ -64,7 +64,7 @@ def text_weight(text: Column, gains: np.ndarray, max_words: int = MAX_WORDS) ->
         for batch in batches:
             done = [np.zeros((3, 0), dtype=np.int64)]
             for part in portions(batch):
-                words = [words_of(t) for t in part]
+                words = [words_of(t) for t in part.to_pylist()]
                 n, total = np.zeros(len(part), dtype=np.int64), np.zeros(len(part), dtype=np.int64)
                 for of_text, crcs in ngram_crcs(words, max_words):
                     n += np.bincount(of_text, minlength=len(part))

@@ -147,7 +147,7 @@ def text_runs(text: Column, rounds: int = ROUNDS, min_words: int = MIN_WORDS) ->
     @F.arrow_udf(result)
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([row for texts in portions(batch) for row in _of_texts(texts, rounds, min_words)], arrow)
+            yield pa.array([row for texts in portions(batch) for row in _of_texts(texts.to_pylist(), rounds, min_words)], arrow)
 
     return find(text)
 

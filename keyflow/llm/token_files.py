@@ -6,9 +6,10 @@ document lies.  Files carry fresh names and count only once their task has deliv
 its rows of that table, so a lost executor leaves at most an unused file behind.
 ``read_token_files`` reads documents back by the files' block index.
 
-Texts consist of few distinct words.  The tokenizer never joins anything across the
-place where white space begins, so texts are cut there and each distinct piece is
-encoded once; the ids are those of the whole text.
+Most of a text consists of words that recur.  A byte-level tokenizer joins nothing
+across a change from text to white space or from letters and digits to other signs, so
+texts are cut there and a piece that recurs is encoded once; the ids are those of the
+whole text.
 """
 
 from __future__ import annotations
@@ -16,11 +17,13 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -35,7 +38,13 @@ END_ID = 0
 IDS_PER_FILE = 1 << 26
 _IDS_PER_TASK = 1 << 24
 
-_PIECE = re.compile(r"\s*\S+|\s+")
+# White space, then letters and digits, or other signs with the letters and digits behind them ("'ll" is one token).
+_PIECE = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
+# Any white space before a blank: there, the blank alone doesn't begin a piece.
+_SPACED = r"[\s\v\x1C-\x1F\x{85}\p{Z}] "
+# A blank at most, then ASCII letters: certainly one unit of a byte-level tokenizer, which its merges can take
+# directly.  Its vocabulary writes the blank as the letter below.
+_WORD, _BLANK = re.compile(r" ?[A-Za-z]+"), "Ġ"
 _KEPT, _LONGEST = 1 << 18, 64  # pieces remembered, and the length of those worth it
 
 
@@ -46,21 +55,62 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, list[int]] = {}
+        self._merges = self._tokenizer.model
+        self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        """Each text's ids and the end id behind them."""
-        pieces = [_PIECE.findall(t or "") for t in texts]
+    def _ids_of(self, strings: list[str]) -> list[bytes]:
+        """Each string's ids; strings begin and end where pieces do."""
         if len(self._known) > _KEPT:
             self._known = {}
         known = self._known
-        new = list({p for ps in pieces for p in ps if p not in known})
-        known.update(zip(new, (e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        ids = [np.fromiter(chain(chain.from_iterable(map(known.__getitem__, ps)), (end_id,)), np.uint32) for ps in pieces]
-        for p in new:
-            if len(p) > _LONGEST:
-                del known[p]
-        return ids
+        new = [s for s in strings if s not in known]
+        split = [_PIECE.findall(s) for s in new]
+        pieces = set().union(*split).difference(known)
+        merge, others = self._merges.tokenize, []
+        for p in pieces:
+            if _WORD.fullmatch(p):
+                known[p] = array("I", [t.id for t in merge(p.replace(" ", _BLANK))]).tobytes()
+            else:
+                others.append(p)
+        for a in range(0, len(others), 10_000):
+            part = others[a:a + 10_000]
+            known.update(zip(part, [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        known.update((s, b"".join([known[p] for p in ps])) for s, ps in zip(new, split) if len(ps) != 1)
+        out = [known[s] for s in strings]
+        for s in chain(new, pieces):
+            if len(s) > _LONGEST:
+                known.pop(s, None)
+        return out
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, with the end id behind each text, and how many belong to each.
+
+        Texts are first cut at blanks, which Arrow does for all of them at once, and every
+        distinct word is looked up once.  Texts with other white space before a blank are
+        looked up whole.
+        """
+        texts = pc.fill_null(texts, "")
+        odd = pc.match_substring_regex(texts, _SPACED)
+        words = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+        n = pc.list_value_length(words).to_numpy()
+        first = np.cumsum(n) - n
+        coded = words.flatten().dictionary_encode()
+        keys = 2 * coded.indices.to_numpy().astype(np.int64) + 1  # odd keys: with a blank in front
+        keys[first] -= 1
+        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        keys[first[whole]] = 2 * len(coded.dictionary) + np.arange(len(whole))
+        keys, place = np.unique(keys, return_inverse=True)
+        plain = keys[keys < 2 * len(coded.dictionary)]
+        strings = [" " + w if spaced else w for w, spaced in zip(coded.dictionary.take(pa.array(plain >> 1)).to_pylist(), (plain & 1).tolist())]
+        found = self._ids_of(strings + texts.take(pa.array(whole)).to_pylist())
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        lengths = sizes[place]
+        ends = np.cumsum(lengths)
+        all_ids = ids[np.repeat(starts[place] - ends + lengths, lengths) + np.arange(lengths.sum())]
+        text_ends = ends[first + n - 1] if len(n) else ends
+        return np.insert(all_ids, text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
@@ -90,14 +140,13 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_colu
         out, name, number = None, "", 0
         for batch in batches:
             done = 0
-            for texts in portions(batch[1]):
-                encoded = encoder.encode(texts, end_id)
+            for texts in portions(batch[1], 1 << 23):
+                ids, sizes = encoder.encode(texts, end_id)
                 if out is None:
                     name = f"{uuid.uuid4().hex}.ids"
                     out = IdFileWriter(files, f"{path}/{name}")
-                sizes = np.array([len(ids) for ids in encoded])
                 first = out.size + np.cumsum(sizes) - sizes
-                out.append(np.concatenate(encoded))
+                out.append(ids)
                 n = len(texts)
                 rows = [batch[0].slice(done, n), np.full(n, task), np.full(n, number), pa.array([name] * n), first, sizes]
                 if out.size >= ids_per_file:

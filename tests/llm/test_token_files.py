@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from tokenizers import Tokenizer
@@ -45,7 +46,7 @@ def test_outliers_leave_a_block_narrow(tmp_path):
         writer.append(numbers)
         writer.close()
         sizes.append(os.path.getsize(f"{tmp_path}/{outliers}.ids"))
-    assert sizes[0] < BLOCK // 2 + 50 and sizes[1] == sizes[0] + 50 * 6
+    assert sizes[0] < BLOCK // 2 + 50 and sizes[1] == sizes[0] + 50 * 4
 
 
 def test_unfinished_file_is_refused(tmp_path):
@@ -64,9 +65,10 @@ def test_pieces_encode_like_the_whole_text(tokenizer_file):
     with open(tokenizer_file, encoding="utf-8") as f:
         encoder = PieceEncoder(f.read())
     for a in range(0, 3000, 1000):
-        got = encoder.encode(texts[a:a + 1000], 0)
-        for text, ids, want in zip(texts[a:a + 1000], got, whole.encode_batch(texts[a:a + 1000], add_special_tokens=False)):
-            assert ids.tolist() == [*want.ids, 0], text
+        ids, sizes = encoder.encode(pa.array(texts[a:a + 1000]), 0)
+        wanted = whole.encode_batch(texts[a:a + 1000], add_special_tokens=False)
+        for text, got, want in zip(texts[a:a + 1000], np.split(ids, np.cumsum(sizes)), wanted):
+            assert got.tolist() == [*want.ids, 0], text
 
 
 def test_documents_round_trip(spark, tmp_path, tokenizer_file):
