@@ -18,7 +18,7 @@ import os
 import re
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -38,8 +38,9 @@ END_ID = 0
 IDS_PER_FILE = 1 << 26
 _IDS_PER_TASK = 1 << 24
 
-# White space, then letters and digits, or other signs with the letters and digits behind them ("'ll" is one token).
-_PIECE = re.compile(r"\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
+# A single line feed; or white space, then letters and digits or other signs with the letters and digits behind them
+# ("'ll" is one token).
+_PIECE = re.compile(r"\n(?!\s)|\s*(?:[^\W_]+|(?:[^\w\s]|_)+[^\W_]*)|\s+")
 # Any white space before a blank: there, the blank alone doesn't begin a piece.
 _SPACED = r"[\s\v\x1C-\x1F\x{85}\p{Z}] "
 # A blank at most, then ASCII letters: certainly one unit of a byte-level tokenizer, which its merges can take
@@ -58,26 +59,30 @@ class PieceEncoder:
         self._merges = self._tokenizer.model
         self._known: dict[str, bytes] = {}
 
+    def _learn(self, strings: Iterable[str]) -> list[str]:
+        """Take in the plain words among the strings; the others are returned."""
+        merge, others = self._merges.tokenize, []
+        for s in strings:
+            if _WORD.fullmatch(s):
+                self._known[s] = array("I", [t.id for t in merge(s.replace(" ", _BLANK))]).tobytes()
+            else:
+                others.append(s)
+        return others
+
     def _ids_of(self, strings: list[str]) -> list[bytes]:
         """Each string's ids; strings begin and end where pieces do."""
         if len(self._known) > _KEPT:
             self._known = {}
         known = self._known
-        new = [s for s in strings if s not in known]
-        split = [_PIECE.findall(s) for s in new]
-        pieces = set().union(*split).difference(known)
-        merge, others = self._merges.tokenize, []
-        for p in pieces:
-            if _WORD.fullmatch(p):
-                known[p] = array("I", [t.id for t in merge(p.replace(" ", _BLANK))]).tobytes()
-            else:
-                others.append(p)
-        for a in range(0, len(others), 10_000):
-            part = others[a:a + 10_000]
+        mixed = self._learn([s for s in strings if s not in known])
+        split = [_PIECE.findall(s) for s in mixed]
+        pieces = self._learn(set().union(*split).difference(known))
+        for a in range(0, len(pieces), 10_000):
+            part = pieces[a:a + 10_000]
             known.update(zip(part, [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
-        known.update((s, b"".join([known[p] for p in ps])) for s, ps in zip(new, split) if len(ps) != 1)
+        known.update((s, b"".join([known[p] for p in ps])) for s, ps in zip(mixed, split) if len(ps) != 1)
         out = [known[s] for s in strings]
-        for s in chain(new, pieces):
+        for s in chain(mixed, pieces):
             if len(s) > _LONGEST:
                 known.pop(s, None)
         return out
@@ -92,17 +97,14 @@ class PieceEncoder:
         texts = pc.fill_null(texts, "")
         odd = pc.match_substring_regex(texts, _SPACED)
         words = pc.split_pattern(pc.if_else(odd, "", texts), " ")
-        n = pc.list_value_length(words).to_numpy()
+        n = pc.list_value_length(words).to_numpy().astype(np.int64)
         first = np.cumsum(n) - n
         coded = words.flatten().dictionary_encode()
-        keys = 2 * coded.indices.to_numpy().astype(np.int64) + 1  # odd keys: with a blank in front
-        keys[first] -= 1
-        whole = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
-        keys[first[whole]] = 2 * len(coded.dictionary) + np.arange(len(whole))
-        keys, place = np.unique(keys, return_inverse=True)
-        plain = keys[keys < 2 * len(coded.dictionary)]
-        strings = [" " + w if spaced else w for w, spaced in zip(coded.dictionary.take(pa.array(plain >> 1)).to_pylist(), (plain & 1).tolist())]
-        found = self._ids_of(strings + texts.take(pa.array(whole)).to_pylist())
+        # A word stands for itself with the blank before it, but for a text's first one, which is looked up by itself.
+        begins = pc.if_else(odd, texts, coded.dictionary.take(coded.indices.take(pa.array(first))))
+        place = coded.indices.to_numpy().copy()
+        place[first] = len(coded.dictionary) + np.arange(len(texts))
+        found = self._ids_of([" " + w for w in coded.dictionary.to_pylist()] + begins.to_pylist())
         ids = np.frombuffer(b"".join(found), np.uint32)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
@@ -140,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_colu
         out, name, number = None, "", 0
         for batch in batches:
             done = 0
-            for texts in portions(batch[1], 1 << 23):
+            for texts in portions(batch[1]):
                 ids, sizes = encoder.encode(texts, end_id)
                 if out is None:
                     name = f"{uuid.uuid4().hex}.ids"
