@@ -46,7 +46,7 @@ _SPACED = r"[\s\v\x1C-\x1F\x{85}\p{Z}] "
 # A blank at most, then ASCII letters: certainly one unit of a byte-level tokenizer, which its merges can take
 # directly.  Its vocabulary writes the blank as the letter below.
 _WORD, _BLANK = re.compile(r" ?[A-Za-z]+"), "Ġ"
-_KEPT, _LONGEST = 1 << 18, 64  # pieces remembered, and the length of those worth it
+_KEPT, _LONGEST = 1 << 17, 64  # pieces remembered, and the length of those worth it
 
 
 class PieceEncoder:
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, id_colu
         out, name, number = None, "", 0
         for batch in batches:
             done = 0
-            for texts in portions(batch[1]):
+            for texts in portions(batch[1], 1 << 20):
                 ids, sizes = encoder.encode(texts, end_id)
                 if out is None:
                     name = f"{uuid.uuid4().hex}.ids"
