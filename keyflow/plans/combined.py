@@ -165,7 +165,7 @@ def combined_order_backfill(spark: SparkSession, data_dir: str, rows_per_chunk:
         combined_value(F.col("_user.value.name")).alias("value"))
     path = path or new_work_dir(spark, "combined_orders")
     sinks.append_log(issued, path, batch_id)
-    return sinks.read_output_log(spark, path, batch_id=batch_id).select("key", *POSITIONS, "pair_ts", "known_ts", *[f"value.{c}" for c in VALUE])
+    return sinks.read_output_log(spark, path, batches=[batch_id]).select("key", *POSITIONS, "pair_ts", "known_ts", *[f"value.{c}" for c in VALUE])
 
 
 # Without the processing-clock column, which no statement can predict.

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -92,11 +92,11 @@ def append_log(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_output_log(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                    batch_id: int | None = None) -> DataFrame:
-    """All records of an output log folder, or of one batch: the newest committed attempt of each batch."""
+                    batches: Container[int] | None = None) -> DataFrame:
+    """All records of an output log folder, or of some batches: the newest committed attempt of each batch."""
     log = _CommitLog(spark, path)
     paths = [f"{log.path}/batch={b}/attempt={log.attempt(b, 'batch')}" for b in log.units("batch")
-             if batch_id in (None, b)]
+             if batches is None or b in batches]
     if not paths:
         if schema is None:
             raise FileNotFoundError(f"no committed batches in {path}")

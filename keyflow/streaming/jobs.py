@@ -25,12 +25,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import codecs, orders, wire
 from keyflow.operators import aggregates, scans, snapshots, tables, windows
-from keyflow.operators.processor import ProcessorStore, beyond
+from keyflow.operators.processor import ProcessorStore
 from keyflow.plans.codecs import write_ingest_batch
+from keyflow.plans.idle import IDLE_PRODUCTS, orders_with_prices
 from keyflow.plans.milestones import SALES_MILESTONES, priced_orders
 from keyflow.plans.operations import TOTALS, upsert_totals
 from keyflow.plans.order_text import LATEST_STATE, latest_store
 from keyflow.sources import sinks
+from keyflow.sources.positions import SeenPositions
 from keyflow.sources.schemas import LOG_SCHEMAS
 from keyflow.sources.sinks import MergeTable, VersionedTable
 from keyflow.streaming.sources import read_log_stream
@@ -65,24 +67,18 @@ def clocks_store(spark: SparkSession, path: str) -> MergeTable:
                       lambda df: df.groupBy("partition").agg(F.max("clock").alias("clock")))
 
 
-READ_TO = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
-
-
 def _start_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, **trigger) -> StreamingQuery:
-    """Run ``fn`` on every micro-batch, each log position once.
+    """Run ``fn`` on every micro-batch, each log position once, in whatever order files arrive.
 
-    A partition's offsets only grow, so a record at or below the highest offset of
-    earlier batches is a repeat.  One number per log partition, kept beside the
-    checkpoint, is all that has to be remembered.
+    The positions taken in are kept beside the checkpoint.
     """
-    read_to = MergeTable(stream.sparkSession, f"{checkpoint}-positions", READ_TO,
-                         lambda df: df.groupBy("partition").agg(F.max("offset").alias("offset")))
+    seen = SeenPositions(stream.sparkSession, f"{checkpoint}-positions")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = beyond(batch.dropDuplicates(POSITION), read_to.before(batch_id)).persist()
+        fresh = seen.fresh(batch, batch_id).persist()
         try:
             fn(fresh, batch_id)
-            read_to.commit(fresh.groupBy("partition").agg(F.max("offset").alias("offset")), batch_id)
+            seen.commit(fresh, batch_id)
         finally:
             fresh.unpersist()
 
@@ -320,10 +316,17 @@ def coalesced_updates(spark: SparkSession, source: str, state: str, out: str, ch
 
 
 def product_milestones(spark: SparkSession, source: str, store: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Run the sales milestone processor on every micro-batch; its store drops repeated positions itself."""
+    """Run the sales milestone processor on every micro-batch."""
     kept = ProcessorStore(spark, store, SALES_MILESTONES)
     s = read_log_stream(spark, source, "electronic_order_log")
-    return _start(priced_orders(s).writeStream.foreachBatch(kept.advance), checkpoint, **trigger)
+    return _start_batches(priced_orders(s), kept.advance, checkpoint, **trigger)
+
+
+def idle_products(spark: SparkSession, source: str, store: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Report products that got no order for hours, by a processor with timers."""
+    kept = ProcessorStore(spark, store, IDLE_PRODUCTS)
+    s = read_log_stream(spark, source, "electronic_order_log")
+    return _start_batches(orders_with_prices(s), kept.advance, checkpoint, **trigger)
 
 
 def tapped_orders(spark: SparkSession, source: str, out: str, checkpoint: str, name: str,

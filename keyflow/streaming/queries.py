@@ -19,6 +19,7 @@ from keyflow.functions import codecs, orders
 from keyflow.operators import quality
 from keyflow.operators.processor import ProcessorStore
 from keyflow.plans.codecs import WIRE_SUBJECT, newest_schema, registry
+from keyflow.plans.idle import IDLE_PRODUCTS
 from keyflow.plans.milestones import SALES_MILESTONES
 from keyflow.session import new_work_dir
 from keyflow.sources.logs import read_log
@@ -252,6 +253,14 @@ def streaming_product_milestones(spark: SparkSession, data_dir: str, segments: i
     return ProcessorStore(spark, f"{w}/store", SALES_MILESTONES).outputs()
 
 
+def streaming_idle_products(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:
+    """Products that got no order for six hours, reported by the continuously running processor."""
+    w = new_work_dir(spark, "streaming_idle_products")
+    _replay(spark, data_dir, ["electronic_order_log"], w,
+            lambda s: jobs.idle_products(spark, s["electronic_order_log"], f"{w}/store", f"{w}/checkpoint"), segments)
+    return ProcessorStore(spark, f"{w}/store", IDLE_PRODUCTS).outputs()
+
+
 def _exact_windows(spark: SparkSession, data_dir: str, name: str, payload_time: bool) -> DataFrame:
     w = new_work_dir(spark, name)
     _replay(spark, data_dir, ["electronic_order_log"], w,

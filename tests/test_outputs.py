@@ -29,7 +29,7 @@ def test_combined_orders_and_their_backfill_share_a_log(spark, folder):
     compare_with_sql(issued.drop("time"), combined.COMBINED_ORDERS_WITHOUT_TIME_SQL, folder)
     again = combined.combined_order_backfill(spark, folder, path=log)
     compare_with_sql(again.drop("time"), combined.COMBINED_ORDER_BACKFILL_WITHOUT_TIME_SQL, folder)
-    first = read_output_log(spark, log, batch_id=0)
+    first = read_output_log(spark, log, batches=[0])
     assert first.select(*combined.POSITIONS).distinct().count() == first.count() == issued.count()
     assert read_output_log(spark, log).count() == issued.count() + again.count()
 

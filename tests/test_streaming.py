@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from keyflow.plans import codecs, electronic, milestones, order_text, users
+from keyflow.plans import codecs, electronic, idle, milestones, order_text, users
 from keyflow.session import new_work_dir
 from keyflow.sources.schemas import LOG_SCHEMAS
 from keyflow.sources.sinks import read_output_log
@@ -25,6 +25,7 @@ EXACT = [
     ("streaming_exact_final_totals", electronic.HOURLY_FINAL_TOTALS_SQL),
     ("streaming_exact_order_time_totals", electronic.HOURLY_FINAL_TOTALS_BY_ORDER_TIME_SQL),
     ("streaming_product_milestones", milestones.PRODUCT_SALES_MILESTONES_SQL),
+    ("streaming_idle_products", idle.IDLE_PRODUCTS_SQL),
 ]
 
 
@@ -83,6 +84,7 @@ def test_stream_combined_orders_pairs_are_real(spark, small_dir):
 @pytest.mark.parametrize("name,sql", [
     ("streaming_running_totals", electronic.PRODUCT_RUNNING_TOTALS_SQL),
     ("streaming_periodic_snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
+    ("streaming_idle_products", idle.IDLE_PRODUCTS_SQL),
 ])
 def test_stream_result_ignores_batch_boundaries(spark, small_dir, name, sql):
     """Cutting the log into other micro-batches (five segments, not three) changes nothing."""
@@ -110,3 +112,14 @@ def test_repeated_positions_change_no_output(spark):
                               LOG_SCHEMAS["order_text_log"]).write.parquet(f"{w}/source/segment={number:06d}")
         jobs.order_separation(spark, f"{w}/source", f"{w}/out", f"{w}/checkpoint").awaitTermination()
     assert sorted(r["offset"] for r in read_output_log(spark, f"{w}/out").collect()) == [0, 1, 2]
+
+
+def test_files_may_arrive_in_any_order(spark):
+    """Higher offsets first, a file that fills the gaps between them, and one that repeats: each record counts once."""
+    w = new_work_dir(spark, "unordered")
+    arrivals = (range(10, 20, 2), range(10), range(5, 20), range(100, 103))
+    for number, offsets in enumerate(arrivals):
+        rows = [(p, i, at(i), "tv", order("tv", 2 ** (p + 1), at(i))) for i in offsets for p in (0, 1)]
+        spark.createDataFrame(rows, LOG_SCHEMAS["electronic_order_log"]).write.parquet(f"{w}/source/segment={number:06d}")
+        jobs.product_totals(spark, f"{w}/source", f"{w}/state", f"{w}/out", f"{w}/checkpoint").awaitTermination()
+    assert [r["total"] for r in jobs.totals_store(spark, f"{w}/state").read().collect()] == [23 * (2 + 4)]
