@@ -27,6 +27,11 @@ def window_start(ts: Column, size_seconds: float) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of ``ts``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86_400).cast("int"))
+
+
 def with_windows(df: DataFrame, event_time: str, size_seconds: float) -> DataFrame:
     """Add ``window_start`` and ``window_end`` for each record's event time."""
     start = window_start(F.col(event_time), size_seconds)

@@ -31,23 +31,22 @@ def _time_chunking(spark: SparkSession, logs: list[Log],
     return scans.chunking_for(times, "ts", rows_per_chunk)
 
 
+def pair_orders(appliance: DataFrame, electronic: DataFrame) -> DataFrame:
+    """Pairs of distinct appliance and electronic order records, with the time of each pair."""
+    left = appliance.where(F.col("key").isNotNull() & F.col("value").isNotNull()).select(
+        "key", F.col("partition").alias("appliance_partition"), F.col("offset").alias("appliance_offset"),
+        F.col("ts").alias("appliance_ts"), F.col("value.order_id").alias("appliance_order_id"), "value.appliance_id")
+    right = electronic.where(F.col("value").isNotNull()).select(
+        F.col("value.user_id").alias("_user"), F.col("partition").alias("electronic_partition"), F.col("offset").alias("electronic_offset"),
+        F.col("ts").alias("electronic_ts"), F.col("value.order_id").alias("electronic_order_id"))
+    pairs = joins.interval_join(left, right, "key", "_user", "appliance_ts", "electronic_ts", JOIN_WINDOW_SECONDS)
+    return pairs.withColumn("pair_ts", F.greatest("appliance_ts", "electronic_ts")).drop("_user")
+
+
 def interval_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Log]]:
     appliance = Log(spark, data_dir, "appliance_order_log")
     electronic = Log(spark, data_dir, "electronic_order_log")
-    left = appliance.keyed_rows(
-        "key", "ts", F.col("value.order_id").alias("appliance_order_id"),
-        F.col("value.appliance_id").alias("appliance_id")).select(
-        "key", F.col("partition").alias("appliance_partition"), F.col("offset").alias("appliance_offset"),
-        F.col("ts").alias("appliance_ts"), "appliance_order_id", "appliance_id")
-    right = electronic.rows(
-        F.col("value.user_id").alias("_user"), "ts", F.col("value.order_id").alias("electronic_order_id"),
-        where=F.col("value").isNotNull()).select(
-        "_user", F.col("partition").alias("electronic_partition"), F.col("offset").alias("electronic_offset"),
-        F.col("ts").alias("electronic_ts"), "electronic_order_id")
-    pairs = joins.interval_join(left, right, "key", "_user", "appliance_ts", "electronic_ts",
-                                JOIN_WINDOW_SECONDS)
-    pairs = pairs.withColumn("pair_ts", F.greatest("appliance_ts", "electronic_ts")).drop("_user")
-    return pairs, [appliance, electronic]
+    return pair_orders(appliance.rows("key", "ts", "value"), electronic.rows("ts", "value")), [appliance, electronic]
 
 
 def order_interval_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,21 +79,29 @@ class _CommitLog:
             self._note(int(unit), kind, attempt, committed_us)
 
 
-def append_log(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch of records to an output log folder.
+def append_log(df: DataFrame, path: str, batch_id: int, split_by: tuple[str, ...] = ()) -> None:
+    """Append one batch of records to an output log folder, with a subfolder per value of ``split_by``.
 
     Retrying the batch writes a new attempt that supersedes the earlier one
     for readers; nothing is deleted.
     """
     log = _CommitLog(df.sparkSession, path)
     attempt = log.new_attempt()
-    df.write.parquet(f"{log.path}/batch={int(batch_id)}/attempt={attempt}")
+    df.write.partitionBy(*split_by).parquet(f"{log.path}/batch={int(batch_id)}/attempt={attempt}")
     log.commit(batch_id, "batch", attempt)
 
 
+def last_batch(spark: SparkSession, path: str) -> int:
+    """Number of the newest batch of an output log folder, -1 if it holds none."""
+    return max(_CommitLog(spark, path).units("batch"), default=-1)
+
+
 def read_output_log(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                    batches: Container[int] | None = None) -> DataFrame:
-    """All records of an output log folder, or of some batches: the newest committed attempt of each batch."""
+                    batches: Container[int] | None = None, split: bool = False) -> DataFrame:
+    """All records of an output log folder, or of some batches: the newest committed attempt of each batch.
+
+    ``split`` tells that the log was written with ``split_by`` columns, which are then added.
+    """
     log = _CommitLog(spark, path)
     paths = [f"{log.path}/batch={b}/attempt={log.attempt(b, 'batch')}" for b in log.units("batch")
              if batches is None or b in batches]
@@ -102,6 +110,8 @@ def read_output_log(spark: SparkSession, path: str, schema: T.StructType | None
             raise FileNotFoundError(f"no committed batches in {path}")
         return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
+    if split:
+        return reader.option("basePath", log.path).parquet(*paths).drop("batch", "attempt")
     return reader.parquet(*paths)
 
 

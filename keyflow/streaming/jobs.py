@@ -33,7 +33,6 @@ from keyflow.plans.operations import TOTALS, upsert_totals
 from keyflow.plans.order_text import LATEST_STATE, latest_store
 from keyflow.sources import sinks
 from keyflow.sources.positions import SeenPositions
-from keyflow.sources.schemas import LOG_SCHEMAS
 from keyflow.sources.sinks import MergeTable, VersionedTable
 from keyflow.streaming.sources import read_log_stream
 
@@ -341,49 +340,12 @@ def tapped_orders(spark: SparkSession, source: str, out: str, checkpoint: str, n
                   checkpoint, **trigger)
 
 
-def user_versions(spark: SparkSession, source: str, out: str, checkpoint: str,
-                  **trigger) -> StreamingQuery:
-    """Append every user record (tombstones included) to a versions folder, once per position."""
-    s = read_log_stream(spark, source, "user_log").dropDuplicates(POSITION)
-    return _start(s.writeStream.format("parquet").option("path", out), checkpoint, **trigger)
-
-
-def combined_orders(spark: SparkSession, appliance_source: str, electronic_source: str,
-                    versions: str, out: str, checkpoint: str, within: str = "30 minutes",
-                    delay: str = "23 hours", **trigger) -> StreamingQuery:
-    """Pair the two order streams within 30 minutes and enrich each micro-batch of pairs
-    as of the pair time from the user versions received so far."""
-    a = _keyed(read_log_stream(spark, appliance_source, "appliance_order_log"))
-    a = a.withWatermark("ts", delay).dropDuplicatesWithinWatermark(POSITION).select(
-        F.col("key"), F.col("partition").alias("appliance_partition"),
-        F.col("offset").alias("appliance_offset"), F.col("ts").alias("appliance_ts"),
-        F.col("value.order_id").alias("appliance_order_id"), F.col("value.appliance_id").alias("appliance_id"))
-    e = read_log_stream(spark, electronic_source, "electronic_order_log").where(F.col("value").isNotNull())
-    e = e.withWatermark("ts", delay).dropDuplicatesWithinWatermark(POSITION).select(
-        F.col("value.user_id").alias("_user"), F.col("partition").alias("electronic_partition"),
-        F.col("offset").alias("electronic_offset"), F.col("ts").alias("electronic_ts"),
-        F.col("value.order_id").alias("electronic_order_id"))
-    cond = ((a["key"] == e["_user"])
-            & (e["electronic_ts"] >= a["appliance_ts"] - F.expr(f"INTERVAL {within}"))
-            & (e["electronic_ts"] <= a["appliance_ts"] + F.expr(f"INTERVAL {within}")))
-    pairs = a.join(e, cond).withColumn("pair_ts", F.greatest("appliance_ts", "electronic_ts")).drop("_user")
-    user_schema = LOG_SCHEMAS["user_log"]
-
+def archive_log(spark: SparkSession, source: str, topic: str, out: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append every record of a log, unchanged and once, to an archive folder split by the UTC day of its ts."""
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()  # the joined streams' state is read once
-        known = spark.read.schema(user_schema).parquet(versions)
-        looked = tables.as_of_lookup(batch, known, "key", "pair_ts", out="_user")
-        found = F.col("_user.value").isNotNull()
-        value = F.when(found, F.struct(
-            F.col("electronic_order_id"), F.col("appliance_order_id"), F.col("appliance_id"),
-            F.col("_user.value.name").alias("user_name"),
-            F.unix_millis(F.current_timestamp()).alias("time")))
-        sinks.append_log(looked.select("key", "appliance_partition", "appliance_offset",
-                                       "electronic_partition", "electronic_offset", "pair_ts",
-                                       value.alias("value")), out, batch_id)
-        batch.unpersist()
-
-    return _start(pairs.writeStream.foreachBatch(per_batch), checkpoint, **trigger)
+        sinks.append_log(batch.withColumn("day", windows.utc_day(F.col("ts"))), out, batch_id, split_by=("day",))
+
+    return _start_batches(read_log_stream(spark, source, topic), per_batch, checkpoint, **trigger)
 
 
 OPEN_WINDOWS = T.StructType([

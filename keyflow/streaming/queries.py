@@ -10,36 +10,41 @@ nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.functions import codecs, orders
-from keyflow.operators import quality
+from keyflow.operators import quality, windows
 from keyflow.operators.processor import ProcessorStore
 from keyflow.plans.codecs import WIRE_SUBJECT, newest_schema, registry
+from keyflow.plans.combined import POSITIONS, VALUE
 from keyflow.plans.idle import IDLE_PRODUCTS
 from keyflow.plans.milestones import SALES_MILESTONES
 from keyflow.session import new_work_dir
 from keyflow.sources.logs import read_log
 from keyflow.sources.schemas import LOG_SCHEMAS
 from keyflow.sources.sinks import read_output_log
-from keyflow.streaming import jobs
+from keyflow.streaming import jobs, pairing
 from keyflow.streaming.sources import segment_count, segment_ranges, write_segment
 
 
 def _replay(spark: SparkSession, data_dir: str, topics: list[str], work: str,
-            start: Callable[[dict[str, str]], object], segments: int | None = None) -> None:
+            start: Callable[[dict[str, str]], StreamingQuery | None], segments: int | None = None, newest_first: bool = False) -> None:
     """Let logs arrive a segment at a time, running the job to completion after each (a stop and a restart)."""
     sources = {t: f"{work}/source/{t}" for t in topics}
     raws = {t: read_log(spark, data_dir, t) for t in topics}
     segments = segments or max(segment_count(raw) for raw in raws.values())
     ranges = {t: segment_ranges(raw, segments) for t, raw in raws.items()}
-    for s in range(segments):
+    for s in range(segments)[::-1 if newest_first else 1]:
         for t in topics:
             write_segment(raws[t], sources[t], s, ranges[t][s])
-        start(sources).awaitTermination()
+        query = start(sources)
+        if query:
+            query.awaitTermination()
 
 
 def streaming_order_separation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,21 +233,47 @@ def _timestamp(value):
     return parsed
 
 
-def streaming_combined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combined orders from the two order streams, enriched from the user versions streamed so far."""
+def _archive(spark: SparkSession, sources: dict[str, str], w: str) -> None:
+    """Bring the archive of each log up to date with what has arrived."""
+    for topic, source in sources.items():
+        jobs.archive_log(spark, source, topic, f"{w}/archive/{topic}", f"{w}/checkpoint-{topic}").awaitTermination()
+
+
+def streaming_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an archive of all five logs, written continuously, holds per topic, partition and day."""
+    w = new_work_dir(spark, "streaming_log_archive")
+    _replay(spark, data_dir, list(LOG_SCHEMAS), w, lambda s: _archive(spark, s, w))
+    parts = [read_output_log(spark, f"{w}/archive/{topic}", schema, split=True).select(F.lit(topic).alias("topic"), "partition", windows.utc_day(F.col("ts")).alias("day"), "offset", "ts",
+                                                                          F.col("value").isNull().alias("tombstone"))
+             for topic, schema in LOG_SCHEMAS.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("topic", "partition", "day").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("tombstone").alias("tombstones"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+STREAMING_LOG_ARCHIVE_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{topic}' AS topic, "partition", CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS records,
+       count(*) FILTER (value IS NULL) AS tombstones, min("offset") AS first_offset, max("offset") AS last_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT DISTINCT "partition", "offset", ts, "key", value FROM {topic}) GROUP BY 2, 3
+""" for topic in LOG_SCHEMAS)
+
+
+def streaming_combined_orders(spark: SparkSession, data_dir: str, newest_first: bool = False) -> DataFrame:
+    """Combined orders of the three logs read as streams; the users are those known once all logs are in.
+
+    ``newest_first`` lets the segments arrive in the opposite order, which changes nothing.
+    """
     w = new_work_dir(spark, "streaming_combined_orders")
 
-    def start(s):
-        jobs.user_versions(spark, s["user_log"], f"{w}/users", f"{w}/checkpoint-users").awaitTermination()
-        return jobs.combined_orders(spark, s["appliance_order_log"], s["electronic_order_log"],
-                                    f"{w}/users", f"{w}/out", f"{w}/checkpoint")
-
-    _replay(spark, data_dir, ["user_log", "appliance_order_log", "electronic_order_log"], w, start)
-    out = read_output_log(spark, f"{w}/out")
-    return out.select("key", "appliance_partition", "appliance_offset", "electronic_partition",
-                      "electronic_offset", "pair_ts",
-                      *[F.col(f"value.{c}").alias(c) for c in
-                        ("electronic_order_id", "appliance_order_id", "appliance_id", "user_name", "time")])
+    def start(sources: dict[str, str]) -> None:
+        _archive(spark, sources, w)
+        pairing.combine_archived(spark, f"{w}/archive", f"{w}/out", user_delay=None)
+
+    _replay(spark, data_dir, list(pairing.TOPICS), w, start, newest_first=newest_first)
+    pairing.combine_archived(spark, f"{w}/archive", f"{w}/out", complete=True)
+    return read_output_log(spark, f"{w}/out/orders").select("key", *POSITIONS, "pair_ts", *[f"value.{c}" for c in VALUE])
 
 
 def streaming_product_milestones(spark: SparkSession, data_dir: str, segments: int | None = None) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
-from keyflow.plans import codecs, electronic, idle, milestones, order_text, users
+from keyflow.plans import codecs, combined, electronic, idle, milestones, order_text, users
 from keyflow.session import new_work_dir
 from keyflow.sources.schemas import LOG_SCHEMAS
-from keyflow.sources.sinks import read_output_log
-from keyflow.streaming import jobs
+from keyflow.sources.sinks import append_log, read_output_log
+from keyflow.streaming import jobs, pairing
 from keyflow.streaming import queries as streaming
 from tests.conftest import assert_same_rows, compare_with_sql
 from tests.logs import at, order
@@ -72,13 +74,41 @@ def test_stream_tap_metrics_add_up(spark, small_dir):
     assert per_batch["min_price"].min() == whole["min_price"]
 
 
-def test_stream_combined_orders_pairs_are_real(spark, small_dir):
-    out = streaming.streaming_combined_orders(spark, small_dir).toPandas()
-    from keyflow.plans import combined
-    pairs = combined.order_interval_pairs(spark, small_dir).toPandas()
-    key = ["appliance_partition", "appliance_offset", "electronic_partition", "electronic_offset"]
-    assert set(map(tuple, out[key].values)) <= set(map(tuple, pairs[key].values))
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_stream_combined_orders_equal_batch(spark, small_dir, newest_first):
+    """Whatever the order of arrival, each pair appears once, with the user version of its time."""
+    expected = combined.combined_orders(spark, small_dir).drop("time").toPandas()
+    out = streaming.streaming_combined_orders(spark, small_dir, newest_first).drop("time").toPandas()
     assert len(out) > 0
+    assert_same_rows(out, expected)
+
+
+def test_pairs_wait_for_the_user_log(spark):
+    """A pair is published once the user log's clock has passed it by the delay, with the version that came last."""
+    w = new_work_dir(spark, "pairs")
+
+    def arrive(topic: str, batch: int, rows: list[tuple]) -> None:
+        append_log(spark.createDataFrame(rows, LOG_SCHEMAS[topic]), f"{w}/archive/{topic}", batch)
+
+    def published() -> list[tuple]:
+        pairing.combine_archived(spark, f"{w}/archive", f"{w}/out", user_delay=timedelta(minutes=10))
+        rows = read_output_log(spark, f"{w}/out/orders").collect()
+        return sorted((r["appliance_offset"], r["value"] and r["value"]["user_name"]) for r in rows)
+
+    arrive("user_log", 0, [(0, 1, at(0), "ann", ("Ann", "x", "ann"))])
+    arrive("appliance_order_log", 0, [(0, 1, at(20), "ann", ("a1", "oven", "ann", 0)), (0, 2, at(200), "ann", ("a2", "oven", "ann", 0))])
+    arrive("electronic_order_log", 0, [(0, 1, at(30), "tv", order("tv", 5, at(30), user="ann"))])
+    assert published() == []
+    arrive("user_log", 1, [(0, 2, at(25), "ann", ("Ann B", "x", "ann")), (0, 3, at(41), "bob", ("Bob", "x", "bob"))])
+    assert published() == [(1, "Ann B")]
+    arrive("electronic_order_log", 1, [(0, 9, at(190), "tv", order("tv", 5, at(190), user="ann"))])
+    assert published() == published() == [(1, "Ann B")]
+    pairing.combine_archived(spark, f"{w}/archive", f"{w}/out", complete=True)
+    assert published() == [(1, "Ann B"), (2, "Ann B")]
+
+
+def test_archive_holds_every_record(spark, small_dir):
+    compare_with_sql(streaming.streaming_log_archive(spark, small_dir), streaming.STREAMING_LOG_ARCHIVE_SQL, small_dir)
 
 
 @pytest.mark.parametrize("name,sql", [
