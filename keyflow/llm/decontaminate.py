@@ -30,7 +30,8 @@ BLOCK_WORDS = 1_000_000  # benchmark words sent to the executors at once
 class WindowIndex:
     """Benchmark words by which windows are looked up: word -> [(item, place in the item)].
 
-    Every window is looked up by its rarest word; neighbouring windows mostly share it.
+    Every window is looked up by its rarest word; neighbouring windows mostly share it,
+    and windows of the same words are looked up once for each item.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], rarity: dict[bytes, int], window: int = WINDOW):
@@ -38,7 +39,8 @@ class WindowIndex:
         self.places: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for k, (_, words) in enumerate(items):
             rank = [(rarity.get(w, 0), w, i) for i, w in enumerate(words)]
-            for i in sorted({min(rank[a:a + window])[2] for a in range(max(1, len(words) - window + 1))}):
+            first = {tuple(words[a:a + window]): a for a in range(max(0, len(words) - window), -1, -1)}
+            for i in sorted({min(rank[a:a + window])[2] for a in first.values()}):
                 self.places[words[i]].append((k, i))
         self.rare = frozenset(self.places)
 
@@ -59,7 +61,11 @@ class WindowIndex:
                         while right < most and words[i + right + 1] == item[at + right + 1]:
                             right += 1
                         if left + right + 1 >= size:
-                            found.append((i - left, i + right + 1))
+                            start, end = i - left, i + right + 1
+                            if found and start <= found[-1][1]:
+                                start, end = min(start, found[-1][0]), max(end, found[-1][1])
+                                found.pop()
+                            found.append((start, end))
                             ids.add(name)
         return found, ids
 

@@ -105,5 +105,8 @@ def practice_page(seed: int) -> str:
     if r.random() < 0.3:
         bottom = [*(bottom or [_chrome(r, "footer")]), _loose_chrome(r)]
     for _ in range(0 if loose else r.choice((0, 0, 1, 2))):
-        middle = f'<div class="{r.choice(("wrapper", "container", "row", "page"))}" {ARTICLE}>{middle}{"".join(maybe("side", 0.3))}</div>'
-    return f"<html><head><title>{_words(r, 2, 8)}</title></head><body>{''.join(top)}{middle}{''.join(bottom)}</body></html>"
+        middle = f'<div class="{r.choice(("wrapper", "container", "row", "page", "layout with-sidebar", "content-sidebar", "has-comments"))}" {ARTICLE}>{middle}{"".join(maybe("side", 0.3))}</div>'
+    body = "".join((*top, middle, *bottom))
+    if not loose and r.random() < 0.08:  # some sites put the whole page into one form
+        body = f'<form method="post" {r.choice(("", 'id="form1" ', 'id="aspnetForm" '))}{ARTICLE}>{body}</form>'
+    return f"<html><head><title>{_words(r, 2, 8)}</title></head><body>{body}</body></html>"

@@ -116,6 +116,7 @@ def parse(page: str) -> list[Node]:
     """
     nodes = [Node("html", -1, 0, 0, 0, 0)]
     stack, link, order, at, around = [0], 0, 0, 0, 0
+    opened: Counter[str] = Counter()  # block elements on the stack
     tokens, hidden = _tokens(page)
     skip_to = 0
 
@@ -143,9 +144,11 @@ def parse(page: str) -> list[Node]:
             if tag == "a":
                 link = 0
             elif tag in BLOCKS:
-                open_at = next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
-                if open_at:
-                    del stack[open_at:]
+                while opened[tag]:
+                    last = nodes[stack.pop()].tag
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 order += 1
                 around = 0
         elif at in hidden:
@@ -156,14 +159,15 @@ def parse(page: str) -> list[Node]:
             link = 1
         elif tag in BLOCKS and tag not in ("html", "body", "head"):
             if nodes[stack[-1]].tag == "p" or nodes[stack[-1]].tag in ENDS.get(tag, ()):
-                stack.pop()
+                opened[nodes[stack.pop()].tag] -= 1
                 while tag == "tr" and nodes[stack[-1]].tag in ENDS["tr"]:
-                    stack.pop()
+                    opened[nodes[stack.pop()].tag] -= 1
             order += 1
             around = 0
             nodes.append(Node(tag, stack[-1], _hints(m[3] or m[6] or ""), len(stack), order, m.start()))
             nodes[stack[-1]].children.append(len(nodes) - 1)
             stack.append(len(nodes) - 1)
+            opened[tag] += 1
         elif len(stack) == 1 and tag not in VOID:
             around |= _hints(m[3] or m[6] or "")
     if at < len(page):

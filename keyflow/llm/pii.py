@@ -14,17 +14,18 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from keyflow.llm.common import LONG, STRING, struct_of
-from keyflow.llm.spans import Span, apart_from, digest, mask, render
+from keyflow.llm.spans import Span, apart_from, digest, render
 from keyflow.llm.tagger import Tagger
 
 KINDS = ("email", "ip", "card", "phone")
@@ -34,6 +35,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DIGITS = re.compile(r"[0-9]+")
 ANY_SIGN = re.compile(r"[0-9@]")
 
 # An e-mail address has an at sign or a spelled one, and then every window that holds the address has a SIGN.
@@ -117,10 +119,15 @@ def practice_text(r: random.Random) -> tuple[str, list[Span]]:
         at = r.choice(("@", "@", " @ ", "@ ", " @"))
         return f"{a}{r.choice(('', '.' + word(), digits(2), '.' + digits(2)))}{at}{b}{r.choice(('.', '.', ' . ' if ' ' in at else '.'))}{c}"
 
+    def card() -> str:
+        number = digits(15)
+        number += next(d for d in "0123456789" if luhn(number + d))
+        return r.choice(("", " ", "-", ".")).join(number[i:i + 4] for i in range(0, 16, 4))
+
     makers = {
         "email": email,
         "ip": lambda: ".".join(str(r.randint(0, 255)) for _ in range(4)),
-        "card": lambda: r.choice(("", " ", "-", ".")).join(digits(4) for _ in range(4)),
+        "card": card,
         "phone": lambda: r.choice((f"+{digits(2)} {digits(3)}{sep}{digits(7)}", f"({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}",
                                    f"0{digits(3)}{sep}{digits(3)}{sep}{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"+{digits(11)}")),
     }
@@ -191,9 +198,39 @@ def _spans_in(tags: np.ndarray, start: int, length: int) -> Iterator[Span]:
         i += 1
 
 
+def card_spans(text: str, span: Span) -> Iterator[Span]:
+    """The valid card numbers in a stretch of digit groups, from the left and as long as possible."""
+    groups = list(DIGITS.finditer(text, span.start, span.end))
+    i = 0
+    while i < len(groups):
+        digits, end = "", 0
+        for j in range(i, len(groups)):
+            digits += groups[j][0]
+            if len(digits) > 19:
+                break
+            if len(digits) >= 12 and luhn(digits):
+                end = j + 1
+        if end:
+            yield Span("card", groups[i].start(), groups[end - 1].end(), groups[i].start())
+        i = max(end, i + 1)
+
+
 MIN_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
 
 
+def reconciled(text: str, spans: list[Span]) -> list[Span]:
+    """The likely ones of a text's tagged spans, by place; of crossing spans the longest stays."""
+    kept: list[Span] = []
+    likely = {c for s in spans for c in (card_spans(text, s) if s.kind == "card" else (s,))}
+    for s in sorted(likely, key=lambda s: (s.start - s.end, s.start, s.kind)):
+        part = text[s.start:s.end]
+        if sum(c.isdigit() for c in part) >= MIN_DIGITS[s.kind] and (s.kind != "email" or AT.search(part)):
+            i = bisect(kept, s.start, key=lambda k: k.start)
+            if (i == 0 or kept[i - 1].end <= s.start) and (i == len(kept) or kept[i].start >= s.end):
+                kept.insert(i, s)
+    return kept
+
+
 def tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
     """The tagger's spans of every text, reconciled over its windows."""
     places = [(k, a) for k, t in enumerate(texts) for a in _windows(t)]
@@ -206,15 +243,7 @@ def tagged_spans(texts: list[str], model: Tagger) -> list[list[Span]]:
             row[:len(own)] = own
         for (k, a), tags in zip(part, model.tag(grid), strict=True):
             found[k] += _spans_in(tags, a, len(texts[k]))
-    out = []
-    for text, spans in zip(texts, found, strict=True):
-        kept: list[Span] = []
-        for s in sorted(set(spans), key=lambda s: (s.start - s.end, s.start, s.kind)):
-            part = text[s.start:s.end]
-            if sum(c.isdigit() for c in part) >= MIN_DIGITS[s.kind] and (s.kind != "email" or AT.search(part)) and apart_from([s], kept):
-                kept.append(s)
-        out.append(kept)
-    return out
+    return [reconciled(text, spans) for text, spans in zip(texts, found, strict=True)]
 
 
 def personal_spans(texts: list[str], model: Tagger) -> list[tuple[list[Span], list[Span]]]:
@@ -240,15 +269,3 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     return docs.select(id_column, scan(F.col(text_column)).alias("found")).select(id_column, "found.*")
 
-
-def mask_personal_data(docs: DataFrame) -> Column:
-    """A column function: text -> text with every span replaced by ``[PRIVATE]``; null stays null."""
-    model = docs.sparkSession.sparkContext.broadcast(train())
-
-    @pandas_udf(STRING)
-    def masked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            found = personal_spans([t or "" for t in batch], model.value)
-            yield pd.Series([t if t is None else mask(t, a + b, "[PRIVATE]") for t, (a, b) in zip(batch, found, strict=True)], dtype=object)
-
-    return masked

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from keyflow.llm.decontaminate import with_contamination
+from keyflow.llm.decontaminate import WindowIndex, with_contamination
 from tests.llm.texts import frame, odd_texts, prose
 
 
@@ -45,3 +45,11 @@ def test_matches_a_direct_search(spark, block_words):
 def test_empty_benchmark(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert [r["result"]["n_hit"] for r in with_contamination(frame(spark, ["a b"]), bench, "result").collect()] == [0]
+
+
+def test_repeated_words_cost_one_look_up_each():
+    """An item and a text of one word over and over: one place to compare, one stretch found."""
+    index = WindowIndex([("a", [b"no"] * 500), ("b", [b"no", b"yes"] * 250)], {})
+    assert sum(map(len, index.places.values())) <= 4
+    stretches, items = index.hits([b"x", *[b"no"] * 200_000, b"x"])
+    assert stretches == [(1, 200_001)] and items == {"a"}

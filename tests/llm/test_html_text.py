@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from keyflow.llm import html_text
@@ -63,3 +65,23 @@ def test_nothing_is_kept_inside_a_rejected_element():
     assert [n.tag for n in nodes] == ["html", "div", "div", "p", "p"]
     assert html_text.decode(nodes, np.array([0, 2, -5, 3, 1.0])).tolist() == [True, True, False, False, True]
     assert html_text.decode(nodes, np.array([0, 2, -2, 3, 1.0])).tolist() == [True] * 5
+
+
+def test_articles_inside_page_wide_wrappers():
+    """A form around the whole page, or a wrapper named after the sidebar in it, doesn't take the article with it."""
+    lines = ["The river rises in the hills, and people say that it always has.",
+             "It brings salt to the sea, year after year, and the sea keeps it.", "Nothing else is known about it, but people go on asking."]
+    article, links = "".join(f"<p>{x}</p>" for x in lines), '<ul><li><a href="/a">Home</a></li><li><a href="/b">News</a></li></ul>'
+    pages = [f'<form method="post" id="aspnetForm"><div class="menu">{links}</div><div class="content">{article}</div></form>',
+             f'<nav>{links}</nav><div class="layout with-sidebar">{article}<div class="sidebar">{links}</div></div>']
+    assert html_text.main_texts([f"<html><body>{p}</body></html>" for p in pages], html_text.train()) == ["\n".join(lines)] * 2
+
+
+def test_stray_end_tags_take_linear_time():
+    """End tags without a start, below many open elements."""
+    seconds = []
+    for n in (15_000, 30_000):
+        start = time.process_time()
+        parse("<div>" * n + "</section>" * n)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 3 * seconds[0]

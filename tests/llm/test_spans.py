@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 from keyflow.llm import pii, secret_scan
@@ -87,6 +88,26 @@ def test_tagger_finds_addresses_wherever_they_lie():
     assert pii.tagged_spans(["we meet at the river (at noon) and look at it"] * 2, pii.train()) == [[], []]
 
 
+def test_tagged_cards_are_valid():
+    """Of digit groups that look like cards, only valid numbers count, each by itself."""
+    good, bad = "4111 1111 1111 1111 5500 0000 0000 0004", "4111.1111.1111.1112"
+    cut = lambda t: [t[s.start:s.end] for s in pii.card_spans(t, Span("card", 0, len(t), 0))]
+    assert cut(good) == ["4111 1111 1111 1111", "5500 0000 0000 0004"] and cut(bad) == [] and cut(bad[:-1] + "1") == ["4111.1111.1111.1111"]
+    texts = [f"paid with {t} on the river " * 3 for t in (good, bad)]
+    for text, spans in zip(texts, pii.tagged_spans(texts, pii.train()), strict=True):
+        assert all(pii.luhn(re.sub("[^0-9]", "", text[s.start:s.end])) for s in spans if s.kind == "card")
+
+
+def test_long_phone_lists_take_linear_time():
+    line, seconds = "call (555) 010-9999 now\n", []
+    for n in (20_000, 40_000):
+        spans = [Span("phone", len(line) * i + a, len(line) * i + 19, len(line) * i + a) for i in range(n) for a in (5, 6)]
+        start = time.process_time()
+        assert len(pii.reconciled(line * n, spans)) == n
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 3 * seconds[0]
+
+
 def test_personal_data_of_documents(spark):
     texts = ["write to jo.doe@mail.example.com or +1 (555) 010-9999", "no numbers here", *odd_texts()]
     rows = {r["doc_id"]: r for r in pii.find_personal_data(frame(spark, texts)).collect()}
