@@ -83,3 +83,11 @@ def order_status(value: Column, prefix: str = ORDER_PREFIX, cutoff: int = ORDER_
 def sql_digit_translation(column_sql: str) -> str:
     """SQL ``translate`` call mapping Unicode decimal digits to ASCII, for SQL checks."""
     return f"translate({column_sql}, '{UNICODE_DIGITS}', '{ASCII_DIGITS}')"
+
+
+LAST_TIME = 253_402_300_799_999  # the end of the year 9999, in epoch milliseconds
+
+
+def usable_time(millis: Column) -> Column:
+    """Whether an order time can be a timestamp: negative ones and those after the year 9999 can't."""
+    return millis.between(0, LAST_TIME)

@@ -8,12 +8,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from keyflow.functions import codecs
+from keyflow.functions.orders import usable_time
 from keyflow.operators import aggregates, quality, scans, snapshots, windows
+from keyflow.operators.processor import beyond
 from keyflow.plans.common import DEFAULT_AS_OF, Log, as_of_column, distinct_sql, sql_ts
+from keyflow.session import new_work_dir
+from keyflow.sources import sinks
 from keyflow.sources.logs import read_table
+from keyflow.sources.sinks import MergeTable
 
 TOPIC = "electronic_order_log"
 
@@ -84,10 +91,51 @@ GROUP BY 1 HAVING count(*) >= 2
 """
 
 
-def product_price_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final total price per product key (the keyed aggregation's table)."""
-    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", _price().alias("price"))
-    return aggregates.keyed_total(rows, "key", F.col("price"))
+PRODUCT_STORE = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("key", T.StringType()),
+                              T.StructField("total", T.DoubleType()), T.StructField("records", T.LongType()),
+                              T.StructField("last_offset", T.LongType()), T.StructField("last_ts", T.TimestampType())])
+
+
+def product_store(spark: SparkSession, path: str) -> MergeTable:
+    """The per-partition product store: total price, record count, last offset and last ts."""
+    return MergeTable(spark, path, PRODUCT_STORE, lambda df: df.groupBy("partition", "key").agg(
+        F.sum("total").alias("total"), F.sum("records").alias("records"),
+        F.max("last_offset").alias("last_offset"), F.max("last_ts").alias("last_ts")))
+
+
+def store_rows(records: DataFrame, price: Column) -> DataFrame:
+    """What a batch of distinct keyed records adds to the product store."""
+    return records.groupBy("partition", "key").agg(
+        F.coalesce(F.sum(price), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("records"),
+        F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts"))
+
+
+def continue_store(spark: SparkSession, data_dir: str, path: str) -> MergeTable:
+    """Take the records that the product store at ``path`` has not seen into it, as a new version."""
+    store = product_store(spark, path)
+    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
+    last = store.latest_version()
+    if last is not None:
+        rows = beyond(rows, store.read().select("partition", F.col("last_offset").alias("offset")))
+    store.commit(store_rows(rows, F.col("price")), 0 if last is None else last + 1)
+    return store
+
+
+def product_price_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Total price per product key, from a store that a later run with the same ``path`` continues.
+
+    Each run appends the totals that it changed to the log ``<path>/updates``, as UTF-8
+    keys and 8-byte big-endian doubles.
+    """
+    path = path or new_work_dir(spark, "product_price_totals")
+    store = continue_store(spark, data_dir, f"{path}/store")
+    version = store.latest_version()
+    totals = store.read().groupBy("key").agg(F.sum("total").alias("total"), F.max("last_offset").alias("_last"))
+    before = store.before(version).groupBy("key").agg(F.max("last_offset").alias("_before"))
+    changed = totals.join(before, "key", "left").where(F.col("_before").isNull() | (F.col("_last") > F.col("_before")))
+    sinks.append_log(changed.select(codecs.utf8_bytes(F.col("key")).alias("key"), codecs.double_be_bytes(F.col("total")).alias("value")),
+                     f"{path}/updates", version)
+    return totals.select("key", "total")
 
 
 PRODUCT_PRICE_TOTALS_SQL = f"""
@@ -195,7 +243,7 @@ FROM w GROUP BY "key", ws
 
 
 def _usable_time():
-    return F.col("value").isNotNull() & (F.col("value.time") >= 0)
+    return F.col("value").isNotNull() & usable_time(F.col("value.time"))
 
 
 def _event_time():
@@ -259,10 +307,15 @@ def _late(spark: SparkSession, data_dir: str, rows_per_chunk: int) -> DataFrame:
 
 
 def late_order_records(spark: SparkSession, data_dir: str,
-                       rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Records dropped as late by hourly record-time windows, with the clock that rejected them."""
-    return _late(spark, data_dir, rows_per_chunk).select("partition", "offset", "key", "ts",
-                                                        "window_start", "clock")
+                       rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Records dropped as late by hourly record-time windows, with the clock that rejected them.
+
+    They are written to the side folder ``path`` (a new one by default) and read back from it.
+    """
+    path = path or new_work_dir(spark, "late_orders")
+    late = _late(spark, data_dir, rows_per_chunk).select("partition", "offset", "key", "ts", "window_start", "clock")
+    sinks.append_log(late, path, batch_id=0)
+    return sinks.read_output_log(spark, path)
 
 
 _LATE_SQL = f"""
@@ -330,7 +383,7 @@ def window_drop_comparison(spark: SparkSession, data_dir: str,
         return [F.count_if(these).alias(count), F.coalesce(F.sum(F.when(these, F.col("price"))), F.lit(0.0)).alias(total)]
 
     late, dropped = F.col("late"), F.col("_dropped")
-    return judged.groupBy("window_start").agg(
+    return judged.groupBy("window_start", "window_end").agg(
         *count_and_total(~late, "record_orders", "record_total"),
         *count_and_total(~dropped, "watermark_orders", "watermark_total"),
         *count_and_total(dropped & ~late, "lost_orders", "lost_price"))
@@ -348,7 +401,7 @@ w AS (SELECT batch, max(newest) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PREC
 j AS (SELECT ws, struct_extract(value, 'price') AS price, coalesce(ws + 3900000000 <= clock, FALSE) AS late,
              coalesce(ws + 3900000000 <= mark, FALSE) AS dropped
       FROM r JOIN b USING ("partition", "offset") JOIN w USING (batch))
-SELECT {sql_ts('ws')} AS window_start,
+SELECT {sql_ts('ws')} AS window_start, {sql_ts('ws + 3600000000')} AS window_end,
        count(*) FILTER (NOT late) AS record_orders, coalesce(sum(price) FILTER (NOT late), 0.0) AS record_total,
        count(*) FILTER (NOT dropped) AS watermark_orders, coalesce(sum(price) FILTER (NOT dropped), 0.0) AS watermark_total,
        count(*) FILTER (dropped AND NOT late) AS lost_orders, coalesce(sum(price) FILTER (dropped AND NOT late), 0.0) AS lost_price
@@ -371,12 +424,12 @@ FROM ({distinct_sql(TOPIC, "value IS NOT NULL AND struct_extract(value, 'time')
 """
 
 
-def processor_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per partition and product: total price, record count, last offset and last ts."""
-    k = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
-    return k.groupBy("partition", "key").agg(
-        F.coalesce(F.sum("price"), F.lit(0.0)).alias("total"), F.count(F.lit(1)).alias("records"),
-        F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts"))
+def processor_store_totals(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Per partition and product: total price, record count, last offset and last ts.
+
+    The store is kept in a folder; a later run with the same ``path`` continues it.
+    """
+    return continue_store(spark, data_dir, path or new_work_dir(spark, "processor_store")).read()
 
 
 PROCESSOR_STORE_TOTALS_SQL = f"""

@@ -15,9 +15,7 @@ from keyflow.functions import codecs, orders
 
 from keyflow.plans import electronic
 from keyflow.plans.common import Log
-from keyflow.plans.operations import TOTALS
 from keyflow.sources import sinks
-from keyflow.sources.sinks import VersionedTable
 
 
 def _doubles_log(df: DataFrame, partition: str | None = None, ts: str | None = None) -> DataFrame:
@@ -59,23 +57,6 @@ def publish_final_totals(spark: SparkSession, data_dir: str, out: str, by_order_
     return sinks.read_output_log(spark, out)
 
 
-def publish_late_records(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> DataFrame:
-    """Write the records dropped as late, with their clock, to a side folder."""
-    sinks.append_log(electronic.late_order_records(spark, data_dir), out, batch_id)
-    return sinks.read_output_log(spark, out)
-
-
-def publish_product_totals(spark: SparkSession, data_dir: str, table: str, out: str,
-                           version: int = 0) -> DataFrame:
-    """Keep product totals as a named versioned table and write each key's total to an output log
-    of 8-byte doubles."""
-    totals = electronic.product_price_totals(spark, data_dir)
-    t = VersionedTable(spark, table, TOTALS)
-    t.commit(totals, version)
-    sinks.append_log(_doubles_log(t.read(version)), out, version)
-    return t.read(version)
-
-
 def publish_snapshots(spark: SparkSession, data_dir: str, out: str, batch_id: int = 0) -> DataFrame:
     """Write periodic snapshot rows as an output log of UTF-8 keys and 8-byte doubles."""
     snaps = electronic.periodic_price_snapshots(spark, data_dir)
@@ -93,14 +74,5 @@ def publish_wire_export(spark: SparkSession, data_dir: str, out: str, batch_id:
     return sinks.read_output_log(spark, out)
 
 
-def publish_store_totals(spark: SparkSession, data_dir: str, table: str, version: int = 0) -> DataFrame:
-    """Keep the per-partition product store (total, count, last offset and ts) as a versioned table;
-    each run writes the store over the whole log as the given version."""
-    store = electronic.processor_store_totals(spark, data_dir)
-    t = VersionedTable(spark, table, store.schema)
-    t.commit(store, version)
-    return t.read(version)
-
-
 __all__ = [n for n in dir() if n.startswith("publish_")]
 

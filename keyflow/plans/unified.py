@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.orders import usable_time
 from keyflow.plans.codecs import wire_ingest_job
 from keyflow.plans.common import Log
 from keyflow.session import new_work_dir
@@ -13,7 +14,7 @@ from keyflow.sources import sinks
 
 def _feed(orders: DataFrame, name: str, product: Column, price: Column) -> DataFrame:
     """Orders (partition, offset, order_id, user_id, time, ...) in the table's columns."""
-    order_ts = F.when(F.col("time") >= 0, F.timestamp_millis("time"))
+    order_ts = F.when(usable_time(F.col("time")), F.timestamp_millis("time"))
     return orders.select(F.lit(name).alias("feed"), "order_id", "partition", "offset", product.alias("product_id"),
                          "user_id", price.cast("double").alias("price"), order_ts.alias("order_ts"))
 

@@ -27,6 +27,7 @@ from keyflow.functions import codecs, orders, wire
 from keyflow.operators import aggregates, scans, snapshots, tables, windows
 from keyflow.operators.processor import ProcessorStore
 from keyflow.plans.codecs import write_ingest_batch
+from keyflow.plans.electronic import product_store, store_rows
 from keyflow.plans.idle import IDLE_PRODUCTS, orders_with_prices
 from keyflow.plans.milestones import SALES_MILESTONES, priced_orders
 from keyflow.plans.operations import TOTALS, upsert_totals
@@ -184,19 +185,6 @@ def running_totals(spark: SparkSession, source: str, state: str, out: str, check
     return _start_batches(read_log_stream(spark, source, "electronic_order_log"), per_batch, checkpoint, **trigger)
 
 
-SNAPSHOT_TOTALS = T.StructType([T.StructField("partition", T.IntegerType()),
-                                T.StructField("key", T.StringType()), T.StructField("total", T.DoubleType()),
-                                T.StructField("records", T.LongType()), T.StructField("last_offset", T.LongType()),
-                                T.StructField("last_ts", T.TimestampType())])
-
-
-def product_store(spark: SparkSession, path: str) -> MergeTable:
-    """The per-partition product store: total price, record count, last offset and last ts."""
-    return MergeTable(spark, path, SNAPSHOT_TOTALS, lambda df: df.groupBy("partition", "key").agg(
-        F.sum("total").alias("total"), F.sum("records").alias("records"),
-        F.max("last_offset").alias("last_offset"), F.max("last_ts").alias("last_ts")))
-
-
 CLOCKS = T.StructType([T.StructField("partition", T.IntegerType()),
                        T.StructField("clock", T.TimestampType())])
 
@@ -226,9 +214,7 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
                                       codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
                                       codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
                          out, batch_id)
-        totals.commit(k.groupBy("partition", "key").agg(
-            F.sum("value.price").alias("total"), F.count(F.lit(1)).alias("records"),
-            F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts")), batch_id)
+        totals.commit(store_rows(k, F.col("value.price")), batch_id)
         clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
     s = read_log_stream(spark, source, "electronic_order_log")
@@ -258,7 +244,7 @@ def hourly_final_totals(spark: SparkSession, source: str, out: str, checkpoint:
     """
     s = _keyed(read_log_stream(spark, source, "electronic_order_log"))
     if payload_time:
-        s = s.where(F.col("value.time") >= 0).withColumn("event_time", F.timestamp_millis("value.time"))
+        s = s.where(orders.usable_time(F.col("value.time"))).withColumn("event_time", F.timestamp_millis("value.time"))
     else:
         s = s.withColumn("event_time", F.col("ts"))
     once = s.withWatermark("event_time", delay).groupBy("key", F.window("event_time", size), *POSITION).agg(
@@ -375,7 +361,7 @@ def exact_final_totals(spark: SparkSession, source: str, state: str, out: str, c
         still = open_windows.before(batch_id)
         k = _keyed(batch)
         if payload_time:
-            k = k.where(F.col("value.time") >= 0).withColumn("_event", F.timestamp_millis("value.time"))
+            k = k.where(orders.usable_time(F.col("value.time"))).withColumn("_event", F.timestamp_millis("value.time"))
         else:
             k = k.withColumn("_event", F.col("ts"))
         rows = k.select("partition", "offset", "key", F.col("_event").alias("ts"),

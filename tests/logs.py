@@ -8,8 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 from keyflow.sources.schemas import LOG_SCHEMAS
 
-# Minute 0 of the window fixtures: midnight 2022-03-18 in Europe/Paris (1647558000000 ms).
-ORIGIN = datetime(2022, 3, 17, 23, 0, tzinfo=timezone.utc)
+# Minute 0 of the small logs, at a full hour.
+ORIGIN = datetime(2024, 5, 14, 8, 0, tzinfo=timezone.utc)
 
 
 def at(minutes: float = 0, seconds: float = 0) -> datetime:
@@ -20,7 +20,7 @@ def epoch_ms(t: datetime) -> int:
     return int((t - datetime(1970, 1, 1, tzinfo=timezone.utc)) / timedelta(milliseconds=1))
 
 
-def order(key, price, t, order_id="instore-1", user="10261998", time_ms=None):
+def order(key, price, t, order_id="order-1", user="user-1", time_ms=None):
     """An electronic order value (order_id, electronic_id, user_id, price, time)."""
     return (order_id, key, user, float(price), epoch_ms(t) if time_ms is None else time_ms)
 

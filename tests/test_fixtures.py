@@ -14,11 +14,10 @@ def _values(df, col):
 
 
 def test_order_separation_keeps_numbers_above_cutoff(spark):
-    texts = ["orderNumber-1001", "orderNumber-5000", "orderNumber-3330", "orderNumber-8400",
-             "orderNumber-999", "bogus-1", "bogus-2"]
+    texts = ["orderNumber-20450", "bogus-4", "orderNumber-1000", "orderNumber-1001", "orderNumber-77"]
     d = write_logs(spark, order_text_log=log_rows([(None, t, at(0)) for t in texts]))
     out = order_text.order_separation(spark, d)
-    assert _values(out, "order_number") == ["1001", "3330", "5000", "8400"]
+    assert _values(out, "order_number") == ["1001", "20450"]
     assert all(r["key"] is None for r in out.collect())
 
 
@@ -37,14 +36,13 @@ def test_order_number_is_strict(spark):
 
 
 def test_table_filter_takes_latest_first(spark):
-    values = ["orderNumber-999", "bogus-1", "1001", "orderNumber-5000", "bogus-2",
-              "orderNumber-3330", "orderNumber-8400"]
-    d = write_logs(spark, order_text_log=log_rows([("order-key", v, at(0)) for v in values]))
+    values = ["orderNumber-12", "orderNumber-1500", "bogus-7", "bogus-8", "orderNumber-4100"]
+    d = write_logs(spark, order_text_log=log_rows([("cust-9", v, at(0)) for v in values]))
     table = order_text.latest_order_numbers(spark, d).collect()
-    assert [(r["key"], r["order_number"]) for r in table] == [("order-key", "8400")]
+    assert [(r["key"], r["order_number"]) for r in table] == [("cust-9", "4100")]
     changes = order_text.latest_order_changelog(spark, d).orderBy("offset").collect()
     assert [(r["offset"], r["order_number"]) for r in changes] == [
-        (3, "5000"), (4, None), (5, "3330"), (6, "8400")]
+        (1, "1500"), (2, None), (4, "4100")]
 
 
 def test_deleted_or_failing_latest_value_removes_the_key(spark):
@@ -63,29 +61,28 @@ def test_deleted_or_failing_latest_value_removes_the_key(spark):
 
 
 def test_keyed_totals(spark):
-    prices = [2000.00, 1999.23, 4500.00, 1333.98]
+    prices = [12.50, 0.99, 7.01, 30.25]
     d = write_logs(spark, electronic_order_log=log_rows(
-        [("HDTV-2333", order("HDTV-2333", p, at(0, 10 * i)), at(0, 10 * i)) for i, p in enumerate(prices)]))
-    assert electronic.product_price_totals(spark, d).collect()[0]["total"] == pytest.approx(9833.21)
+        [("lamp-3", order("lamp-3", p, at(i)), at(i)) for i, p in enumerate(prices)]))
+    assert electronic.product_price_totals(spark, d).collect()[0]["total"] == pytest.approx(50.75)
     running = electronic.product_running_totals(spark, d).orderBy("offset").collect()
-    assert [round(r["running_total"], 2) for r in running] == [2000.0, 3999.23, 8499.23, 9833.21]
+    assert [round(r["running_total"], 2) for r in running] == [12.5, 13.49, 20.5, 50.75]
     cents = electronic.product_total_cents(spark, d).collect()[0]
-    assert (cents["total_cents"], cents["orders"]) == (983321, 4)
+    assert (cents["total_cents"], cents["orders"]) == (5075, 4)
 
 
-def test_small_keyed_total(spark):
-    d = write_logs(spark, electronic_order_log=log_rows(
-        [("one", (str(i + 1), "one", u, p, 5), at(0)) for i, (u, p) in
-         enumerate([("lindqvist", 5.0), ("tolven", 15.0), ("sorel", 25.0)])]))
+def test_refunds_lower_a_total(spark):
+    prices = [3.5, -1.0, 8.0]
+    d = write_logs(spark, electronic_order_log=log_rows([("radio-9", order("radio-9", p, at(5)), at(5)) for p in prices]))
     running = electronic.product_running_totals(spark, d).orderBy("offset").collect()
-    assert [r["running_total"] for r in running] == [5.0, 20.0, 45.0]
+    assert [r["running_total"] for r in running] == [3.5, 2.5, 10.5]
 
 
-WINDOW_ROWS = [(0, "HDTV-2333", "u-1001", 2000.00), (15, "HDTV-2333", "u-1003", 1999.23),
-               (30, "HDTV-2333", "u-1004", 4500.00), (45, "HDTV-2333", "u-1005", 1333.98),
-               (63, "HDTV-2333", "u-1005", 1333.98), (63, "SUPER-WIDE-TV-2333", "u-1005", 5333.98),
-               (108, "SUPER-WIDE-TV-2333", "u-1005", 4333.98),
-               (130, "SUPER-WIDE-TV-2333", "u-1005", 4333.98)]
+# Orders of two hours and a bit: the first hour closes with the sixth order, the second with the last.
+WINDOW_ROWS = [(4, "lamp-3", "ann", 12.50), (9, "kettle-7", "bob", 30.00), (21, "lamp-3", "bob", 7.25), (58, "kettle-7", "cy", 1.10),
+               (61, "radio-9", "ann", 99.00), (67, "lamp-3", "dee", 3.00), (119, "kettle-7", "ann", 20.40), (126, "radio-9", "cy", 5.00)]
+FIRST_HOUR = [("kettle-7", 0, 31.10), ("lamp-3", 0, 19.75)]
+BOTH_HOURS = [("kettle-7", 0, 31.10), ("kettle-7", 60, 20.40), ("lamp-3", 0, 19.75), ("lamp-3", 60, 3.00), ("radio-9", 60, 99.00)]
 
 
 def _window_log(rows, record_minute=None):
@@ -99,13 +96,11 @@ def _finals(df):
 
 
 def test_final_windows_withhold_open_windows(spark):
-    first_seven = write_logs(spark, electronic_order_log=_window_log(WINDOW_ROWS[:7]))
-    assert _finals(electronic.hourly_final_totals(spark, first_seven)) == [("HDTV-2333", 0, 9833.21)]
-    all_eight = write_logs(spark, electronic_order_log=_window_log(WINDOW_ROWS))
-    assert _finals(electronic.hourly_final_totals(spark, all_eight)) == [
-        ("HDTV-2333", 0, 9833.21), ("HDTV-2333", 60, 1333.98), ("SUPER-WIDE-TV-2333", 60, 9667.96)]
-    assert sorted((r["key"], round(r["total"], 2)) for r in electronic.window_rekey(spark, all_eight).collect()) == [
-        ("HDTV-2333", 1333.98), ("HDTV-2333", 9833.21), ("SUPER-WIDE-TV-2333", 9667.96)]
+    for n, expected in ((5, []), (6, FIRST_HOUR), (8, BOTH_HOURS)):
+        d = write_logs(spark, electronic_order_log=_window_log(WINDOW_ROWS[:n]))
+        assert _finals(electronic.hourly_final_totals(spark, d)) == expected
+    assert sorted((r["key"], round(r["total"], 2)) for r in electronic.window_rekey(spark, d).collect()) == sorted(
+        (key, total) for key, _, total in BOTH_HOURS)
 
 
 def test_any_key_advances_stream_time(spark):
@@ -130,11 +125,17 @@ def test_late_records_follow_arrival_order(spark):
 
 def test_payload_time_replaces_record_time(spark):
     d = write_logs(spark, electronic_order_log=_window_log(WINDOW_ROWS, record_minute=0))
-    assert _finals(electronic.hourly_final_totals_by_order_time(spark, d)) == [
-        ("HDTV-2333", 0, 9833.21), ("HDTV-2333", 60, 1333.98), ("SUPER-WIDE-TV-2333", 60, 9667.96)]
+    assert _finals(electronic.hourly_final_totals_by_order_time(spark, d)) == BOTH_HOURS
     assert _finals(electronic.hourly_final_totals(spark, d)) == []
 
 
+def test_order_times_beyond_the_calendar_are_unusable(spark):
+    rows = [("tv", order("tv", 1.0, at(0), time_ms=t), at(0)) for t in (5, -1, 2 ** 62)]
+    d = write_logs(spark, electronic_order_log=log_rows(rows))
+    assert [r["offset"] for r in electronic.order_time_assignment(spark, d).collect()] == [0]
+    assert electronic.hourly_final_totals_by_order_time(spark, d).collect() == []
+
+
 def _snapshots(df):
     return sorted((int((epoch_ms(r["tick_ts"].replace(tzinfo=at(0).tzinfo)) - epoch_ms(at(0))) // 1000),
                    r["key"], round(r["total"], 2)) for r in df.collect())
@@ -149,11 +150,11 @@ def test_snapshots_report_every_key_at_each_tick(spark):
 
 
 def test_snapshot_totals_never_reset(spark):
-    rows = [(0, 2000.00), (10, 1999.23), (20, 4500.00), (32, 1333.98), (62, 1333.98)]
+    rows = [(3, 10.0), (14, 2.5), (31, 4.0), (45, 1.5), (95, 2.0)]
     d = write_logs(spark, electronic_order_log=log_rows(
-        [("HDTV-2333", order("HDTV-2333", p, at(0, s)), at(0, s)) for s, p in rows]))
+        [("kettle-7", order("kettle-7", p, at(0, s)), at(0, s)) for s, p in rows]))
     assert _snapshots(electronic.periodic_price_snapshots(spark, d)) == [
-        (0, "HDTV-2333", 2000.0), (32, "HDTV-2333", 9833.21), (62, "HDTV-2333", 11167.19)]
+        (3, "kettle-7", 10.0), (31, "kettle-7", 16.5), (95, "kettle-7", 20.0)]
 
 
 def _user(name, address, uid):
@@ -161,22 +162,14 @@ def _user(name, address, uid):
 
 
 def test_combined_orders_join_and_enrich(spark):
-    # Made-up users, addresses and orders for the test.
-    user_rows = log_rows([("u-1001", _user("Mira Tolven", "12 Harbour Row", "u-1001"), at(0)),
-                          ("u-1002", _user("Oskar Lindqvist", "9 Mill Lane", "u-1002"), at(0))])
-    electronic_rows = log_rows([
-        ("television-2333", ("kitchen-1", "television-2333", "u-1001", 0.0, epoch_ms(at(0, 1))), at(0, 1)),
-        ("laptop-5333", ("kitchen-2", "laptop-5333", "u-1002", 0.0, epoch_ms(at(0, 1))), at(0, 1))])
-    appliance_rows = log_rows([
-        ("u-1001", ("kitchen-1", "dishwasher-1333", "u-1001", epoch_ms(at(0, 2))), at(0, 2)),
-        ("u-1002", ("kitchen-2", "stove-2333", "u-1002", epoch_ms(at(0, 2))), at(0, 2))])
-    d = write_logs(spark, user_log=user_rows, electronic_order_log=electronic_rows,
-                   appliance_order_log=appliance_rows)
+    # Made-up users and orders for the test; nobody is known as "eve".
+    d = write_logs(spark,
+                   user_log=log_rows([("ann", _user("Ann Sorel", "3 Quay", "ann"), at(1)), ("bob", _user("Bob Ilves", "8 Lea", "bob"), at(2))]),
+                   electronic_order_log=log_rows([("phone-4", ("e7", "phone-4", u, 9.0, 0), at(m)) for u, m in (("ann", 12), ("eve", 13), ("bob", 90))]),
+                   appliance_order_log=log_rows([(u, ("a7", "fridge-1", u, 0), at(m)) for u, m in (("ann", 40), ("eve", 14), ("bob", 15))]))
     out = combined.combined_orders(spark, d, clock_ms=123).collect()
-    got = sorted((r["key"], r["electronic_order_id"], r["appliance_order_id"], r["appliance_id"],
-                  r["user_name"], r["time"]) for r in out)
-    assert got == [("u-1001", "kitchen-1", "kitchen-1", "dishwasher-1333", "Mira Tolven", 123),
-                   ("u-1002", "kitchen-2", "kitchen-2", "stove-2333", "Oskar Lindqvist", 123)]
+    got = sorted((r["key"], r["electronic_order_id"], r["appliance_order_id"], r["appliance_id"], r["user_name"], r["time"]) for r in out)
+    assert got == [("ann", "e7", "a7", "fridge-1", "Ann Sorel", 123), ("eve", None, None, None, None, None)]
 
 
 def test_interval_join_bounds_are_inclusive(spark):

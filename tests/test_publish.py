@@ -27,11 +27,3 @@ def test_final_totals_log_carries_doubles(spark, small_dir):
     finals = electronic.hourly_final_totals(spark, small_dir).collect()
     got = sorted((r["key"].decode(), struct.unpack(">d", r["value"])[0]) for r in written)
     assert got == sorted((r["key"], r["total"]) for r in finals)
-
-
-def test_store_and_totals_tables(spark, small_dir):
-    base = tempfile.mkdtemp(prefix="keyflow-pub-")
-    totals = publish.publish_product_totals(spark, small_dir, f"{base}/totals", f"{base}/out")
-    assert totals.count() == electronic.product_price_totals(spark, small_dir).count()
-    store = publish.publish_store_totals(spark, small_dir, f"{base}/store")
-    assert store.count() == electronic.processor_store_totals(spark, small_dir).count()

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import struct
+
 import pytest
 
 from keyflow.functions.avro import AvroDecodeError, Field, decode_record
-from keyflow.plans import milestones, order_text, users
+from keyflow.plans import electronic, milestones, order_text, users
 from keyflow.session import new_work_dir
+from keyflow.sources.sinks import last_batch, read_output_log
+from tests.logs import at, log_rows, order, write_logs
 
 
 @pytest.mark.parametrize(("topic", "job"), [("user_log", users.user_table_materialize),
@@ -24,6 +28,21 @@ def test_restart_on_a_longer_log(spark, small_dir, topic, job):
     assert sorted(map(str, job(spark, small_dir, path=table).collect())) == whole
 
 
+def test_totals_continue_on_a_longer_log(spark):
+    """Half a log and then all of it give the totals of one pass; each run publishes only the totals it changed."""
+    records = log_rows([(k, order(k, p, at(i)), at(i)) for i, (k, p) in enumerate([("a", 1.5), ("b", 2.0), ("a", 4.0), ("c", 8.0), (None, 3.0), ("c", -1.0)])])
+    path = new_work_dir(spark, "totals")
+    for end, totals, published in ((2, {"a": 1.5, "b": 2.0}, {"a": 1.5, "b": 2.0}), (6, {"a": 5.5, "b": 2.0, "c": 7.0}, {"a": 5.5, "c": 7.0}),
+                                   (6, {"a": 5.5, "b": 2.0, "c": 7.0}, {})):
+        folder = write_logs(spark, electronic_order_log=records[:end])
+        assert {r["key"]: r["total"] for r in electronic.product_price_totals(spark, folder, path).collect()} == totals
+        batch = last_batch(spark, f"{path}/updates")
+        log = read_output_log(spark, f"{path}/updates", batches=[batch]).collect()
+        assert {r["key"].decode(): struct.unpack(">d", r["value"])[0] for r in log} == published
+        store = electronic.processor_store_totals(spark, folder, f"{path}-processor").collect()
+        assert {r["key"]: r["total"] for r in store} == totals and sum(r["records"] for r in store) == min(end, 5)
+
+
 def test_number_beyond_64_bits_is_an_error():
     with pytest.raises(AvroDecodeError):
         decode_record([Field("n", "long")], b"\xff" * 9 + b"\x7f")
