@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyflow.plans import codecs, combined, electronic, milestones, operations, order_text, unified, users
+from keyflow.plans import bars, codecs, combined, electronic, milestones, operations, order_text, unified, users
 from keyflow.streaming import queries as streaming
 
 
@@ -29,6 +29,7 @@ _JOB_NAMES = {
     combined: ["order_interval_pairs", "appliance_user_asof", "combined_orders", "combined_order_miss_rate",
                "combined_order_backfill"],
     milestones: ["product_sales_milestones"],
+    bars: ["daily_price_bars"],
     unified: ["unified_order_table"],
     operations: ["log_quality_report", "resume_positions", "product_totals_upsert"],
     codecs: ["log_sink_roundtrip", "totals_log_codec", "wire_order_export", "wire_order_ingest"],
