@@ -1,18 +1,19 @@
 """Byte codecs for keys and values of output logs.
 
 Keys and text values are UTF-8.  Totals are 8-byte big-endian IEEE 754
-doubles.  UTF-8 conversion is a built-in expression; the double codec is an
-Arrow-batched pandas UDF working on whole NumPy arrays.
+doubles.  UTF-8 conversion is a built-in expression; the double codec works on
+whole Arrow arrays, without a loop over values.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 
 def utf8_bytes(text: Column) -> Column:
@@ -25,24 +26,22 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
-@pandas_udf(T.BinaryType())
-def _double_to_bytes(values: pd.Series) -> pd.Series:
-    mask = values.isna().to_numpy()
-    arr = values.fillna(0.0).to_numpy(dtype=">f8")
-    raw = arr.tobytes()
-    out = [None if mask[i] else raw[8 * i:8 * i + 8] for i in range(len(arr))]
-    return pd.Series(out, dtype=object)
-
-
-@pandas_udf(T.DoubleType())
-def _bytes_to_double(values: pd.Series) -> pd.Series:
-    out = np.full(len(values), np.nan)
-    valid = np.zeros(len(values), dtype=bool)
-    for i, b in enumerate(values):
-        if b is not None and len(b) == 8:
-            out[i] = np.frombuffer(b, dtype=">f8")[0]
-            valid[i] = True
-    return pd.Series(out).where(valid, None)
+@arrow_udf(T.BinaryType())
+def _double_to_bytes(values: pa.Array) -> pa.Array:
+    data = values.fill_null(0.0).to_numpy(zero_copy_only=False).astype(">f8").tobytes()
+    starts = np.arange(0, len(data) + 1, 8, dtype=np.int32).tobytes()
+    encoded = pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(starts), pa.py_buffer(data)])
+    return pc.if_else(values.is_valid(), encoded, pa.scalar(None, pa.binary()))
+
+
+@arrow_udf(T.DoubleType())
+def _bytes_to_double(values: pa.Array) -> pa.Array:
+    whole = pc.equal(pc.binary_length(values), 8).fill_null(False)
+    if not whole.true_count:
+        return pa.nulls(len(values), pa.float64())
+    filled = pc.if_else(whole, values, pa.scalar(bytes(8), values.type)).cast(pa.binary(8))
+    numbers = np.frombuffer(filled.buffers()[1], ">f8", len(values), 8 * filled.offset).astype(float)
+    return pa.array(numbers, mask=~whole.to_numpy(zero_copy_only=False))
 
 
 def double_be_bytes(value: Column) -> Column:

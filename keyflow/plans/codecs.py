@@ -56,28 +56,36 @@ def newest_schema(rows: list, subject: str) -> tuple[int, str]:
     return int(best["schema_id"]), best["schema_text"]
 
 
-def wire_order_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The electronic order log in wire form: UTF-8 key bytes and framed Avro values."""
+def wire_order_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The electronic order log in wire form: UTF-8 key bytes and framed Avro values.
+
+    The encoded records are written as a log folder of key, value and timestamp, ``path``,
+    and read back from it.
+    """
+    path = path or new_work_dir(spark, "wire_order_export")
     schema_id, text = newest_schema(registry(spark, data_dir), ELECTRONIC_SUBJECT)
     r = Log(spark, data_dir, "electronic_order_log").records
-    return r.select("partition", "offset", "ts", codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
-                    wire.encode_wire(F.col("value"), schema_id, text).alias("value_bytes"))
+    sinks.append_log(r.select("partition", "offset", codecs.utf8_bytes(F.col("key")).alias("key"),
+                              wire.encode_wire(F.col("value"), schema_id, text).alias("value"), "ts"), path, batch_id=0)
+    return sinks.read_output_log(spark, path).select(
+        "partition", "offset", "ts", F.col("key").alias("key_bytes"), F.col("value").alias("value_bytes"))
 
 
-def wire_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wire-format order feed decoded with its writer schemas; every record gets a status."""
-    rows = registry(spark, data_dir)
-    writers = {int(r["schema_id"]): r["schema_text"] for r in rows}
-    _, reader = newest_schema(rows, WIRE_SUBJECT)
-    r = Log(spark, data_dir, "order_wire_log").rows("ts", "key", "value")
-    return decode_wire_records(r, writers, reader)
+def wire_order_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The wire-format order feed decoded with its writer schemas; every record gets a status.
+
+    Decoded records are written to the typed table ``<path>/orders``, all others with
+    their raw bytes to ``<path>/quarantine``; the result is read back from both.
+    """
+    return ingested_records(spark, wire_ingest_job(spark, data_dir, path))
 
 
-def decode_wire_records(records: DataFrame, writers: dict[int, str], reader: str) -> DataFrame:
-    d = records.withColumn("_d", wire.decode_wire(F.col("value"), writers, reader))
-    return d.select("partition", "offset", "ts", codecs.utf8_text(F.col("key")).alias("key"),
-                    F.col("_d.status").alias("status"), F.col("_d.schema_id").alias("schema_id"),
-                    *[F.col(f"_d.{f}").alias(f) for f in ("order_id", "electronic_id", "user_id", "price", "time")])
+def ingested_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every record of an ingested wire feed with its status; fields are null unless it is ``ok``."""
+    ok = sinks.read_output_log(spark, f"{path}/orders").withColumn("status", F.lit(wire.OK))
+    bad = sinks.read_output_log(spark, f"{path}/quarantine").drop("value").withColumn("key", codecs.utf8_text(F.col("key")))
+    return ok.unionByName(bad, allowMissingColumns=True).select(
+        "partition", "offset", "ts", "key", "status", "schema_id", "order_id", "electronic_id", "user_id", "price", "time")
 
 
 def wire_ingest_job(spark: SparkSession, data_dir: str, out_path: str | None = None,

@@ -110,14 +110,20 @@ def store_rows(records: DataFrame, price: Column) -> DataFrame:
         F.max("offset").alias("last_offset"), F.max("ts").alias("last_ts"))
 
 
+def _unseen(log: Log, store: MergeTable) -> tuple[DataFrame, int]:
+    """The log's keyed records that the product store has not taken in, and the version they will make."""
+    rows = log.keyed_rows("key", "ts", _price().alias("price"))
+    last = store.latest_version()
+    if last is None:
+        return rows, 0
+    return beyond(rows, store.read().select("partition", F.col("last_offset").alias("offset"))), last + 1
+
+
 def continue_store(spark: SparkSession, data_dir: str, path: str) -> MergeTable:
     """Take the records that the product store at ``path`` has not seen into it, as a new version."""
     store = product_store(spark, path)
-    rows = Log(spark, data_dir, TOPIC).keyed_rows("key", "ts", _price().alias("price"))
-    last = store.latest_version()
-    if last is not None:
-        rows = beyond(rows, store.read().select("partition", F.col("last_offset").alias("offset")))
-    store.commit(store_rows(rows, F.col("price")), 0 if last is None else last + 1)
+    rows, version = _unseen(Log(spark, data_dir, TOPIC), store)
+    store.commit(store_rows(rows, F.col("price")), version)
     return store
 
 
@@ -251,23 +257,46 @@ def _event_time():
     return F.timestamp_millis(F.col("value.time"))
 
 
+def final_totals(log: Log, by_order_time: bool = False) -> DataFrame:
+    """Final hourly totals per product by record time or by the payload's order time, not written anywhere."""
+    event_time = _event_time() if by_order_time else F.col("ts")
+    usable = _usable_time() if by_order_time else F.col("value").isNotNull()
+    rows = log.rows("key", event_time.alias("event_time"), _price().alias("price"), where=F.col("key").isNotNull() & usable)
+    return windows.final_window_totals(rows, "event_time", F.col("price"), "key",
+                                       WINDOW_SECONDS, GRACE_SECONDS, chunking=log.chunking)
+
+
+def _through_log(totals: DataFrame, path: str) -> DataFrame:
+    """Write final totals to an output log and read them back.
+
+    The key is the product alone, in UTF-8, the value the total as an 8-byte big-endian
+    double; the record's timestamp is the end of its window.
+    """
+    sinks.append_log(totals.select(codecs.utf8_bytes(F.col("key")).alias("key"), codecs.double_be_bytes(F.col("total")).alias("value"),
+                                   F.col("window_end").alias("ts")), path, batch_id=0)
+    return sinks.read_output_log(totals.sparkSession, path).select(
+        codecs.utf8_text(F.col("key")).alias("key"), windows.plus(F.col("ts"), -WINDOW_SECONDS).alias("window_start"),
+        F.col("ts").alias("window_end"), codecs.double_from_be_bytes(F.col("value")).alias("total"))
+
+
 def hourly_final_totals(spark: SparkSession, data_dir: str,
-                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Final hourly totals per product by record time: closed windows only, late records dropped."""
-    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    rows = log.keyed_rows("key", "ts", _price().alias("price"))
-    return windows.final_window_totals(rows, "ts", F.col("price"), "key", WINDOW_SECONDS, GRACE_SECONDS,
-                                       chunking=log.chunking)
+                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Final hourly totals per product by record time: closed windows only, late records dropped.
+
+    They are written to the output log ``path`` and read back from it.
+    """
+    totals = final_totals(Log(spark, data_dir, TOPIC, rows_per_chunk))
+    return _through_log(totals, path or new_work_dir(spark, "hourly_final_totals"))
 
 
 def hourly_final_totals_by_order_time(spark: SparkSession, data_dir: str,
-                                      rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Final hourly totals per product using the payload's order time as event time."""
-    log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    rows = log.rows("key", _event_time().alias("event_time"), _price().alias("price"),
-                    where=F.col("key").isNotNull() & _usable_time())
-    return windows.final_window_totals(rows, "event_time", F.col("price"), "key",
-                                       WINDOW_SECONDS, GRACE_SECONDS, chunking=log.chunking)
+                                      rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Final hourly totals per product using the payload's order time as event time.
+
+    They are written to the output log ``path`` and read back from it.
+    """
+    totals = final_totals(Log(spark, data_dir, TOPIC, rows_per_chunk), by_order_time=True)
+    return _through_log(totals, path or new_work_dir(spark, "hourly_final_totals_by_order_time"))
 
 
 def _final_sql(event_us: str, where: str) -> str:
@@ -292,7 +321,7 @@ HOURLY_FINAL_TOTALS_BY_ORDER_TIME_SQL = _final_sql("(struct_extract(value, 'time
 def window_rekey(spark: SparkSession, data_dir: str,
                  rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Final hourly totals with the window dropped from the key: (product, total) records."""
-    return hourly_final_totals(spark, data_dir, rows_per_chunk).select("key", "total")
+    return final_totals(Log(spark, data_dir, TOPIC, rows_per_chunk)).select("key", "total")
 
 
 WINDOW_REKEY_SQL = f"SELECT \"key\", total FROM ({HOURLY_FINAL_TOTALS_SQL})"
@@ -441,13 +470,31 @@ FROM ({_KEYED}) GROUP BY "partition", "key"
 
 def periodic_price_snapshots(spark: SparkSession, data_dir: str,
                              interval_seconds: float = SNAPSHOT_SECONDS,
-                             rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """Every product's running total at each 30-second tick of each partition's stream time."""
+                             rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK, path: str | None = None) -> DataFrame:
+    """Every product's running total at each 30-second tick of each partition's stream time.
+
+    The totals are kept in the product store ``<path>/store``, so a later run with the
+    same ``path`` goes on where the last one ended.  Each run appends its snapshots to
+    the log ``<path>/snapshots``, as UTF-8 keys and 8-byte big-endian doubles; all
+    snapshots written so far are read back from it.
+    """
+    path = path or new_work_dir(spark, "periodic_price_snapshots")
     log = Log(spark, data_dir, TOPIC, rows_per_chunk)
-    bound = snapshots.tick_bound(log.raw, "ts", "partition", interval_seconds)
-    rows = log.keyed_rows("key", "ts", _price().alias("price"))
-    return snapshots.periodic_snapshots(rows, F.col("price"), "key", "ts", "partition", "offset",
-                                        interval_seconds, max_ticks=bound, chunking=log.chunking)
+    store = product_store(spark, f"{path}/store")
+    rows, version = _unseen(log, store)
+    saved = store.read() if version else None
+    snaps = snapshots.periodic_snapshots(
+        rows, F.col("price"), "key", "ts", "partition", "offset", interval_seconds,
+        max_ticks=snapshots.tick_bound(log.raw, "ts", "partition", interval_seconds), chunking=log.chunking,
+        seed_totals=saved,
+        seed_clocks=None if saved is None else saved.groupBy("partition").agg(F.max("last_ts").alias("clock")))
+    # The store moves on only after the snapshots are committed; a run that stops in between is repeated whole.
+    sinks.append_log(snaps.select("partition", F.col("tick_ts").alias("ts"), codecs.utf8_bytes(F.col("key")).alias("key"),
+                                  codecs.double_be_bytes(F.col("total")).alias("value")), f"{path}/snapshots", version)
+    store.commit(store_rows(rows, F.col("price")), version)
+    return sinks.read_output_log(spark, f"{path}/snapshots").select(
+        "partition", F.col("ts").alias("tick_ts"), codecs.utf8_text(F.col("key")).alias("key"),
+        codecs.double_from_be_bytes(F.col("value")).alias("total"))
 
 
 PERIODIC_PRICE_SNAPSHOTS_SQL = f"""

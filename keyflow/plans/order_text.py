@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from keyflow.functions import orders
 from keyflow.operators import scans, tables
+from keyflow.operators.processor import beyond
 from keyflow.plans.common import Log, distinct_sql
 from keyflow.session import new_work_dir
+from keyflow.sources import sinks
 from keyflow.sources.sinks import MergeTable
 
 TOPIC = "order_text_log"
@@ -29,19 +31,35 @@ def _stops() -> Column:
     return orders.order_status(F.col("value")).isin(orders.NULL_VALUE, orders.INVALID_NUMBER)
 
 
-def order_separation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def order_separation(spark: SparkSession, data_dir: str, strict: bool = False, path: str | None = None) -> DataFrame:
     """Records whose text is the order prefix and a number above the cut-off; the number as text.
 
+    They are appended as key, value and timestamp to the log ``<path>/orders`` and read
+    back from it.  Prefixed records without a valid number go to ``<path>/rejected``, and
+    ``<path>/counts`` tells how many records went to each.  A repeated run replaces its
+    earlier output for readers.
+
     With ``strict``, a null value or an invalid number fails the job with an error
-    that names the record's position; otherwise such records are left out.
+    that names the record's position.
     """
-    passes = orders.passes_order_test(F.col("value"))
+    path = path or new_work_dir(spark, "order_separation")
+    taken = F.col("value").startswith(F.lit(orders.ORDER_PREFIX))
     if strict:
         where = F.concat(F.lit("cannot process the order text at partition "), F.col("partition").cast("string"),
                          F.lit(", offset "), F.col("offset").cast("string"))
-        passes = F.when(_stops(), F.raise_error(where).cast("boolean")).otherwise(passes)
-    kept = Log(spark, data_dir, TOPIC).rows("ts", "key", _suffix().alias("order_number"), where=passes)
-    return kept.select("partition", "offset", "ts", "key", "order_number")
+        taken = F.when(_stops(), F.raise_error(where).cast("boolean")).otherwise(taken)
+    status = orders.order_status(F.col("value"))
+    rows = Log(spark, data_dir, TOPIC).rows("ts", "key", "value", status.alias("status"), where=taken)
+    rows = rows.where(F.col("status").isin(orders.PASSED, orders.INVALID_NUMBER)).persist()
+    try:
+        kept = rows.where(F.col("status") == orders.PASSED)
+        sinks.append_log(kept.select("partition", "offset", "key", _suffix().alias("value"), "ts"), f"{path}/orders", 0)
+        sinks.append_log(rows.where(F.col("status") == orders.INVALID_NUMBER), f"{path}/rejected", 0)
+        sinks.append_log(rows.groupBy("status").agg(F.count(F.lit(1)).alias("records")), f"{path}/counts", 0)
+    finally:
+        rows.unpersist()
+    return sinks.read_output_log(spark, f"{path}/orders").select(
+        "partition", "offset", "ts", "key", F.col("value").alias("order_number"))
 
 
 _NUMBER_SQL = ("CASE WHEN regexp_full_match(suffix, '[+-]?\\p{Nd}+') THEN TRY_CAST("
@@ -104,16 +122,25 @@ FROM ({_CLASSIFIED_SQL})
 """
 
 
-def latest_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_order_numbers(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Keys whose latest order text passes the order test, with that order number.
 
     The latest record is chosen first and filtered afterwards, so an older
-    passing value never stands in for a failing or deleted latest one.
+    passing value never stands in for a failing or deleted latest one.  The raw
+    texts are kept as the table ``<path>/table``, which a later run with the same
+    ``path`` continues; each run appends the changes of the filtered table to the
+    log ``<path>/changes``.
     """
-    rows = Log(spark, data_dir, TOPIC).rows("ts", "key", "value", where=F.col("key").isNotNull())
-    latest = tables.latest_per_key(rows)
-    return (latest.where(orders.passes_order_test(F.col("value")))
-                  .select("key", _suffix().alias("order_number"), "partition", "offset", "ts"))
+    path = path or new_work_dir(spark, "latest_order_numbers")
+    log = Log(spark, data_dir, TOPIC)
+    table = latest_store(spark, f"{path}/table")
+    rows = log.rows("ts", "key", "value", where=F.col("key").isNotNull())
+    last = table.latest_version()
+    if last is not None:
+        rows = beyond(rows, table.read())
+    take_in_latest(table, rows, 0 if last is None else last + 1, f"{path}/changes", log.chunking)
+    return (table.read().where(orders.passes_order_test(F.col("value")))
+                 .select("key", _suffix().alias("order_number"), "partition", "offset", "ts"))
 
 
 LATEST_ORDER_NUMBERS_SQL = f"""
@@ -155,6 +182,22 @@ def latest_store(spark: SparkSession, path: str, schema: T.StructType = LATEST_S
     return MergeTable(spark, path, schema, lambda df: tables.latest_per_key(df, columns=cols), compact_every)
 
 
+def take_in_latest(table: MergeTable, rows: DataFrame, version: int, changes: str,
+                   chunking: scans.Chunking | None = None) -> None:
+    """Write a batch of keyed order texts as ``version`` of the table, after the changes that it
+    makes to the filtered table: order numbers, or null for a key that leaves it."""
+    rows = rows.select(*table.schema.fieldNames())
+    old = table.latest_version(before=version)
+    both = rows.withColumn("_seed", F.lit(False))
+    if old is not None:
+        seeds = table.read(old).join(rows.select("key").distinct(), "key", "left_semi")
+        both = both.unionByName(seeds.withColumn("_seed", F.lit(True)))
+    log = tables.filtered_changelog(both, orders.passes_order_test(F.col("value")), chunking=chunking).where(~F.col("_seed"))
+    sinks.append_log(log.select("key", "partition", "offset", "ts", F.when(F.col("_upsert"), _suffix()).alias("order_number")),
+                     changes, version)
+    table.commit(tables.latest_per_key(rows, columns=rows.columns), version)
+
+
 def materialize_latest(records: DataFrame, table: MergeTable, batches: int) -> DataFrame:
     """Fold the records that the table has not taken in yet into new versions of it.
 

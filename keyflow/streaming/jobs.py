@@ -31,7 +31,7 @@ from keyflow.plans.electronic import product_store, store_rows
 from keyflow.plans.idle import IDLE_PRODUCTS, orders_with_prices
 from keyflow.plans.milestones import SALES_MILESTONES, priced_orders
 from keyflow.plans.operations import TOTALS, upsert_totals
-from keyflow.plans.order_text import LATEST_STATE, latest_store
+from keyflow.plans.order_text import LATEST_STATE, latest_store, take_in_latest
 from keyflow.sources import sinks
 from keyflow.sources.positions import SeenPositions
 from keyflow.sources.sinks import MergeTable, VersionedTable
@@ -105,27 +105,21 @@ def latest_schema(value_type: T.DataType | None = None) -> T.StructType:
 
 
 def latest_table(spark: SparkSession, source: str, topic: str, state: str, checkpoint: str,
-                 changes: str | None = None, passes: Callable[[], F.Column] | None = None,
-                 value_type: T.DataType | None = None, **trigger) -> StreamingQuery:
+                 changes: str | None = None, value_type: T.DataType | None = None, **trigger) -> StreamingQuery:
     """Maintain a latest-record-per-key table, one version per micro-batch.
 
-    With ``passes`` and ``changes``, the filtered table's upserts and deletes
-    caused by each batch are appended to the ``changes`` log folder.
+    With ``changes``, the values are order texts, and each batch's upserts and deletes
+    of the table of valid order numbers are appended to that log folder.
     """
     table = latest_store(spark, state, latest_schema(value_type))
     cols = ["key", "value", "partition", "offset", "ts"]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("key").isNotNull()).select(*cols)
-        if passes is not None and changes is not None:
-            prev = table.before(batch_id)
-            seeds = prev.join(rows.select("key").distinct(), "key", "left_semi")
-            both = seeds.withColumn("_seed", F.lit(True)).unionByName(rows.withColumn("_seed", F.lit(False)))
-            log = tables.filtered_changelog(both, passes()).where(~F.col("_seed"))
-            sinks.append_log(log.select("key", "partition", "offset", "ts",
-                                        F.when(F.col("_upsert"), orders.order_suffix(F.col("value")))
-                                         .alias("order_number")), changes, batch_id)
-        table.commit(tables.latest_per_key(rows, columns=cols), batch_id)
+        if changes is not None:
+            take_in_latest(table, rows, batch_id, changes)
+        else:
+            table.commit(tables.latest_per_key(rows, columns=cols), batch_id)
 
     s = read_log_stream(spark, source, topic)
     return _start_batches(s, per_batch, checkpoint, **trigger)

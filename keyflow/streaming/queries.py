@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.functions import codecs, orders
 from keyflow.operators import quality, windows
 from keyflow.operators.processor import ProcessorStore
-from keyflow.plans.codecs import WIRE_SUBJECT, newest_schema, registry
+from keyflow.plans.codecs import WIRE_SUBJECT, ingested_records, newest_schema, registry
 from keyflow.plans.combined import POSITIONS, VALUE
 from keyflow.plans.idle import IDLE_PRODUCTS
 from keyflow.plans.milestones import SALES_MILESTONES
@@ -60,8 +60,7 @@ def streaming_latest_order_numbers(spark: SparkSession, data_dir: str) -> DataFr
     w = new_work_dir(spark, "streaming_latest_order_numbers")
     _replay(spark, data_dir, ["order_text_log"], w,
                  lambda s: jobs.latest_table(spark, s["order_text_log"], "order_text_log", f"{w}/state",
-                                             f"{w}/checkpoint", changes=f"{w}/changes",
-                                             passes=lambda: orders.passes_order_test(F.col("value"))))
+                                             f"{w}/checkpoint", changes=f"{w}/changes"))
     state = jobs.latest_store(spark, f"{w}/state").read()
     return (state.where(orders.passes_order_test(F.col("value")))
                  .select("key", orders.order_suffix(F.col("value")).alias("order_number"),
@@ -170,16 +169,7 @@ def streaming_wire_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay(spark, data_dir, ["order_wire_log"], w,
                  lambda s: jobs.wire_ingest(spark, s["order_wire_log"], f"{w}/out", f"{w}/checkpoint",
                                             writers, reader))
-    fields = ("order_id", "electronic_id", "user_id", "price", "time")
-    ok = read_output_log(spark, f"{w}/out/orders").select(
-        "partition", "offset", "ts", "key", F.lit("ok").alias("status"), "schema_id", *fields)
-    bad = read_output_log(spark, f"{w}/out/quarantine")
-    bad = bad.select("partition", "offset", "ts", codecs.utf8_text(F.col("key")).alias("key"), "status",
-                     "schema_id", F.lit(None).cast("string").alias("order_id"),
-                     F.lit(None).cast("string").alias("electronic_id"),
-                     F.lit(None).cast("string").alias("user_id"), F.lit(None).cast("double").alias("price"),
-                     F.lit(None).cast("bigint").alias("time"))
-    return ok.unionByName(bad)
+    return ingested_records(spark, f"{w}/out")
 
 
 def streaming_coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:

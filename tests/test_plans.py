@@ -5,7 +5,11 @@ from __future__ import annotations
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
+from keyflow.operators import snapshots
 from keyflow.plans import electronic, order_text
+from keyflow.plans.common import Log
 
 
 def _plan(df) -> str:
@@ -23,7 +27,7 @@ def test_totals_scan_reads_only_needed_fields(spark, small_dir):
 
 
 def test_order_test_runs_in_the_jvm(spark, small_dir):
-    df = order_text.order_separation(spark, small_dir)
+    df = order_text.order_text_classify(spark, small_dir)
     df.collect()
     plan = _plan(df)
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
@@ -31,7 +35,7 @@ def test_order_test_runs_in_the_jvm(spark, small_dir):
 
 
 def test_windows_and_clock_use_no_python(spark, small_dir):
-    plan = _plan(electronic.hourly_final_totals(spark, small_dir))
+    plan = _plan(electronic.window_rekey(spark, small_dir))
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "_chunk" in plan
 
@@ -47,6 +51,7 @@ def test_interval_join_is_an_equi_join_on_time_buckets(spark, small_dir):
 
 def test_snapshots_do_not_sort_the_report(spark, small_dir):
     """The ticks x keys rows come from an explode over tick ranges, not from a window over them."""
-    plan = _plan(electronic.periodic_price_snapshots(spark, small_dir))
+    rows = Log(spark, small_dir, electronic.TOPIC).keyed_rows("key", "ts", F.col("value.price").alias("price"))
+    plan = _plan(snapshots.periodic_snapshots(rows, F.col("price")))
     assert "Generate" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -10,6 +10,7 @@ from keyflow.functions.avro import AvroDecodeError, Field, decode_record
 from keyflow.plans import electronic, milestones, order_text, users
 from keyflow.session import new_work_dir
 from keyflow.sources.sinks import last_batch, read_output_log
+from tests.conftest import compare_with_sql
 from tests.logs import at, log_rows, order, write_logs
 
 
@@ -43,6 +44,23 @@ def test_totals_continue_on_a_longer_log(spark):
         assert {r["key"]: r["total"] for r in store} == totals and sum(r["records"] for r in store) == min(end, 5)
 
 
+@pytest.mark.parametrize(("topic", "job", "log", "sql"), [
+    ("electronic_order_log", electronic.periodic_price_snapshots, "snapshots", electronic.PERIODIC_PRICE_SNAPSHOTS_SQL),
+    ("order_text_log", order_text.latest_order_numbers, "changes", order_text.LATEST_ORDER_NUMBERS_SQL)])
+def test_output_logs_continue(spark, small_dir, topic, job, log, sql):
+    """Half a log and then all of it: the result and the log equal those of one pass, and a further run adds nothing."""
+    folder, path, once = (new_work_dir(spark, name) for name in ("half", "continued", "once"))
+    records = spark.read.parquet(f"{small_dir}/{topic}.parquet")
+    records.where(records["offset"] <= records.approxQuantile("offset", [0.5], 0.0)[0]).write.parquet(f"{folder}/{topic}.parquet")
+    half = job(spark, folder, path=path).count()
+    compare_with_sql(job(spark, small_dir, path=once), sql, small_dir)
+    for _ in range(2):
+        compare_with_sql(job(spark, small_dir, path=path), sql, small_dir)
+        continued, whole = (read_output_log(spark, f"{p}/{log}").drop("value") for p in (path, once))
+        assert sorted(map(str, continued.collect())) == sorted(map(str, whole.collect()))
+    assert 0 < half and last_batch(spark, f"{path}/{log}") == 2
+
+
 def test_number_beyond_64_bits_is_an_error():
     with pytest.raises(AvroDecodeError):
         decode_record([Field("n", "long")], b"\xff" * 9 + b"\x7f")
