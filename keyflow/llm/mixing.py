@@ -2,13 +2,15 @@
 
 Each source gets a budget of words.  Whole passes over the source come first; what
 is left of the budget is filled with a weighted sample without replacement: every
-document draws a key u ** (1 / weight) from a uniform hash u, and the largest keys
-are taken until the budget is reached.
+document draws an exponential key -ln(u) / weight from a uniform hash u, and the
+smallest keys are taken until the budget is reached.  The code keeps minus the
+key's logarithm, which spreads evenly at every weight; so the largest come first.
 
 No source is ever sorted in one task.  Keys are counted into ranges, the running
-sums over the ranges find the one in which the budget ends, and only the documents
-of that range are put in order.  What comes out is one cut-off key per source, so
-the choice itself is a comparison on the document's own row.
+sums over the ranges find the one in which the budget ends, and only the distinct
+keys of that range are put in order.  What comes out is one cut-off key per source, so
+the choice itself is a comparison on the document's own row.  Repeated rows share a
+key; where the budget ends among them, that share of them is taken.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from keyflow.session import checkpoint_root
 
 MAX_EPOCHS = 3
 WEIGHTS = (1, 2, 3)
-RANGES = 4096
+RANGES_PER_UNIT = 256  # of a key; none holds more than about 0.15% of a source's distinct documents
 BROADCAST_SOURCES = 100_000  # sources up to which their cut-offs are sent to every executor
 
 
@@ -37,9 +39,15 @@ def quality_weight(text: Column, size: Column) -> Column:
 
 
 def sampling_key(doc_id: Column, text: Column, size: Column, seed: int) -> Column:
-    """u ** (1 / weight) with u in (0, 1) from a hash of the row; larger keys are taken first."""
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 11) + 0.5) / float(1 << 53)
-    return F.pow(u, 1 / quality_weight(text, size))
+    """-ln(-ln(u) / weight) with u in (0, 1) from a hash of the row; larger keys are taken first."""
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id, text), 12) + 0.5) / float(1 << 52)
+    return -F.ln(-F.ln(u) / quality_weight(text, size))
+
+
+def _turn() -> Column:
+    """A number in [0, 1) per row; among any rows, about a share s of them lies below s."""
+    row = F.monotonically_increasing_id()  # the partition's number in the high bits, the row's in the low 33
+    return F.pmod((row.bitwiseAND(F.lit((1 << 33) - 1)) + F.shiftright(row, 33)) * F.lit((5 ** 0.5 - 1) / 2), F.lit(1.0))
 
 
 def _targets(sizes: DataFrame) -> DataFrame:
@@ -62,11 +70,12 @@ def _targets(sizes: DataFrame) -> DataFrame:
 
 
 def cut_offs(keyed: DataFrame) -> DataFrame:
-    """(source, source_size, target, epochs, cut) from rows (source, size, key).
+    """(source, source_size, target, epochs, cut, share) from rows (source, size, key).
 
-    A source gives ``epochs`` whole passes and one more for documents whose key is at least ``cut``.
+    A source gives ``epochs`` whole passes and one more for documents whose key is above
+    ``cut``, and for a ``share`` of those whose key equals it.
     """
-    ranged = keyed.withColumn("range", F.floor(F.col("key") * RANGES).cast("int"))
+    ranged = keyed.withColumn("range", F.floor(F.col("key") * RANGES_PER_UNIT).cast("int"))
     sums = ranged.groupBy("source", "range").agg(F.sum("size").alias("words")).checkpoint()
     budget = _targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")))
     epochs = F.coalesce(F.least(F.lit(MAX_EPOCHS), F.floor(F.try_divide("target", "source_size"))), F.lit(0))
@@ -76,14 +85,19 @@ def cut_offs(keyed: DataFrame) -> DataFrame:
     before = sums.withColumn("above", F.coalesce(F.sum("words").over(above), F.lit(0)))
     ends = _beside(before, budget, "source").where("above < rest and above + words >= rest").select(
         "source", "range", (F.col("rest") - F.col("above")).alias("room")).checkpoint()
-    last = _beside(ranged, ends, "source", "range")
-    running = Window.partitionBy("source").orderBy(F.desc("key"), "size").rowsBetween(Window.unboundedPreceding, 0)
-    # The document at the budget's end is taken if that ends nearer to the budget.
-    fits = F.sum("size").over(running) - F.col("size") / 2 <= F.col("room")
-    cuts = last.withColumn("fits", fits).groupBy("source", "range").agg(F.min(F.when(F.col("fits"), F.col("key"))).alias("cut"))
-    cuts = cuts.select("source", F.coalesce("cut", (F.col("range") + 1) / float(RANGES)).alias("cut"))
+    last = _beside(ranged, ends, "source", "range").groupBy("source", "range", "room", "key").agg(
+        F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy("source").orderBy(F.desc("key")).rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("room") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
+    # A single document at the budget's end is taken if that ends nearer to the budget.
+    whole = (room >= F.col("words") / 2).cast("double")
+    part = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(room, F.col("words"))))
+    shares = last.withColumn("share", F.when((F.col("rows") == 1) | (F.col("words") == 0), whole).otherwise(part))
+    cuts = shares.groupBy("source", "range").agg(F.min(F.when(F.col("share") > 0, F.struct("key", "share"))).alias("end"))
+    cuts = cuts.select("source", F.coalesce("end.key", (F.col("range") + 1) / float(RANGES_PER_UNIT)).alias("cut"), "end.share")
     return _beside(budget, cuts, "source", how="left").select(
-        "source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(2.0)).alias("cut")).checkpoint()
+        "source", "source_size", "target", "epochs", F.coalesce("cut", F.lit(float("inf"))).alias("cut"),
+        F.coalesce("share", F.lit(1.0)).alias("share")).checkpoint()
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -102,10 +116,12 @@ def _apply(rows: DataFrame, cuts: DataFrame, source: str, size: Column, key: Col
     names = {c: free_name(rows, f"cut_{c}", [result]) for c in cuts.columns}
     cuts = cuts.select(*[F.col(c).alias(n) for c, n in names.items()])
     joined = rows.join(_small(cuts), F.col(source).eqNullSafe(F.col(names["source"])))
-    copies = F.col(names["epochs"]) + (key >= F.col(names["cut"])).cast("long")
+    cut, turn = F.col(names["cut"]), free_name(joined, "turn", [result])
+    joined = joined.withColumn(turn, _turn())
+    copies = F.col(names["epochs"]) + ((key > cut) | ((key == cut) & (F.col(turn) < F.col(names["share"])))).cast("long")
     return joined.withColumn(result, F.struct(
         size.alias("size"), F.col(names["source_size"]).alias("source_size"), F.col(names["target"]).alias("target"),
-        copies.alias("copies"), (size * copies).alias("taken"))).drop(*names.values())
+        copies.alias("copies"), (size * copies).alias("taken"))).drop(turn, *names.values())
 
 
 def _keyed(docs: DataFrame, id_column: str, source_column: str, text_column: str, seed: int) -> DataFrame:
@@ -122,7 +138,8 @@ def mix_sizes(docs: DataFrame, id_column: str = "doc_id", source_column: str = "
 
     ``taken`` counts the words the mix takes of the document, repeats included.  A null
     source is a source of its own, last in order; null and empty texts have size 0 and
-    add nothing; equal rows are taken together.  The same input gives the same mix.
+    add nothing.  Of equal rows, as many are taken as the budget holds.  The same input
+    gives the same mix.
     """
     checkpoint_root(docs.sparkSession)
     keyed = _keyed(docs, id_column, source_column, text_column, seed).checkpoint()

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from keyflow.llm.mixing import mix_documents, mix_sizes
+from pyspark.sql import functions as F
+
+from keyflow.llm.mixing import RANGES_PER_UNIT, mix_documents, mix_sizes, sampling_key
 from tests.llm.texts import frame, odd_texts, prose
 
 
@@ -45,3 +47,23 @@ def test_empty_table_and_native_plan(spark):
     df = mix_sizes(frame(spark, ["x"]).limit(0))
     assert df.collect() == []
     assert "Python" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeated_rows_are_shared_out(spark):
+    """A budget that ends among equal rows takes a part of them, however they are spread over partitions."""
+    docs = spark.createDataFrame([(1, "a", prose(1, 10))] * 100 + [(2, "b", prose(2, 10))] * 100, "doc_id long, source string, text string")
+    for parts in (1, 7, 100):
+        rows = mix_sizes(docs.repartition(parts)).collect()
+        for i in (1, 2):
+            mine = [r for r in rows if r["doc_id"] == i]
+            assert len(mine) == 100 and abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= 50
+        copies = [r["copies"] for r in mix_documents(docs.repartition(parts)).collect() if r["doc_id"] == 1]
+        assert abs(10 * sum(copies) - 2000 / 3) <= 50
+
+
+def test_no_range_of_keys_is_hot(spark):
+    """Texts full of symbols, which have the least weight, spread over the ranges like any others."""
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('## $$ %% ', id) AS text")
+    key = sampling_key(F.col("doc_id"), F.col("text"), F.lit(4), 17)
+    most = docs.groupBy(F.floor(key * RANGES_PER_UNIT)).count().agg(F.max("count")).first()[0]
+    assert most < 20_000 * 0.005
