@@ -14,14 +14,13 @@ processed by a single core.  Here each scan is split in two levels:
    size is the number of chunks, not rows - and joined back;
 3. the remaining scan runs inside ``(group, chunk)`` window partitions.
 
-The data itself is shuffled once, on ``(group, chunk)``; the window and the
-join back share that partitioning.
+The rows themselves are shuffled once, on ``(group, chunk)``; the window and the
+join back share that partitioning and its order.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_CHUNK = 1 << 20
 CHUNK = "_chunk"
+PART = "_part"
 
 
 @dataclass(frozen=True)
@@ -75,56 +75,60 @@ def chunking_for(df: DataFrame, name: str, rows_per_chunk: int = DEFAULT_ROWS_PE
     return Chunking(int(row["lo"]), width, int(row["n"]))
 
 
-def _with_chunk(df: DataFrame, order: list[str], chunking: Chunking | None,
-                rows_per_chunk: int) -> DataFrame:
+def _with_part(df: DataFrame, group: list[str], order: list[str], chunking: Chunking | None,
+               rows_per_chunk: int) -> DataFrame:
+    """Add the (group, chunk) of each row as one struct.
+
+    Structs with null fields equal each other, so windows, sums and joins can all
+    use this one key, and the rows are shuffled by it once.
+    """
     first = order[0]
     if chunking is None:
         chunking = chunking_for(df, first, rows_per_chunk)
-    return df.withColumn(CHUNK, chunking.column(_ordinal(df, first)))
+    return df.withColumn(PART, F.struct(*group, chunking.column(_ordinal(df, first)).alias(CHUNK)))
+
+
+def _across_chunks(group: list[str]):
+    """Window over the summaries of one group, in chunk order."""
+    return Window.partitionBy(*[F.col(PART)[g] for g in group]).orderBy(F.col(PART)[CHUNK])
 
 
-def _join_back(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
-    """Attach per-(group, chunk) summary columns to the rows; group keys may be null."""
-    renamed = summary.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
-                             *[c for c in summary.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"_s_{k}"]) for k in keys])
-    joined = rows.join(renamed, cond, "left")
-    return joined.drop(*[f"_s_{k}" for k in keys])
+def _join_back(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Attach per-(group, chunk) summary columns to the rows; their order in a window partition is kept."""
+    return rows.join(summary, PART, "left").drop(PART)
 
 
 def running_sum(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
                 chunking: Chunking | None = None,
                 rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the group's rows up to and including this one."""
-    d = _with_chunk(df, order, chunking, rows_per_chunk)
-    keys = [*group, CHUNK]
-    sums = d.groupBy(*keys).agg(F.sum(value).alias("_chunk_sum"))
-    before = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = sums.select(*keys, F.sum("_chunk_sum").over(before).alias("_carry"))
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+    d = _with_part(df, group, order, chunking, rows_per_chunk)
+    sums = d.groupBy(PART).agg(F.sum(value).alias("_chunk_sum"))
+    before = _across_chunks(group).rowsBetween(Window.unboundedPreceding, -1)
+    carry = sums.select(PART, F.sum("_chunk_sum").over(before).alias("_carry"))
+    inside = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                    Window.currentRow)
     d = d.withColumn("_within", F.sum(value).over(inside))
-    d = _join_back(d, carry, keys)
+    d = _join_back(d, carry)
     zero = F.lit(0).cast(d.schema["_within"].dataType)
     total = F.when(F.col("_carry").isNull(), F.col("_within")).otherwise(
         F.col("_carry") + F.coalesce(F.col("_within"), zero))
-    return d.withColumn(out, total).drop("_carry", "_within", CHUNK)
+    return d.withColumn(out, total).drop("_carry", "_within")
 
 
 def running_max_before(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
                        chunking: Chunking | None = None,
                        rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Add ``out``: the greatest ``value`` among the group's rows strictly before this one."""
-    d = _with_chunk(df, order, chunking, rows_per_chunk)
-    keys = [*group, CHUNK]
-    maxes = d.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
-    before = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = maxes.select(*keys, F.max("_chunk_max").over(before).alias("_carry"))
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = _with_part(df, group, order, chunking, rows_per_chunk)
+    maxes = d.groupBy(PART).agg(F.max(value).alias("_chunk_max"))
+    before = _across_chunks(group).rowsBetween(Window.unboundedPreceding, -1)
+    carry = maxes.select(PART, F.max("_chunk_max").over(before).alias("_carry"))
+    inside = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_within", F.max(value).over(inside))
-    d = _join_back(d, carry, keys)
+    d = _join_back(d, carry)
     return d.withColumn(out, F.greatest(F.col("_carry"), F.col("_within"))) \
-            .drop("_carry", "_within", CHUNK)
+            .drop("_carry", "_within")
 
 
 def previous_row(df: DataFrame, group: list[str], order: list[str], values: dict[str, Column],
@@ -146,23 +150,22 @@ def next_row(df: DataFrame, group: list[str], order: list[str], values: dict[str
 
 
 def _neighbour(df, group, order, values, out, chunking, rows_per_chunk, previous: bool) -> DataFrame:
-    d = _with_chunk(df, order, chunking, rows_per_chunk)
-    keys = [*group, CHUNK]
+    d = _with_part(df, group, order, chunking, rows_per_chunk)
     d = d.withColumn("_cur", F.struct(*[c.alias(n) for n, c in values.items()]))
     sort = F.struct(*order)
     if previous:
-        edges = d.groupBy(*keys).agg(F.max_by("_cur", sort).alias("_edge"))
-        across = F.lag("_edge").over(Window.partitionBy(*group).orderBy(CHUNK))
+        edges = d.groupBy(PART).agg(F.max_by("_cur", sort).alias("_edge"))
+        across = F.lag("_edge").over(_across_chunks(group))
     else:
-        edges = d.groupBy(*keys).agg(F.min_by("_cur", sort).alias("_edge"))
-        across = F.lead("_edge").over(Window.partitionBy(*group).orderBy(CHUNK))
-    edges = edges.select(*keys, across.alias("_across"))
-    inside = Window.partitionBy(*keys).orderBy(*order)
+        edges = d.groupBy(PART).agg(F.min_by("_cur", sort).alias("_edge"))
+        across = F.lead("_edge").over(_across_chunks(group))
+    edges = edges.select(PART, across.alias("_across"))
+    inside = Window.partitionBy(PART).orderBy(*order)
     d = (d.withColumn("_near", (F.lag if previous else F.lead)("_cur").over(inside))
           .withColumn("_edge_row", (F.lag if previous else F.lead)(F.lit(1)).over(inside).isNull()))
-    d = _join_back(d, edges, keys)
+    d = _join_back(d, edges)
     return (d.withColumn(out, F.when(F.col("_edge_row"), F.col("_across")).otherwise(F.col("_near")))
-             .drop("_cur", "_near", "_edge_row", "_across", CHUNK))
+             .drop("_cur", "_near", "_edge_row", "_across"))
 
 
 def last_known(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
@@ -174,16 +177,15 @@ def last_known(df: DataFrame, group: list[str], order: list[str], value: str, ou
     asking for one (probes) are interleaved in order, and each probe sees the
     latest version before it.
     """
-    d = _with_chunk(df, order, chunking, rows_per_chunk)
-    keys = [*group, CHUNK]
+    d = _with_part(df, group, order, chunking, rows_per_chunk)
     present = F.col(value).isNotNull()
-    tails = d.groupBy(*keys).agg(
+    tails = d.groupBy(PART).agg(
         F.max_by(F.col(value), F.when(present, F.struct(*order))).alias("_tail"))
-    before = Window.partitionBy(*group).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*keys, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
-    inside = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding,
+    before = _across_chunks(group).rowsBetween(Window.unboundedPreceding, -1)
+    carry = tails.select(PART, F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
+    inside = Window.partitionBy(PART).orderBy(*order).rowsBetween(Window.unboundedPreceding,
                                                                    Window.currentRow)
     d = d.withColumn("_within", F.last(value, ignorenulls=True).over(inside))
-    d = _join_back(d, carry, keys)
+    d = _join_back(d, carry)
     return d.withColumn(out, F.coalesce(F.col("_within"), F.col("_carry"))) \
-            .drop("_carry", "_within", CHUNK)
+            .drop("_carry", "_within")

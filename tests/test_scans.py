@@ -79,3 +79,20 @@ def test_hot_key_spreads_over_chunks(spark):
         expected[o] = total[g]
     got = {r["o"]: r["s"] for r in scans.running_sum(df, ["g"], ["o"], "v", "s", chunking).collect()}
     assert got == expected
+
+
+def test_rows_are_shuffled_once(spark):
+    """With broadcasts off, the join with the chunks' sums reuses the layout and order of the window."""
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        out = scans.running_sum(_frame(spark, [("a", 1, 2), (None, 3, 4)]), ["g"], ["o"], "v", "s", rows_per_chunk=1)
+        plan = out._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    join = next(i for i, line in enumerate(plan) if "SortMergeJoin" in line)
+    rows = [line for line in plan[join + 1:] if line.lstrip().startswith(":")]
+    assert "Window" in rows[0] and sum("Exchange" in line for line in rows) == 1
