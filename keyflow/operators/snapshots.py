@@ -7,8 +7,9 @@ later epoch-aligned interval; skipped intervals are not replayed.  A tick
 reports every key seen so far in the group with its total (totals never
 reset), stamped with the clock.  Records after the last tick go unreported.
 
-The output is ticks x keys rows; it is generated by expanding each key's
-running total over the range of ticks it holds for, without sorting it.
+The output is ticks x keys rows, far more than there are records; it is generated
+by expanding each key's running total over the range of ticks it holds for, without
+sorting, shuffling or joining the expanded rows.
 """
 
 from __future__ import annotations
@@ -50,22 +51,26 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
                        rows_per_chunk: int = scans.DEFAULT_ROWS_PER_CHUNK,
                        seed_totals: DataFrame | None = None,
                        seed_clocks: DataFrame | None = None,
-                       checkpoint_records: bool = True) -> DataFrame:
+                       checkpoint_records: bool = True,
+                       encoded: dict[str, Column] | None = None) -> DataFrame:
     """Rows ``(clock_by, tick_ts, key, total)``: every stored key's total at every tick.
 
     Each record gets a tick index: the number of ticks of its group before
     it, so it first counts in the tick with that index.  Prices are summed
     per (group, key, tick index) - at most one row per record - and turned
     into running totals over the tick index.  A total holds from its tick
-    index until the key's next change (or the group's last tick), so each
-    such row is expanded over that range of tick indexes and joined to the
-    tick table for the tick times.  The ticks x keys output is generated
-    directly, never sorted.
+    index until the key's next change (or the group's last tick).  The tick
+    times are kept as short arrays of :data:`TICK_BLOCK` consecutive ticks;
+    each total is joined to the blocks it touches and expanded over its part
+    of them, so the ticks x keys output is generated directly.
 
     ``max_ticks`` is a proven upper bound on the tick count (see
     :func:`tick_bound`); when it is at most :data:`MAX_BROADCAST_TICKS` the
-    tick table is broadcast, otherwise the tick-time join is a shuffle join
-    on (group, tick index), which spreads evenly.
+    tick blocks are broadcast, otherwise they are joined by a shuffle
+    on (group, block).
+
+    ``encoded`` adds columns computed from ``key`` and ``total``; they are
+    computed once per change of a total, not once per output row.
 
     ``seed_totals`` (``clock_by, key, total``) and ``seed_clocks``
     (``clock_by, clock``) carry state saved after earlier records, so a
@@ -115,12 +120,30 @@ def periodic_snapshots(records: DataFrame, price: Column, key: str = "key", ts:
     totals = scans.next_row(totals, [clock_by, key], ["_idx"], {"idx": F.col("_idx")}, "_next", per_tick)
     totals = totals.join(F.broadcast(counts), clock_by)
     end = F.least(F.coalesce(F.col("_next.idx"), F.col("_ticks")), F.col("_ticks"))
-    spans = totals.where(F.col("_idx") < end).select(
-        F.col(clock_by), F.col(key), F.col("total"),
-        F.explode(F.sequence(F.col("_idx"), end - 1)).alias("_tick"))
-    tick_table = F.broadcast(ticks) if max_ticks is not None and max_ticks <= MAX_BROADCAST_TICKS else ticks
-    return spans.join(tick_table, [clock_by, "_tick"]).select(clock_by, "tick_ts", key, "total")
+    extra = encoded or {}
+    spans = totals.withColumn("_end", end).where(F.col("_idx") < F.col("_end")).select(
+        clock_by, key, "total", *[c.alias(n) for n, c in extra.items()], "_idx", "_end",
+        F.explode(F.sequence(_block(F.col("_idx")), _block(F.col("_end") - 1))).alias("_block"))
+    blocks = ticks.groupBy(clock_by, _block(F.col("_tick")).alias("_block")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_tick", "tick_ts"))), lambda t: t["tick_ts"]).alias("_times"))
+    if max_ticks is not None and max_ticks <= MAX_BROADCAST_TICKS:
+        # The few bytes of a total become many rows, so the size of the data before the
+        # expansion does not tell how many tasks the work needs.
+        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        spans, blocks = spans.repartition(tasks, clock_by, key, "_block"), F.broadcast(blocks)
+    start = F.col("_block") * TICK_BLOCK
+    first, last = F.greatest(F.col("_idx"), start), F.least(F.col("_end"), start + TICK_BLOCK)
+    held = F.slice("_times", (first - start + 1).cast("int"), (last - first).cast("int"))
+    return spans.join(blocks, [clock_by, "_block"]).select(clock_by, F.explode(held).alias("tick_ts"), key, "total", *extra)
 
 
 # Width, in tick indexes, of the chunks of the per-key running totals.
 TICK_CHUNK = 4096
+# Consecutive ticks whose times are kept in one array.
+TICK_BLOCK = 256
+# Tasks that the expansion is spread over, per core.
+TASKS_PER_CORE = 3
+
+
+def _block(tick: Column) -> Column:
+    return F.floor(tick / F.lit(TICK_BLOCK)).cast("long")

@@ -487,10 +487,11 @@ def periodic_price_snapshots(spark: SparkSession, data_dir: str,
         rows, F.col("price"), "key", "ts", "partition", "offset", interval_seconds,
         max_ticks=snapshots.tick_bound(log.raw, "ts", "partition", interval_seconds), chunking=log.chunking,
         seed_totals=saved,
-        seed_clocks=None if saved is None else saved.groupBy("partition").agg(F.max("last_ts").alias("clock")))
+        seed_clocks=None if saved is None else saved.groupBy("partition").agg(F.max("last_ts").alias("clock")),
+        encoded={"key_bytes": codecs.utf8_bytes(F.col("key")), "value": codecs.double_be_bytes(F.col("total"))})
     # The store moves on only after the snapshots are committed; a run that stops in between is repeated whole.
-    sinks.append_log(snaps.select("partition", F.col("tick_ts").alias("ts"), codecs.utf8_bytes(F.col("key")).alias("key"),
-                                  codecs.double_be_bytes(F.col("total")).alias("value")), f"{path}/snapshots", version)
+    sinks.append_log(snaps.select("partition", F.col("tick_ts").alias("ts"), F.col("key_bytes").alias("key"), "value"),
+                     f"{path}/snapshots", version)
     store.commit(store_rows(rows, F.col("price")), version)
     return sinks.read_output_log(spark, f"{path}/snapshots").select(
         "partition", F.col("ts").alias("tick_ts"), codecs.utf8_text(F.col("key")).alias("key"),
