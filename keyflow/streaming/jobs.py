@@ -203,11 +203,10 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
         snaps = snapshots.periodic_snapshots(k, F.col("value.price"), interval_seconds=interval_seconds,
                                              max_ticks=chunking.rows, chunking=chunking,
                                              seed_totals=seed_totals.select("partition", "key", "total"),
-                                             seed_clocks=seed_clocks)
-        sinks.append_log(snaps.select("partition", "tick_ts", "key", "total",
-                                      codecs.utf8_bytes(F.col("key")).alias("key_bytes"),
-                                      codecs.double_be_bytes(F.col("total")).alias("value_bytes")),
-                         out, batch_id)
+                                             seed_clocks=seed_clocks,
+                                             encoded={"key_bytes": codecs.utf8_bytes(F.col("key")),
+                                                      "value_bytes": codecs.double_be_bytes(F.col("total"))})
+        sinks.append_log(snaps.select("partition", "tick_ts", "key", "total", "key_bytes", "value_bytes"), out, batch_id)
         totals.commit(store_rows(k, F.col("value.price")), batch_id)
         clocks.commit(k.groupBy("partition").agg(F.max("ts").alias("clock")), batch_id)
 
