@@ -199,9 +199,10 @@ def periodic_snapshots(spark: SparkSession, source: str, state: str, out: str, c
         seed_totals, seed_clocks = totals.before(batch_id), clocks.before(batch_id)
         k = _keyed(batch)
         chunking = scans.chunking_for(k, "offset")
-        # Each record ticks at most once, so the batch's row count bounds the ticks.
+        # Each record ticks at most once, and each partition at most once per interval.
+        max_ticks = min(chunking.rows, snapshots.tick_bound(k, interval_seconds=interval_seconds))
         snaps = snapshots.periodic_snapshots(k, F.col("value.price"), interval_seconds=interval_seconds,
-                                             max_ticks=chunking.rows, chunking=chunking,
+                                             max_ticks=max_ticks, chunking=chunking,
                                              seed_totals=seed_totals.select("partition", "key", "total"),
                                              seed_clocks=seed_clocks,
                                              encoded={"key_bytes": codecs.utf8_bytes(F.col("key")),
