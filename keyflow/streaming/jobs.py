@@ -38,6 +38,7 @@ from keyflow.sources.sinks import MergeTable, VersionedTable
 from keyflow.streaming.sources import read_log_stream
 
 POSITION = ["partition", "offset"]
+ARCHIVE_ROWS = 1 << 20  # records of a batch for each file that a day of it is archived in
 
 
 def _start(writer, checkpoint: str, available_now: bool = True,
@@ -321,9 +322,15 @@ def tapped_orders(spark: SparkSession, source: str, out: str, checkpoint: str, n
 
 
 def archive_log(spark: SparkSession, source: str, topic: str, out: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Append every record of a log, unchanged and once, to an archive folder split by the UTC day of its ts."""
+    """Append every record of a log, unchanged and once, to an archive folder split by the UTC day of its ts.
+
+    A batch's day is written by as many tasks as the batch has :data:`ARCHIVE_ROWS`, so the
+    number of files follows the records, not the tasks times the days.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_log(batch.withColumn("day", windows.utc_day(F.col("ts"))), out, batch_id, split_by=("day",))
+        share = F.pmod(F.xxhash64(*POSITION), F.lit(batch.count() // ARCHIVE_ROWS + 1))
+        days = batch.withColumn("day", windows.utc_day(F.col("ts"))).repartition("day", share)
+        sinks.append_log(days, out, batch_id, split_by=("day",))
 
     return _start_batches(read_log_stream(spark, source, topic), per_batch, checkpoint, **trigger)
 

@@ -1,4 +1,4 @@
-"""Periodic snapshots over more ticks than one block of tick times holds."""
+"""Large outputs: snapshots over more ticks than one block of tick times holds, and the files of an archive."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from keyflow.functions import codecs
 from keyflow.operators import snapshots
 from keyflow.plans import electronic
+from keyflow.sources.schemas import LOG_SCHEMAS
+from keyflow.streaming import jobs
+from keyflow.streaming.sources import write_segment
 from tests.logs import at, log_rows, order, write_logs
 
 TICKS = 2 * snapshots.TICK_BLOCK + 50
@@ -47,3 +50,14 @@ def test_totals_are_encoded_before_they_are_repeated(spark, monkeypatch):
     electronic.periodic_price_snapshots(spark, folder)
     plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Generate explode") < plan.index("ArrowEvalPython")
+
+
+def test_archive_files_follow_the_records(spark, tmp_path):
+    """A batch of few records is archived in one file per day, however many tasks hold them."""
+    records = log_rows([("a", order("a", 1, at(i)), at(i * 60)) for i in range(200)])
+    rows = spark.createDataFrame(records, LOG_SCHEMAS["electronic_order_log"])
+    write_segment(rows, f"{tmp_path}/source", 0, (0, len(records)))
+    jobs.archive_log(spark, f"{tmp_path}/source", "electronic_order_log", f"{tmp_path}/archive",
+                     f"{tmp_path}/checkpoint").awaitTermination()
+    days = list((tmp_path / "archive").glob("batch=*/attempt=*/day=*"))
+    assert len(days) == 9 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)
