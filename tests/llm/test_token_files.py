@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyarrow import fs
 from tokenizers import Tokenizer
 
 from keyflow.llm.id_file import BLOCK, IdFile, IdFileWriter
-from keyflow.llm.token_files import PieceEncoder, read_token_files, write_token_files
+from keyflow.llm.token_files import PieceEncoder, read_rows, read_token_files, write_token_files
 from tests.llm.texts import frame, odd_texts, prose
 
 LOCAL = fs.LocalFileSystem()
@@ -71,6 +72,37 @@ def test_pieces_encode_like_the_whole_text(tokenizer_file):
             assert got.tolist() == [*want.ids, 0], text
 
 
+def test_words_are_encoded_alike_whatever_was_seen_before(tokenizer_file, monkeypatch):
+    monkeypatch.setattr("keyflow.llm.token_files._KEPT", 100)
+    r = random.Random(3)
+    parts = [" ", "\n", "\n\n", "Ab", "ab", "12", "é", "ж", "中", ",", ".)", "'s", "_", "-", "|", "\u00a0", "\u3000", "\u2003", "x" * 70]
+    whole = Tokenizer.from_file(tokenizer_file)
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = PieceEncoder(f.read())
+    for _ in range(40):
+        texts = [None, "", *("".join(r.choices(parts, k=r.randint(0, 25))) for _ in range(50)), ""]
+        ids, sizes = encoder.encode(pa.array(["left out", *texts])[1:], 0)
+        wanted = [[*e.ids, 0] for e in whole.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == wanted
+
+
+def test_read_ids_leave_memory(tmp_path):
+    numbers = np.arange(1_000_000, dtype=np.uint32)
+    writer = IdFileWriter(LOCAL, f"{tmp_path}/a.ids")
+    writer.append(numbers)
+    writer.close()
+    first = np.arange(0, len(numbers), 1000)
+    rows = pa.record_batch([pa.array(first), pa.array(["a.ids"] * 1000), pa.array(first), pa.array([1000] * 1000), pa.array(first)],
+                           names=["id", "file", "first", "n_tokens", "start"])
+    tracemalloc.start()
+    try:
+        read = sum(batch["ids"].nbytes for batch in read_rows(str(tmp_path), [rows]))
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert read >= numbers.nbytes and left < numbers.nbytes / 10
+
+
 def test_documents_round_trip(spark, tmp_path, tokenizer_file):
     texts = [*odd_texts(), *[prose(k, 50) for k in range(200)]]
     docs = frame(spark, texts)
